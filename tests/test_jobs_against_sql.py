@@ -11,6 +11,7 @@ import os
 import pytest
 
 from courtsync.plans import audit_jobs as A
+from courtsync.plans import gap_jobs as G
 
 from .conftest import assert_same, data_dir, duck
 
@@ -30,8 +31,29 @@ CASES = [
     (A.orphan_detail_rows, A.ORPHAN_DETAIL_ROWS_SQL),
     (A.season_completeness, A.SEASON_COMPLETENESS_SQL),
     (A.completeness_audit, A.COMPLETENESS_AUDIT_SQL),
+    (G.missing_keys, G.MISSING_KEYS_SQL),
+    (G.key_difference, G.KEY_DIFFERENCE_SQL),
+    (G.pending_keys, G.PENDING_KEYS_SQL),
+    (G.entity_season_grid, G.ENTITY_SEASON_GRID_SQL),
+    (G.missing_entity_seasons, G.MISSING_ENTITY_SEASONS_SQL),
+    (G.season_type_grid, G.SEASON_TYPE_GRID_SQL),
+    (G.missing_season_slices, G.MISSING_SEASON_SLICES_SQL),
+    (G.expand_career_spans, G.EXPAND_CAREER_SPANS_SQL),
+    (G.observed_combinations, G.OBSERVED_COMBINATIONS_SQL),
+    (G.missing_observed_pairs, G.MISSING_OBSERVED_PAIRS_SQL),
+    (G.missing_team_seasons, G.MISSING_TEAM_SEASONS_SQL),
+    (G.missing_player_team_seasons, G.MISSING_PLAYER_TEAM_SEASONS_SQL),
+    (G.union_league_backlogs, G.UNION_LEAGUE_BACKLOGS_SQL),
+    (G.prioritize_backlog, G.PRIORITIZE_BACKLOG_SQL),
+    (G.sample_keys, G.SAMPLE_KEYS_SQL),
+    (G.bucket_by_season, G.BUCKET_BY_SEASON_SQL),
+    (G.scan_table_family, G.SCAN_TABLE_FAMILY_SQL),
+    (G.derive_requests, G.DERIVE_REQUESTS_SQL),
 ]
 
+# Jobs whose output order is part of the result.
+ORDERED = {G.missing_keys, G.missing_entity_seasons}
+
 FOLDERS = ["sf0.01", "odd"]
 
 
@@ -39,4 +61,4 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, folder, job, sql):
     root = os.path.join(data_dir(), folder)
-    assert_same(job(spark, root), duck(root), sql)
+    assert_same(job(spark, root), duck(root), sql, ordered=job in ORDERED)
