@@ -54,7 +54,7 @@ def season_start_year(date, season_format) -> Column:
 def parse_game_date(text) -> Column:
     """A ``YYYY-MM-DD`` string as a DATE, NULL when it does not parse."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def label_start_year(label) -> Column:

@@ -25,6 +25,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -104,3 +106,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> int:
+    """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet; returns rows appended.
+
+    The anti join against what is already stored makes a restarted or repeated load
+    append nothing twice. The new rows are staged once so that the count and the write
+    see the same rows.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    if exists(spark, path):
+        stored = spark.read.parquet(path).select(*keys).distinct()
+        df = df.join(stored, keys, "left_anti")
+    staged = df.checkpoint(eager=True)
+    n = staged.count()
+    if n:
+        writer = staged.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return n

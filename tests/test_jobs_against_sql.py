@@ -62,3 +62,25 @@ FOLDERS = ["sf0.01", "odd"]
 def test_job_matches_sql(spark, folder, job, sql):
     root = os.path.join(data_dir(), folder)
     assert_same(job(spark, root), duck(root), sql, ordered=job in ORDERED)
+
+from courtsync.plans import calendar_jobs as C  # noqa: E402
+from courtsync.plans import queue_jobs as Q  # noqa: E402
+
+MORE_CASES = [
+    (C.season_of, C.SEASON_OF_SQL),
+    (C.season_calendar, C.SEASON_CALENDAR_SQL),
+    (C.trailing_date_range, C.TRAILING_DATE_RANGE_SQL),
+    (C.filter_season_range, C.FILTER_SEASON_RANGE_SQL),
+    (C.filter_after_watermark, C.FILTER_AFTER_WATERMARK_SQL),
+    (C.union_batches, C.UNION_BATCHES_SQL),
+    (Q.parse_run_args, Q.PARSE_RUN_ARGS_SQL),
+    (Q.dedupe_requests, Q.DEDUPE_REQUESTS_SQL),
+    (Q.enqueue_sharded_jobs, Q.ENQUEUE_SHARDED_JOBS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_more_jobs_match_sql(spark, folder, job, sql):
+    root = os.path.join(data_dir(), folder)
+    assert_same(job(spark, root), duck(root), sql)
