@@ -62,6 +62,15 @@ def result_set_suffix(pos, max_letters: int = 7) -> Column:
     return folded["s"]
 
 
+def suffix_letters(pos: int) -> str:
+    """Python form of :func:`result_set_suffix`, for naming tables on the driver."""
+    n, out = pos + 1, ""
+    while n > 0:
+        n, r = divmod(n - 1, 26)
+        out = chr(65 + r) + out
+    return out
+
+
 def run_arg(extra_args, flag: str, missing: str = "...") -> Column:
     """The token after ``flag `` in a job's argument text, ``missing`` when absent."""
     token = F.regexp_extract(_col(extra_args), "(?:^|\\s)" + flag + " (\\S+)", 1)

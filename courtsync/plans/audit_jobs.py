@@ -307,7 +307,7 @@ SELECT worker_ip,
   count(*) FILTER (WHERE status = 'running')::BIGINT AS running,
   count(*) FILTER (WHERE status = 'running' AND started_at < TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 24 HOUR)::BIGINT AS stale,
   coalesce(sum(epoch_us(completed_at) - epoch_us(started_at)) FILTER (WHERE status = 'completed') / 3600000000.0, 0)::DOUBLE AS hours,
-  arg_max(endpoint_name, (started_at, id)) FILTER (WHERE started_at IS NOT NULL) AS latest_endpoint
+  arg_max_null(endpoint_name, (started_at, id)) FILTER (WHERE started_at IS NOT NULL) AS latest_endpoint
 FROM job_queue WHERE worker_ip IS NOT NULL GROUP BY worker_ip
 """
 
@@ -356,9 +356,9 @@ def latest_outcome_per_request(spark: SparkSession, root: str) -> DataFrame:
 
 LATEST_OUTCOME_PER_REQUEST_SQL = """
 SELECT endpoint, request_key,
-  arg_max(response_id, (fetched_at, response_id)) AS response_id,
-  arg_max(status, (fetched_at, response_id)) AS status,
-  arg_max(attempts, (fetched_at, response_id)) AS attempts,
+  arg_max_null(response_id, (fetched_at, response_id)) AS response_id,
+  arg_max_null(status, (fetched_at, response_id)) AS status,
+  arg_max_null(attempts, (fetched_at, response_id)) AS attempts,
   max(fetched_at) AS fetched_at,
   count(DISTINCT response_id)::BIGINT AS fetches,
   bool_or(status = 'ok') AS ever_ok

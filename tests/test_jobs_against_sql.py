@@ -84,3 +84,39 @@ MORE_CASES = [
 def test_more_jobs_match_sql(spark, folder, job, sql):
     root = os.path.join(data_dir(), folder)
     assert_same(job(spark, root), duck(root), sql)
+
+from courtsync.plans import load_jobs as LJ  # noqa: E402
+from courtsync.plans import payload_jobs as P  # noqa: E402
+
+PAYLOAD_CASES = [
+    (P.decode_result_sets, P.DECODE_RESULT_SETS_SQL),
+    (P.result_set_suffix, P.RESULT_SET_SUFFIX_SQL),
+    (P.request_key, P.REQUEST_KEY_SQL),
+    (P.canonical_key, P.CANONICAL_KEY_SQL),
+    (P.profile_result_sets, P.PROFILE_RESULT_SETS_SQL),
+    (P.validate_landed_payloads, P.VALIDATE_LANDED_PAYLOADS_SQL),
+    (P.route_result_sets, P.ROUTE_RESULT_SETS_SQL),
+    (P.replay_landed_responses, P.REPLAY_LANDED_RESPONSES_SQL),
+    (P.stamp_lineage, P.STAMP_LINEAGE_SQL),
+    (P.infer_column_types, P.INFER_COLUMN_TYPES_SQL),
+    (P.check_request_context, P.CHECK_REQUEST_CONTEXT_SQL),
+    (P.classify_errors, P.CLASSIFY_ERRORS_SQL),
+    (P.error_class_summary, P.ERROR_CLASS_SUMMARY_SQL),
+    (P.validate_requests, P.VALIDATE_REQUESTS_SQL),
+    (P.complete_params, P.COMPLETE_PARAMS_SQL),
+    (LJ.scan_table, LJ.SCAN_TABLE_SQL),
+    (LJ.append_table, LJ.APPEND_TABLE_SQL),
+    (LJ.upsert_master, LJ.UPSERT_MASTER_SQL),
+    (LJ.record_failures, LJ.RECORD_FAILURES_SQL),
+    (LJ.replace_slice, LJ.REPLACE_SLICE_SQL),
+    (LJ.conform_schema, LJ.CONFORM_SCHEMA_SQL),
+    (LJ.refresh_masters, LJ.REFRESH_MASTERS_SQL),
+    (LJ.sync_per_game_endpoint, LJ.SYNC_PER_GAME_ENDPOINT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,sql", PAYLOAD_CASES, ids=[c[0].__name__ for c in PAYLOAD_CASES])
+def test_payload_and_load_jobs_match_sql(spark, folder, job, sql):
+    root = os.path.join(data_dir(), folder)
+    assert_same(job(spark, root), duck(root), sql)
