@@ -55,6 +55,35 @@ def upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str], va
     return merged, rejected
 
 
+LEDGER_KEY = ["endpoint_prefix", "id_column", "id_value"]
+
+
+def ledger_state(ledger: DataFrame) -> DataFrame:
+    """Stored ledger rows in merge form: ``_new`` = 0 (stored), ``_rid`` = NULL."""
+    return ledger.select(*LEDGER_KEY, "error_message", "failed_at",
+                         F.lit(0).alias("_new"), F.lit(None).cast("long").alias("_rid"))
+
+
+def merge_ledger_state(state: DataFrame, new_failures: DataFrame) -> DataFrame:
+    """Merge new failures into ledger state, keeping the ordering columns ``_new`` and ``_rid``.
+
+    Keeping them makes the merge associative and commutative: merging batches one at a
+    time, in any order, gives the same ledger as merging them all at once. That is what
+    lets a stream keep the ledger current batch by batch.
+    """
+    new = new_failures.select(*LEDGER_KEY, "error_message", "failed_at",
+                              F.lit(1).alias("_new"), F.col("response_id").alias("_rid"))
+    rows = state.select(*LEDGER_KEY, "error_message", "failed_at", "_new", "_rid").unionByName(new)
+    return latest_per_key(rows, LEDGER_KEY, ["failed_at", "_new", "_rid"],
+                          ["error_message", "failed_at", "_new", "_rid"])
+
+
+def finish_ledger(state: DataFrame, max_message: int = 500) -> DataFrame:
+    """Ledger rows from merge state, messages cut to ``max_message`` characters."""
+    return state.select(*LEDGER_KEY, F.substring("error_message", 1, max_message).alias("error_message"),
+                        "failed_at")
+
+
 def merge_failures(ledger: DataFrame, new_failures: DataFrame, max_message: int = 500) -> DataFrame:
     """The failure ledger after adding ``new_failures``, one row per key.
 
@@ -64,11 +93,4 @@ def merge_failures(ledger: DataFrame, new_failures: DataFrame, max_message: int
     Messages are cut to ``max_message`` characters. Re-merging the same input changes
     nothing, because the winner is a pure function of the union.
     """
-    keys = ["endpoint_prefix", "id_column", "id_value"]
-    old = ledger.select(*keys, "error_message", "failed_at",
-                        F.lit(0).alias("_new"), F.lit(None).cast("long").alias("_rid"))
-    new = new_failures.select(*keys, "error_message", "failed_at",
-                              F.lit(1).alias("_new"), F.col("response_id").alias("_rid"))
-    merged = latest_per_key(old.unionByName(new), keys, ["failed_at", "_new", "_rid"],
-                            ["error_message", "failed_at"])
-    return merged.withColumn("error_message", F.substring("error_message", 1, max_message))
+    return finish_ledger(merge_ledger_state(ledger_state(ledger), new_failures), max_message)
