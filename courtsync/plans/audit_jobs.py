@@ -242,11 +242,10 @@ def response_has_rows(payload="payload"):
                                lambda s: F.coalesce(F.size(s["rows"]), F.lit(0)) > 0), F.lit(False))
 
 
-def request_outcomes(responses: DataFrame) -> DataFrame:
-    """One row per request (endpoint, request_key) with ``processed``: some ok response has rows."""
-    flagged = responses.select("endpoint", "request_key",
-                               ((F.col("status") == OK) & response_has_rows("payload")).alias("_ok"))
-    return flagged.groupBy("endpoint", "request_key").agg(F.bool_or("_ok").alias("processed"))
+def request_outcomes(responses: DataFrame, keys=("endpoint", "request_key")) -> DataFrame:
+    """One row per request (``keys``) with ``processed``: some ok response has rows."""
+    flagged = responses.select(*keys, ((F.col("status") == OK) & response_has_rows("payload")).alias("_ok"))
+    return flagged.groupBy(*keys).agg(F.bool_or("_ok").alias("processed"))
 
 
 def summarize_requests(per_request: DataFrame) -> DataFrame:

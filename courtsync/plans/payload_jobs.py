@@ -469,3 +469,53 @@ SELECT response_id, endpoint, params,
          THEN [{'key': 'season', 'value': '2024-25'}] ELSE [] END)) AS completed
 FROM j
 """
+
+
+def declared_result_sets(sets: DataFrame) -> DataFrame:
+    """Per endpoint, the names its labelled responses declare, in position order, with column counts.
+
+    One row per endpoint; its list is bounded by the distinct set names the endpoint
+    uses, not by the number of responses.
+    """
+    labelled = sets.where(F.col("name").isNotNull()).groupBy("endpoint", "name") \
+        .agg(F.min("pos").alias("pos"), F.max("n_cols").cast("int").alias("n_cols"))
+    per_endpoint = labelled.groupBy("endpoint").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "name", "n_cols"))).alias("_d"))
+    return per_endpoint.select("endpoint", F.transform("_d", lambda d: F.struct(d["name"].alias("name"),
+                                                                              d["n_cols"].alias("n_cols")))
+                               .alias("declared"))
+
+
+def name_result_sets(spark: SparkSession, root: str, declared: DataFrame | None = None) -> DataFrame:
+    """Names for the result sets of every ok response that has an unlabelled set.
+
+    The names an endpoint declares (``endpoint, declared array<struct<name, n_cols>>``)
+    are given, or learned from the endpoint's labelled responses; an endpoint with none
+    still gets the content and row-count names. The sets of each response are named
+    together (see ``operators.naming``).
+    """
+    from courtsync.operators.naming import name_result_sets as names_for
+    t = Tables(spark, root)
+    landed = _landed(t, "endpoint", ok_only=True).select("response_id", "endpoint",
+                                                         parsed_result_sets("payload").alias("_rs"))
+    if declared is None:
+        declared = declared_result_sets(decode_sets(_landed(t, "endpoint", ok_only=True), "endpoint"))
+
+    def features(s):
+        idx = F.array_position(s["headers"], F.lit("GROUP_VALUE"))
+        texts = F.transform(s["rows"], lambda r: F.coalesce(F.get(r, (idx - 1).cast("int")).cast("string"),
+                                                            F.lit("None")))
+        return F.struct(F.coalesce(F.size(s["headers"]), F.lit(0)).alias("n_cols"),
+                        F.coalesce(F.size(s["rows"]), F.lit(0)).alias("n_rows"),
+                        F.when(idx > 0, F.concat_ws(" ", F.array_distinct(texts))).alias("group_values"))
+
+    unlabelled = landed.where(F.exists("_rs", lambda s: s["name"].isNull()))
+    joined = unlabelled.join(F.broadcast(declared), "endpoint", "left")
+    named = joined.select("response_id", "endpoint", F.col("_rs"),
+                          names_for(F.transform("_rs", features),
+                                    F.coalesce(F.col("declared"),
+                                               F.array().cast("array<struct<name:string,n_cols:int>>")))
+                          .alias("_names"))
+    out = named.select("response_id", "endpoint", F.posexplode("_names").alias("pos", "assigned"), "_rs")
+    return out.select("response_id", "endpoint", F.col("pos").cast("int").alias("pos"),
+                      F.get("_rs", F.col("pos"))["name"].alias("name"), "assigned")

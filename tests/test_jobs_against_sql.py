@@ -11,7 +11,12 @@ import os
 import pytest
 
 from courtsync.plans import audit_jobs as A
+from courtsync.plans import calendar_jobs as C
 from courtsync.plans import gap_jobs as G
+from courtsync.plans import load_jobs as LJ
+from courtsync.plans import payload_jobs as P
+from courtsync.plans import queue_jobs as Q
+from courtsync.streaming import jobs as S
 
 from .conftest import assert_same, data_dir, duck
 
@@ -63,8 +68,6 @@ def test_job_matches_sql(spark, folder, job, sql):
     root = os.path.join(data_dir(), folder)
     assert_same(job(spark, root), duck(root), sql, ordered=job in ORDERED)
 
-from courtsync.plans import calendar_jobs as C  # noqa: E402
-from courtsync.plans import queue_jobs as Q  # noqa: E402
 
 MORE_CASES = [
     (C.season_of, C.SEASON_OF_SQL),
@@ -85,8 +88,6 @@ def test_more_jobs_match_sql(spark, folder, job, sql):
     root = os.path.join(data_dir(), folder)
     assert_same(job(spark, root), duck(root), sql)
 
-from courtsync.plans import load_jobs as LJ  # noqa: E402
-from courtsync.plans import payload_jobs as P  # noqa: E402
 
 PAYLOAD_CASES = [
     (P.decode_result_sets, P.DECODE_RESULT_SETS_SQL),
@@ -120,3 +121,18 @@ PAYLOAD_CASES = [
 def test_payload_and_load_jobs_match_sql(spark, folder, job, sql):
     root = os.path.join(data_dir(), folder)
     assert_same(job(spark, root), duck(root), sql)
+
+
+STREAM_CASES = [
+    (S.incremental_ingest, S.INCREMENTAL_INGEST_SQL),
+    (S.stream_failures_to_ledger, LJ.RECORD_FAILURES_SQL),
+    (S.stream_run_summary, A.RUN_SUMMARY_SQL),
+    (S.stream_latest_outcomes, S.STREAM_LATEST_OUTCOMES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_jobs_match_sql(spark, folder, job, sql):
+    root = os.path.join(data_dir(), folder)
+    assert_same(job(spark, root), duck(root), sql)
