@@ -357,7 +357,7 @@ FROM master_teams WHERE teamid IS NOT NULL AND league_id IS NOT NULL GROUP BY le
 """
 
 
-def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: str, run_ts: dt.datetime) -> int:
+def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: str, run_ts: dt.datetime) -> None:
     """Append every non-empty result set of ``outcomes`` to ``{table_prefix}_{suffix}``.
 
     Column names are canonical; ``game_id`` is added from the request when a set lacks
@@ -378,7 +378,6 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
         for name in row["names"] or []:
             if name not in cols:
                 cols.append(name)
-    written = 0
     for pos, cols in sorted(columns_by_pos.items()):
         part = sets.where(F.col("pos") == pos).select(
             "response_id", "league_id", "request_key", "names", F.posexplode("rows").alias("row_pos", "values"))
@@ -396,8 +395,7 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
         rows = part.select("response_id", F.col("row_pos").cast("int").alias("row_pos"), game_id.alias("game_id"),
                            *data, stamped.alias("data_collected_date"), "league_id")
         suffix = suffix_letters(pos).lower()
-        written += storage.append_new(rows, f"{table_prefix}_{suffix}", ["response_id"], partition_by=["league_id"])
-    return written
+        storage.append_new(rows, f"{table_prefix}_{suffix}", ["response_id"], partition_by=["league_id"])
 
 
 def sync_per_game_endpoint(spark: SparkSession, root: str, endpoint: str = "boxbasicv3",

@@ -66,7 +66,7 @@ def batch_counts(decisions: DataFrame) -> DataFrame:
                                              F.count_if(~F.col("added")).alias("skipped"))
 
 
-def append_pending(jobs: DataFrame, job_log_path: str, created_col: str, key: list[str]) -> int:
+def append_pending(jobs: DataFrame, job_log_path: str, created_col: str, key: list[str]) -> None:
     """Append ``jobs`` (endpoint_name, extra_args, ...) to a job log folder as pending rows.
 
     Rows already appended under the same ``key`` are not appended again. Ids are made
@@ -89,7 +89,7 @@ def append_pending(jobs: DataFrame, job_log_path: str, created_col: str, key: li
     }
     extra = [k for k in key if k not in log_cols]
     rows = jobs.select(*[c.alias(n) for n, c in log_cols.items()], *extra)
-    return storage.append_new(rows, job_log_path, key)
+    storage.append_new(rows, job_log_path, key)
 
 
 def dedupe_requests(spark: SparkSession, root: str, write: bool = True) -> DataFrame:

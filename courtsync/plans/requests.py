@@ -31,12 +31,13 @@ CURRENT_SEASON = "2024-25"
 REQUEST_COLUMNS = ["endpoint", "league_id", "shape", "request_key", "params"]
 
 
-def _with_params(df: DataFrame, endpoint: str, shape: str, entries: dict[str, Column]) -> DataFrame:
-    """Attach the API parameter map (``entries``: parameter name -> value) and the request key."""
+def _with_params(df: DataFrame, endpoints: list[str], shape: str, entries: dict[str, Column]) -> DataFrame:
+    """Attach the endpoint (one row per endpoint of the group), the API parameter map
+    (``entries``: parameter name -> value) and the request key."""
     params = F.create_map(*[x for k, v in entries.items() for x in (F.lit(k), v.cast("string"))]) if entries \
         else F.create_map().cast("map<string,string>")
-    out = df.select(F.lit(endpoint).alias("endpoint"), "league_id", F.lit(shape).alias("shape"),
-                    params.alias("params"))
+    endpoint = F.explode(F.array(*[F.lit(e) for e in endpoints])) if len(endpoints) > 1 else F.lit(endpoints[0])
+    out = df.select(endpoint.alias("endpoint"), "league_id", F.lit(shape).alias("shape"), params.alias("params"))
     return out.withColumn("request_key", request_key(F.col("params"))).select(*REQUEST_COLUMNS)
 
 
@@ -44,10 +45,13 @@ def _season_spelling(required: list[str]) -> str:
     return "season_nullable" if "season_nullable" in required and "season" not in required else "season"
 
 
-def wanted_requests(t: Tables, endpoint: str, required: list[str], master: str | None,
+def wanted_requests(t: Tables, endpoints: list[str], required: list[str], master: str | None,
                     combination_type: str | None, season_types: list[tuple[str, int | None]],
                     first_year: int = WINDOW_FIRST_YEAR, last_year: int = WINDOW_LAST_YEAR) -> DataFrame | None:
-    """Every request an endpoint of this shape should have made, per league (None for shape ``none``).
+    """Every request the endpoints of one shape should have made, per league (None for shape ``none``).
+
+    ``endpoints`` share one request signature (shape and parameter spelling), so each
+    entity set is read once and multiplied by the endpoint list.
 
     ``season_types`` are the (name, first valid year) pairs of the game grid, a bounded
     configuration list; grids are built with ``explode`` per entity row, never a join.
@@ -75,38 +79,38 @@ def wanted_requests(t: Tables, endpoint: str, required: list[str], master: str |
                               for n, y in season_types])
             grid = grid.withColumn("_t", F.explode(types)).select("*", "_t.*") \
                 .where(F.col("first_year").isNull() | (F.col("first_year") <= F.col("_y")))
-            return _with_params(grid, endpoint, shape, {"league_id": F.col("league_id"), season: F.col("_season"),
+            return _with_params(grid, endpoints, shape, {"league_id": F.col("league_id"), season: F.col("_season"),
                                                         "season_type": F.col("season_type")})
         if master == "players":
-            return _with_params(seasons(leagues), endpoint, shape,
+            return _with_params(seasons(leagues), endpoints, shape,
                                 {"league_id": F.col("league_id"), season: F.col("_season")})
-        return _with_params(leagues, endpoint, shape, {"league_id": F.col("league_id")})
+        return _with_params(leagues, endpoints, shape, {"league_id": F.col("league_id")})
     if shape == "single_call":
-        return _with_params(leagues, endpoint, shape, {})
+        return _with_params(leagues, endpoints, shape, {})
     if shape == "player_team_season":
         triples = distinct_keys(t.player_game_logs, "league_id", "playerid", "teamid", "season_year")
-        return _with_params(triples, endpoint, shape, {"player_id": F.col("playerid"), "team_id": F.col("teamid"),
+        return _with_params(triples, endpoints, shape, {"player_id": F.col("playerid"), "team_id": F.col("teamid"),
                                                        season: F.col("season_year")})
     if shape == "game":
         games = distinct_keys(t.master_games, "league_id", "gameid")
-        return _with_params(games, endpoint, shape, {"game_id": F.col("gameid")})
+        return _with_params(games, endpoints, shape, {"game_id": F.col("gameid")})
     if shape in ("player_season", "player"):
         players = distinct_keys(t.master_players, "league_id", "personid").join(F.broadcast(leagues), "league_id")
         entries = {"player_id": F.col("personid")}
         if shape == "player_season":
             players, entries = seasons(players), {**entries, season: F.col("_season")}
         players, entries = with_types(players, entries)
-        return _with_params(players, endpoint, shape, entries)
+        return _with_params(players, endpoints, shape, entries)
     if shape in ("team_season", "team"):
         teams = distinct_keys(t.master_teams, "league_id", "teamid").join(F.broadcast(leagues), "league_id")
         entries = {"team_id": F.col("teamid")}
         if shape == "team_season":
             teams, entries = seasons(teams), {**entries, season: F.col("_season")}
         teams, entries = with_types(teams, entries)
-        return _with_params(teams, endpoint, shape, entries)
+        return _with_params(teams, endpoints, shape, entries)
     if shape == "season":
         slices, entries = with_types(seasons(leagues), {season: F.col("_season")})
-        return _with_params(slices, endpoint, shape, entries)
+        return _with_params(slices, endpoints, shape, entries)
     return None
 
 
@@ -160,12 +164,17 @@ def request_backlog(spark: SparkSession, root: str, endpoints: list[str] | None
         specs = specs.where(F.col("endpoint").isin(*endpoints))
     season_types = [(r["season_type"], r["first_year"]) for r in
                     t.season_types.where("in_game_grid").select("season_type", "first_year").collect()]
-    parts, typed = [], []
+    groups: dict[tuple, list[str]] = {}
+    typed = []
     for spec in specs.collect():
-        if "season_type" in (spec["required_params"] or []) or spec["master"] == "games":
+        required = list(spec["required_params"] or [])
+        if "season_type" in required or spec["master"] == "games":
             typed.append(spec["endpoint"])
-        wanted = wanted_requests(t, spec["endpoint"], list(spec["required_params"] or []), spec["master"],
-                                 spec["combination_type"], season_types, first_year, last_year)
+        signature = (tuple(sorted(set(required))), spec["master"], spec["combination_type"])
+        groups.setdefault(signature, []).append(spec["endpoint"])
+    parts = []
+    for (required, master, combination), names in groups.items():
+        wanted = wanted_requests(t, names, list(required), master, combination, season_types, first_year, last_year)
         if wanted is not None:
             parts.append(wanted)
     if not parts:

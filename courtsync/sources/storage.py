@@ -108,23 +108,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> int:
-    """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet; returns rows appended.
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet.
 
     The anti join against what is already stored makes a restarted or repeated load
-    append nothing twice. The new rows are staged once so that the count and the write
-    see the same rows.
+    append nothing twice. The stored files are listed when the plan is made, so the
+    append never reads its own output; Spark's commit protocol makes the new files
+    visible only once the write has succeeded.
     """
     spark = df.sparkSession
     shared_root(spark)
     if exists(spark, path):
         stored = spark.read.parquet(path).select(*keys).distinct()
         df = df.join(stored, keys, "left_anti")
-    staged = df.checkpoint(eager=True)
-    n = staged.count()
-    if n:
-        writer = staged.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return n
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
