@@ -238,7 +238,7 @@ SELECT * FROM r WHERE rank <= CASE status WHEN 'never_attempted' THEN 10 ELSE 5
 
 def response_has_rows(payload="payload"):
     """True when a payload holds at least one result set with at least one row."""
-    return F.coalesce(F.exists(parsed_result_sets(payload),
+    return F.coalesce(F.exists(parsed_result_sets(payload, "rows"),
                                lambda s: F.coalesce(F.size(s["rows"]), F.lit(0)) > 0), F.lit(False))
 
 

@@ -416,7 +416,7 @@ def sync_per_game_endpoint(spark: SparkSession, root: str, endpoint: str = "boxb
     latest = latest_per_key(responses, ["request_key"], ["fetched_at", "response_id"],
                             ["response_id", "status", "payload", "league_id", "error", "fetched_at"])
     outcomes = pending.join(latest.withColumnRenamed("request_key", "game_id"), "game_id", "left")
-    rs = parsed_result_sets("payload")
+    rs = parsed_result_sets("payload", "rows")
     report = outcomes.select(
         "game_id", F.coalesce("status", F.lit("not_fetched")).alias("status"),
         F.coalesce(F.size(rs), F.lit(0)).cast("int").alias("result_sets"),

@@ -41,7 +41,7 @@ def _landed(t: Tables, *cols: str, ok_only: bool = False, endpoint: str | None =
 
 def decode_result_sets(spark: SparkSession, root: str) -> DataFrame:
     """Each landed payload as its ordered result sets: position, name, headers and row count."""
-    sets = decode_sets(_landed(Tables(spark, root), "endpoint"), "endpoint")
+    sets = decode_sets(_landed(Tables(spark, root), "endpoint"), "endpoint", detail="rows")
     return sets.select("response_id", "endpoint", F.col("pos").cast("int").alias("pos"), "name", "headers",
                        F.col("n_cols").cast("int").alias("n_cols"), F.col("n_rows").cast("int").alias("n_rows"))
 
@@ -64,7 +64,7 @@ def result_set_suffix(spark: SparkSession, root: str) -> DataFrame:
 
     Only the distinct set counts travel to the shuffle; positions are expanded after.
     """
-    counts = _landed(Tables(spark, root)).select(F.size(parsed_result_sets("payload")).alias("n")) \
+    counts = _landed(Tables(spark, root)).select(F.size(parsed_result_sets("payload", "headers")).alias("n")) \
         .where(F.col("n") > 0).distinct()
     pos = counts.select(F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos")).distinct()
     return pos.select(F.col("pos").cast("int").alias("pos"), suffix_expr(F.col("pos")).alias("suffix"),
@@ -109,7 +109,7 @@ SELECT response_id, derived, coalesce(derived = request_key, false) AS matches F
 
 
 def _distinct_headers(t: Tables) -> DataFrame:
-    sets = decode_sets(_landed(t))
+    sets = decode_sets(_landed(t), detail="headers")
     return sets.select("headers").where(F.col("headers").isNotNull()).distinct()
 
 
@@ -144,7 +144,7 @@ FROM l
 
 def profile_result_sets(spark: SparkSession, root: str) -> DataFrame:
     """Shape of every result set landed per endpoint and position, exposing header drift."""
-    sets = decode_sets(_landed(Tables(spark, root), "endpoint"), "endpoint")
+    sets = decode_sets(_landed(Tables(spark, root), "endpoint"), "endpoint", detail="rows")
     return sets.groupBy("endpoint", "pos", "headers").agg(
         F.count_distinct("response_id").alias("responses"), F.sum("n_rows").cast("long").alias("rows"),
         F.first("n_cols").cast("int").alias("n_cols")) \
@@ -173,7 +173,7 @@ def validate_landed_payloads(spark: SparkSession, root: str, write: bool = True)
         storage.append_new(checked.where(F.col("reason").isNotNull()).drop("payload"), f"{wh}/quarantine",
                            ["response_id"])
         valid = checked.where(F.col("reason").isNull())
-        storage.append_new(decode_sets(valid, "endpoint").drop("rows"), f"{wh}/result_set_index",
+        storage.append_new(decode_sets(valid, "endpoint", detail="headers"), f"{wh}/result_set_index",
                            ["response_id", "pos"])
     return checked.select("response_id", F.col("reason").isNull().alias("valid"), "reason")
 
@@ -196,8 +196,8 @@ SELECT response_id, reason IS NULL AS valid, reason FROM c
 """
 
 
-def _ok_sets(t: Tables, *cols: str, endpoint: str | None = None) -> DataFrame:
-    return decode_sets(_landed(t, *cols, ok_only=True, endpoint=endpoint), *cols)
+def _ok_sets(t: Tables, *cols: str, endpoint: str | None = None, detail: str = "values") -> DataFrame:
+    return decode_sets(_landed(t, *cols, ok_only=True, endpoint=endpoint), *cols, detail=detail)
 
 
 def route_result_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +210,7 @@ def route_result_sets(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     landed = _landed(t, "endpoint", "league_id", ok_only=True) \
-        .select("response_id", "endpoint", "league_id", parsed_result_sets("payload").alias("_rs"))
+        .select("response_id", "endpoint", "league_id", parsed_result_sets("payload", "rows").alias("_rs"))
     sets = landed.select("response_id", "endpoint", "league_id", first_nonempty_position(F.col("_rs")).alias("_first"),
                          F.posexplode("_rs").alias("pos", "_set")) \
         .select("*", F.coalesce(F.size("_set.rows"), F.lit(0)).alias("n_rows")).where(F.col("n_rows") > 0)
@@ -280,7 +280,7 @@ FROM s
 def inject_params(spark: SparkSession, root: str, endpoint: str = "playerdashsplits") -> DataFrame:
     """Required request parameters a dashboard result set lacks, added under canonical names."""
     t = Tables(spark, root)
-    sets = _ok_sets(t, "endpoint", "params", endpoint=endpoint).where(F.col("n_rows") > 0)
+    sets = _ok_sets(t, "endpoint", "params", endpoint=endpoint, detail="rows").where(F.col("n_rows") > 0)
     specs = storage.bounded_broadcast(t.endpoint_specs.select("endpoint", "required_params"))
     joined = sets.join(specs, "endpoint", "left")
     names = normalize_columns("headers")
@@ -294,7 +294,7 @@ def inject_params(spark: SparkSession, root: str, endpoint: str = "playerdashspl
 def stamp_lineage(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Collection metadata of every stored result set: collection time unless present, and the landing run."""
     t = Tables(spark, root)
-    sets = _ok_sets(t, "run_id").where(F.col("n_rows") > 0)
+    sets = _ok_sets(t, "run_id", detail="rows").where(F.col("n_rows") > 0)
     return sets.select("response_id", F.col("pos").cast("int").alias("pos"),
                        *lineage_columns(F.col("headers"), ntz_literal(run_ts), F.col("run_id")),
                        F.col("n_rows").cast("int").alias("n_rows"))
@@ -499,7 +499,8 @@ def name_result_sets(spark: SparkSession, root: str, declared: DataFrame | None
     landed = _landed(t, "endpoint", ok_only=True).select("response_id", "endpoint",
                                                          parsed_result_sets("payload").alias("_rs"))
     if declared is None:
-        declared = declared_result_sets(decode_sets(_landed(t, "endpoint", ok_only=True), "endpoint"))
+        declared = declared_result_sets(decode_sets(_landed(t, "endpoint", ok_only=True), "endpoint",
+                                                    detail="headers"))
 
     def features(s):
         idx = F.array_position(s["headers"], F.lit("GROUP_VALUE"))

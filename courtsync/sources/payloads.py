@@ -16,15 +16,25 @@ from courtsync.functions.keys import result_set_suffix
 
 PAYLOAD_SCHEMA = ("struct<result_sets: array<struct<name: string, headers: array<string>, "
                   "rows: array<array<variant>>>>>")
+# Lighter schemas for jobs that need less: whole rows as one value each (row counts,
+# row positions), or no rows at all (names and headers). The parser skips what a
+# schema leaves out, which is most of the cost on large payloads.
+ROWS_SCHEMA = "struct<result_sets: array<struct<name: string, headers: array<string>, rows: array<variant>>>>"
+HEADERS_SCHEMA = "struct<result_sets: array<struct<name: string, headers: array<string>>>>"
+_SCHEMAS = {"values": PAYLOAD_SCHEMA, "rows": ROWS_SCHEMA, "headers": HEADERS_SCHEMA}
 
 OK = "ok"
 FAILURE_STATUSES = ("permanent_error", "retries_exhausted", "empty")
 
 
-def parsed_result_sets(payload="payload") -> Column:
-    """``array<struct<name, headers, rows>>`` of a payload; NULL for NULL or unparsable text."""
+def parsed_result_sets(payload="payload", detail: str = "values") -> Column:
+    """``array<struct<name, headers, rows>>`` of a payload; NULL for NULL or unparsable text.
+
+    ``detail`` is ``values`` (rows as arrays of values), ``rows`` (each row one value,
+    enough for counts) or ``headers`` (no rows).
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, PAYLOAD_SCHEMA)["result_sets"]
+    return F.from_json(p, _SCHEMAS[detail])["result_sets"]
 
 
 def distinct_responses(responses: DataFrame, *columns: str) -> DataFrame:
@@ -60,7 +70,7 @@ def is_null_value(v: Column) -> Column:
     return v.isNull() | (F.schema_of_variant(v) == F.lit("VOID"))
 
 
-def decode_result_sets(responses: DataFrame, *carry: str) -> DataFrame:
+def decode_result_sets(responses: DataFrame, *carry: str, detail: str = "values") -> DataFrame:
     """One row per (response, result set): ``pos``, ``name``, ``headers``, ``rows``, ``n_cols``, ``n_rows``.
 
     ``carry`` names response columns to keep (``response_id`` always is). Empty result
@@ -68,15 +78,16 @@ def decode_result_sets(responses: DataFrame, *carry: str) -> DataFrame:
     is empty or missing yields nothing.
     """
     keep = ["response_id", *[c for c in carry if c != "response_id"]]
-    sets = responses.select(*keep, parsed_result_sets("payload").alias("_rs"))
+    sets = responses.select(*keep, parsed_result_sets("payload", detail).alias("_rs"))
     exploded = sets.select(*keep, F.posexplode("_rs").alias("pos", "_set"))
+    rows = [F.col("_set.rows").alias("rows"), F.coalesce(F.size("_set.rows"), F.lit(0)).alias("n_rows")] \
+        if detail != "headers" else []
     return exploded.select(
         *keep, "pos",
         F.col("_set.name").alias("name"),
         F.col("_set.headers").alias("headers"),
-        F.col("_set.rows").alias("rows"),
         F.coalesce(F.size("_set.headers"), F.lit(0)).alias("n_cols"),
-        F.coalesce(F.size("_set.rows"), F.lit(0)).alias("n_rows"),
+        *rows,
     )
 
 
