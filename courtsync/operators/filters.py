@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsync.functions.seasons import label_start_year, parse_game_date
+from courtsync.sources.storage import bounded_broadcast, shared_root
 
 
 def in_season_range(season_label: Column, since: str | None, until: str | None) -> Column:
@@ -26,11 +27,14 @@ def in_season_range(season_label: Column, since: str | None, until: str | None)
 def after_watermark(batch: DataFrame, marks: DataFrame, group: str, date_col: str) -> DataFrame:
     """Rows of ``batch`` dated strictly after their group's mark; every row of a group without one.
 
-    ``marks`` has one row per group (``group``, ``mark`` DATE); it is bounded by the number
-    of groups (leagues), so it is broadcast and the batch is never shuffled.
+    ``marks`` has one row per group (``group``, ``mark`` DATE). It is materialised once and
+    broadcast when its row count is within bounds (one row per league in practice), so
+    the batch is never shuffled; a larger one falls back to a shuffle join.
     """
     d = parse_game_date(F.col(date_col))
-    joined = batch.join(F.broadcast(marks), group, "left")
+    shared_root(batch.sparkSession)
+    small = bounded_broadcast(marks.checkpoint(eager=True), max_rows=100_000)
+    joined = batch.join(small, group, "left")
     return joined.where(F.col("mark").isNull() | (d > F.col("mark"))).drop("mark")
 
 

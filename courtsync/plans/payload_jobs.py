@@ -511,7 +511,7 @@ def name_result_sets(spark: SparkSession, root: str, declared: DataFrame | None
                         F.when(idx > 0, F.concat_ws(" ", F.array_distinct(texts))).alias("group_values"))
 
     unlabelled = landed.where(F.exists("_rs", lambda s: s["name"].isNull()))
-    joined = unlabelled.join(F.broadcast(declared), "endpoint", "left")
+    joined = unlabelled.join(storage.bounded_broadcast(declared), "endpoint", "left")
     named = joined.select("response_id", "endpoint", F.col("_rs"),
                           names_for(F.transform("_rs", features),
                                     F.coalesce(F.col("declared"),

@@ -57,7 +57,7 @@ def wanted_requests(t: Tables, endpoints: list[str], required: list[str], master
     configuration list; grids are built with ``explode`` per entity row, never a join.
     """
     shape = _shape_of(required, master, combination_type)
-    leagues = t.leagues.select("league_id", "season_format")
+    leagues = storage.bounded_broadcast(t.leagues.select("league_id", "season_format"))
     season = _season_spelling(required)
 
     def seasons(df: DataFrame) -> DataFrame:
@@ -95,14 +95,14 @@ def wanted_requests(t: Tables, endpoints: list[str], required: list[str], master
         games = distinct_keys(t.master_games, "league_id", "gameid")
         return _with_params(games, endpoints, shape, {"game_id": F.col("gameid")})
     if shape in ("player_season", "player"):
-        players = distinct_keys(t.master_players, "league_id", "personid").join(F.broadcast(leagues), "league_id")
+        players = distinct_keys(t.master_players, "league_id", "personid").join(leagues, "league_id")
         entries = {"player_id": F.col("personid")}
         if shape == "player_season":
             players, entries = seasons(players), {**entries, season: F.col("_season")}
         players, entries = with_types(players, entries)
         return _with_params(players, endpoints, shape, entries)
     if shape in ("team_season", "team"):
-        teams = distinct_keys(t.master_teams, "league_id", "teamid").join(F.broadcast(leagues), "league_id")
+        teams = distinct_keys(t.master_teams, "league_id", "teamid").join(leagues, "league_id")
         entries = {"team_id": F.col("teamid")}
         if shape == "team_season":
             teams, entries = seasons(teams), {**entries, season: F.col("_season")}

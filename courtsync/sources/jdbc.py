@@ -1,0 +1,40 @@
+"""Relational databases as a source and an append sink, through Spark's JDBC data source.
+
+Reads are split into ``num_partitions`` range queries on a numeric or date column, so
+no single task pulls a whole table; appends go out in ``batch_size`` batches per task.
+Connection settings (URL, user, password, driver) are passed in by the caller.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int = 1, fetch_size: int = 10_000,
+                    query: str | None = None) -> DataFrame:
+    """A table (or a ``query``) read in parallel ranges of ``partition_column``.
+
+    Filters and column selections applied to the result are pushed into the generated
+    SQL by Spark.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("fetchsize", fetch_size)
+    reader = reader.option("query", query) if query else reader.option("dbtable", table)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 1_000,
+                num_partitions: int | None = None) -> None:
+    """Append ``df`` to a database table in batches; ``num_partitions`` caps concurrent connections."""
+    out = df.coalesce(num_partitions) if num_partitions else df
+    writer = out.write.format("jdbc").mode("append").option("url", url).option("dbtable", table) \
+        .option("batchsize", batch_size)
+    for key, value in properties.items():
+        writer = writer.option(key, value)
+    writer.save()
