@@ -125,3 +125,44 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: list[str], buckets: int):
+    """Hash bucket of a key tuple, the partition column of bucketed state tables."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def merge_touched_buckets(rows: DataFrame, table: str, keys: list[str], merge, buckets: int = 64) -> None:
+    """Merge ``rows`` into a keyed state table, rewriting only the hash buckets they touch.
+
+    ``merge(old_and_new) -> DataFrame`` must be idempotent and order-independent (for
+    example "latest per key" or "distinct"), so a replayed batch, or a bucket already
+    rewritten before a failure, ends in the same state. The touched buckets are read,
+    merged and staged in the shared folder, then swapped in with dynamic partition
+    overwrite; other buckets are not read or written. The bucket list is bounded by
+    ``buckets``.
+    """
+    spark = rows.sparkSession
+    shared_root(spark)
+    incoming = rows.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    combined = incoming
+    if exists(spark, table):
+        old = spark.read.schema(incoming.schema).parquet(table).where(F.col(BUCKET).isin(*touched))
+        combined = old.unionByName(incoming)
+    merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
+    # One task per bucket, so each rewritten bucket is one file rather than one per task.
+    staged = merged.repartition(BUCKET).checkpoint(eager=True)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
+
+
+def read_state(spark: SparkSession, table: str) -> DataFrame | None:
+    """A bucketed state table without its bucket column, or None before its first batch."""
+    if not exists(spark, table):
+        return None
+    return spark.read.parquet(table).drop(BUCKET)
