@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtsync.functions.columns import normalize_columns
 from courtsync.functions.keys import param, suffix_letters
@@ -22,10 +23,11 @@ from courtsync.functions.seasons import season_label
 from courtsync.operators.audit import ntz_literal
 from courtsync.operators.gaps import distinct_keys
 from courtsync.operators.merge import latest_per_key, merge_failures, upsert
-from courtsync.operators.shape import conform_players
+from courtsync.operators.shape import column_type_evidence, conform_players
+from courtsync.operators.shape import infer_column_types as infer_types
 from courtsync.sources import storage
-from courtsync.sources.payloads import (FAILURE_STATUSES, OK, distinct_responses, is_integer_value,
-                                        parsed_result_sets, value_of)
+from courtsync.sources.payloads import (FAILURE_STATUSES, OK, distinct_responses, is_integer_value, is_null_value,
+                                        is_number_value, parsed_result_sets, value_of)
 from courtsync.sources.tables import Tables
 
 PER_GAME_ENDPOINTS = ("boxbasicv3", "boxadvancedv3", "boxhustlev2", "boxtrackingv3")
@@ -357,13 +359,45 @@ FROM master_teams WHERE teamid IS NOT NULL AND league_id IS NOT NULL GROUP BY le
 """
 
 
+STORED_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string"}
+
+
+def typed_value(v: Column, kind: str) -> Column:
+    """A JSON value (variant) as the stored column type; NULL when it does not fit."""
+    if kind == "bigint":
+        return value_bigint(v)
+    if kind == "double":
+        return F.when(is_number_value(v), F.try_variant_get(v, "$", "double"))
+    if kind == "boolean":
+        return F.when(F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+    return v.cast("string")
+
+
+def _column_types(sets: DataFrame, existing: T.StructType | None) -> dict[str, str]:
+    """Storage type per canonical column: the stored table's type, else inferred over this batch.
+
+    Only one row per column reaches the driver.
+    """
+    evidence = column_type_evidence(sets.select("response_id", F.col("names").alias("headers"), "rows"))
+    inferred = {r["column_name"]: r["spark_type"] for r in
+                infer_types(evidence, string_columns=("game_id",)).select("column_name", "spark_type").collect()}
+    if existing is not None:
+        for field in existing.fields:
+            if field.name in inferred:
+                inferred[field.name] = field.dataType.simpleString()
+    return inferred
+
+
 def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: str, run_ts: dt.datetime) -> None:
     """Append every non-empty result set of ``outcomes`` to ``{table_prefix}_{suffix}``.
 
     Column names are canonical; ``game_id`` is added from the request when a set lacks
-    it; ``data_collected_date`` is stamped unless present. Values are stored as their
-    JSON text. Distinct header lists (never rows) are collected to size each table's
-    columns. Responses already stored are skipped.
+    it; ``data_collected_date`` is stamped unless present. Columns are typed: a stored
+    table keeps its types and gains new columns as nullable; a new table takes the
+    types inferred over this batch. Rows with a value that does not fit its column's
+    type go to ``{table}_rejects`` with their raw values instead of losing it. Only
+    distinct header lists and one row per column reach the driver. Responses already
+    stored are skipped.
     """
     sets = outcomes.select("response_id", "league_id", "request_key",
                            F.posexplode(parsed_result_sets("payload")).alias("pos", "_set")) \
@@ -379,23 +413,36 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
             if name not in cols:
                 cols.append(name)
     for pos, cols in sorted(columns_by_pos.items()):
-        part = sets.where(F.col("pos") == pos).select(
-            "response_id", "league_id", "request_key", "names", F.posexplode("rows").alias("row_pos", "values"))
-        entries = F.filter(F.zip_with("names", "values", lambda n, v: F.struct(n.alias("k"), v.cast("string")
-                                                                              .alias("v"))),
-                           lambda e: e["k"].isNotNull())
-        m = F.map_from_entries(entries)
-        data = [F.try_element_at(m, F.lit(c)).alias(c) for c in cols
-                if c not in ("game_id", "data_collected_date")]
-        game_id = F.when(F.array_contains("names", F.lit("game_id")), F.try_element_at(m, F.lit("game_id"))) \
+        table = f"{table_prefix}_{suffix_letters(pos).lower()}"
+        part_sets = sets.where(F.col("pos") == pos)
+        existing = spark.read.option("mergeSchema", "true").parquet(table).schema \
+            if storage.exists(spark, table) else None
+        kinds = _column_types(part_sets, existing)
+        part = part_sets.select("response_id", "league_id", "request_key", "names",
+                                F.posexplode("rows").alias("row_pos", "values"))
+
+        def value(c):
+            idx = F.array_position("names", F.lit(c))
+            return F.when(idx > 0, F.get("values", (idx - 1).cast("int")))
+        data = [c for c in cols if c not in ("game_id", "data_collected_date")]
+        typed = [typed_value(value(c), kinds.get(c, "string")).alias(c) for c in data]
+        misfit = F.lit(False)
+        for c in data:
+            v = value(c)
+            misfit = misfit | (~is_null_value(v) & typed_value(v, kinds.get(c, "string")).isNull())
+        game_id = F.when(F.array_contains("names", F.lit("game_id")), value("game_id").cast("string")) \
             .otherwise(F.col("request_key"))
         stamped = F.when(F.array_contains("names", F.lit("data_collected_date")),
-                         F.try_element_at(m, F.lit("data_collected_date")).try_cast("timestamp_ntz")) \
+                         value("data_collected_date").cast("string").try_cast("timestamp_ntz")) \
             .otherwise(ntz_literal(run_ts))
         rows = part.select("response_id", F.col("row_pos").cast("int").alias("row_pos"), game_id.alias("game_id"),
-                           *data, stamped.alias("data_collected_date"), "league_id")
-        suffix = suffix_letters(pos).lower()
-        storage.append_new(rows, f"{table_prefix}_{suffix}", ["response_id"], partition_by=["league_id"])
+                           *typed, stamped.alias("data_collected_date"), "league_id", misfit.alias("_misfit"),
+                           F.to_json(F.transform("values", lambda x: x.cast("string"))).alias("_raw"))
+        storage.append_new(rows.where(~F.col("_misfit")).drop("_misfit", "_raw"), table, ["response_id"],
+                           partition_by=["league_id"])
+        storage.append_new(rows.where(F.col("_misfit")).select("response_id", "row_pos", "game_id", "league_id",
+                                                                F.col("_raw").alias("raw_values")),
+                           f"{table}_rejects", ["response_id", "row_pos"])
 
 
 def sync_per_game_endpoint(spark: SparkSession, root: str, endpoint: str = "boxbasicv3",

@@ -25,13 +25,14 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # The test session is its own little cluster: a fresh shared folder per run, so
+    # tables written by one run never feed the next.
     scratch = tempfile.mkdtemp(prefix="courtsync-tests-")
     session = build_session("local[4]", "courtsync-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g",
+                                   "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                                    "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 

@@ -42,6 +42,8 @@ def test_sync_twice_stores_nothing_new(spark):
     n_a, n_c = stored_a.count(), stored_c.count()
     assert n_a == first["boxhustlev2"]["processed"] and n_c == n_a
     assert {"game_id", "team_id", "player_id", "pts", "turnovers", "data_collected_date"} <= set(stored_a.columns)
+    types = dict(stored_a.dtypes)
+    assert types["pts"] == "bigint" and types["game_id"] == "string" and types["data_collected_date"] == "timestamp_ntz"
     second = sync_endpoint(spark, root, "boxhustlev2", BoxTransport(), "sync-2", partitions=2,
                            sleep=lambda s: None).collect()
     assert all(r["processed"] == 0 for r in second)
@@ -102,3 +104,26 @@ def test_replace_slice_rerun_keeps_other_partitions(spark):
     load_jobs.replace_slice(spark, root)
     assert rows_of_spark(spark.read.parquet(target).select("endpoint", "season", "response_id", "row_pos")) == stored
     assert len(stored) == first.count()
+
+
+def test_stored_tables_keep_types_and_reject_misfits(spark):
+    import datetime as dt
+    import tempfile
+
+    from courtsync.plans.load_jobs import _store_result_sets
+
+    def outcome(rid, rows):
+        # Made-up payloads for the test.
+        payload = json.dumps({"result_sets": [{"name": "S", "headers": ["GAME_ID", "PTS", "FG_PCT"], "rows": rows}]})
+        return (rid, "01", "0022400001", payload)
+    schema = "response_id long, league_id string, request_key string, payload string"
+    prefix = os.path.join(tempfile.mkdtemp(prefix="typed-"), "box")
+    first = spark.createDataFrame([outcome(1, [["0022400001", 7, 0.5], ["0022400001", None, 1]])], schema)
+    _store_result_sets(spark, first, prefix, dt.datetime(2025, 7, 1))
+    stored = spark.read.parquet(f"{prefix}_a")
+    assert dict(stored.dtypes)["pts"] == "bigint" and dict(stored.dtypes)["fgpct"] == "double"
+    second = spark.createDataFrame([outcome(2, [["0022400001", "DNP", 0.25], ["0022400001", 9, 0.1]])], schema)
+    _store_result_sets(spark, second, prefix, dt.datetime(2025, 7, 2))
+    assert spark.read.parquet(f"{prefix}_a").where("response_id = 2").count() == 1
+    rejects = spark.read.parquet(f"{prefix}_a_rejects").collect()
+    assert len(rejects) == 1 and "DNP" in rejects[0]["raw_values"]
