@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtsync.functions.columns import clean_name, normalize_columns
+from courtsync.functions.columns import clean_name
 from courtsync.sources.payloads import (is_boolean_value, is_integer_value, is_null_value, is_number_value,
                                         value_text)
 
@@ -129,6 +129,3 @@ def conform_players(players: DataFrame) -> DataFrame:
         .select("playerid", "playername", "college", "country", "birthdate", "position", "height", "weight",
                 "draftyear", "league", "isactive", "accepted", "reason")
 
-
-__all__ = ["union_batches", "inject_params", "lineage_columns", "column_type_evidence", "infer_column_types",
-           "context_mismatches", "conform_players", "normalize_columns"]

@@ -17,7 +17,7 @@ from courtsync.operators.audit import (completeness_by_group, hours_between, key
                                        ntz_literal, seed_rows, verdict)
 from courtsync.operators.gaps import distinct_keys, top_k
 from courtsync.operators.merge import latest_per_key
-from courtsync.sources.payloads import OK, distinct_responses, parsed_result_sets
+from courtsync.sources.payloads import OK, parsed_result_sets
 from courtsync.sources.storage import bounded_broadcast
 from courtsync.sources.tables import Tables
 

@@ -230,6 +230,3 @@ def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Call
     write_ledger(spark, root, ledger_rows(failures.unionByName(rejects), t, id_column=F.lit("request_key")))
     return summarize_requests(request_outcomes(this_run))
 
-
-__all__ = ["request_backlog", "wanted_requests", "collected_keys", "complete_request_params", "sync_endpoint",
-           "distinct_keys"]

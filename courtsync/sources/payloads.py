@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtsync.functions.columns import normalize_columns
 from courtsync.functions.keys import result_set_suffix
 
 PAYLOAD_SCHEMA = ("struct<result_sets: array<struct<name: string, headers: array<string>, "
@@ -147,10 +146,3 @@ def table_suffix(pos) -> Column:
     """Lower-case table suffix of a result-set position: 0 -> ``a``, 26 -> ``aa``."""
     return F.lower(result_set_suffix(pos))
 
-
-__all__ = [
-    "PAYLOAD_SCHEMA", "OK", "FAILURE_STATUSES", "parsed_result_sets", "distinct_responses",
-    "decode_result_sets", "decode_rows", "value_of", "value_text", "payload_problem",
-    "first_nonempty_position", "table_suffix", "normalize_columns", "is_integer_value",
-    "is_number_value", "is_boolean_value", "is_null_value",
-]

@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from courtsync.session import build_session
 from courtsync.streaming import jobs as S
 
 from .conftest import data_dir, rows_of_spark
@@ -62,5 +61,3 @@ def test_game_master_stream_restarts(spark):
     key = ["gameid", "league_id", "created_at", "updated_at", "versions"]
     assert rows_of_spark(out.select(*key)) == rows_of_spark(whole.select(*key))
 
-
-__all__ = ["build_session"]
