@@ -496,11 +496,15 @@ def name_result_sets(spark: SparkSession, root: str, declared: DataFrame | None
     together (see ``operators.naming``).
     """
     t = Tables(spark, root)
-    landed = _landed(t, "endpoint", ok_only=True).select("response_id", "endpoint",
-                                                         parsed_result_sets("payload").alias("_rs"))
+    ok = _landed(t, "endpoint", ok_only=True)
+    # Cheap header-level parse to find responses with an unlabelled set; only those are
+    # decoded down to values (GROUP_VALUE texts).
+    flagged = ok.where(F.exists(parsed_result_sets("payload", "headers"), lambda s: s["name"].isNull()))
+    landed = flagged.select("response_id", "endpoint", parsed_result_sets("payload").alias("_rs"))
     if declared is None:
-        declared = declared_result_sets(decode_sets(_landed(t, "endpoint", ok_only=True), "endpoint",
-                                                    detail="headers"))
+        # Small (one row per endpoint): materialised once, then size-checked and broadcast.
+        storage.shared_root(spark)
+        declared = declared_result_sets(decode_sets(ok, "endpoint", detail="headers")).checkpoint(eager=True)
 
     def features(s):
         idx = F.array_position(s["headers"], F.lit("GROUP_VALUE"))
@@ -510,8 +514,7 @@ def name_result_sets(spark: SparkSession, root: str, declared: DataFrame | None
                         F.coalesce(F.size(s["rows"]), F.lit(0)).alias("n_rows"),
                         F.when(idx > 0, F.concat_ws(" ", F.array_distinct(texts))).alias("group_values"))
 
-    unlabelled = landed.where(F.exists("_rs", lambda s: s["name"].isNull()))
-    joined = unlabelled.join(storage.bounded_broadcast(declared), "endpoint", "left")
+    joined = landed.join(storage.bounded_broadcast(declared), "endpoint", "left")
     named = joined.select("response_id", "endpoint", F.col("_rs"),
                           names_for(F.transform("_rs", features),
                                     F.coalesce(F.col("declared"),
