@@ -24,9 +24,13 @@ def in_season_range(season_label: Column, since: str | None, until: str | None)
     return cond & year.isNotNull() if (since is not None or until is not None) else cond
 
 
-def after_watermark(batch: DataFrame, marks: DataFrame, group: str, date_col: str) -> DataFrame:
+def after_watermark(batch: DataFrame, marks: DataFrame, group: str, date_col: str,
+                    lookback_days: int = 0) -> DataFrame:
     """Rows of ``batch`` dated strictly after their group's mark; every row of a group without one.
 
+    ``lookback_days`` moves the mark back, so rows that arrive late for the last loaded
+    days are taken again; a keyed upsert downstream makes that overlap harmless.
+
     ``marks`` has one row per group (``group``, ``mark`` DATE). It is materialised once and
     broadcast when its row count is within bounds (one row per league in practice), so
     the batch is never shuffled; a larger one falls back to a shuffle join.
@@ -35,7 +39,8 @@ def after_watermark(batch: DataFrame, marks: DataFrame, group: str, date_col: st
     shared_root(batch.sparkSession)
     small = bounded_broadcast(marks.checkpoint(eager=True), max_rows=100_000)
     joined = batch.join(small, group, "left")
-    return joined.where(F.col("mark").isNull() | (d > F.col("mark"))).drop("mark")
+    mark = F.date_sub(F.col("mark"), lookback_days) if lookback_days else F.col("mark")
+    return joined.where(F.col("mark").isNull() | (d > mark)).drop("mark")
 
 
 def watermarks(stored: DataFrame, group: str, date_col: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsync.functions.checks import request_rejection
-from courtsync.functions.keys import has_param, request_key
+from courtsync.functions.keys import has_param, request_key, request_season
 from courtsync.functions.seasons import season_label, season_years
+from courtsync.operators.filters import in_season_range
 from courtsync.operators.gaps import distinct_keys
 from courtsync.plans.audit_jobs import request_outcomes, summarize_requests
 from courtsync.plans.gap_jobs import WINDOW_FIRST_YEAR, WINDOW_LAST_YEAR
@@ -151,9 +152,14 @@ def collected_keys(t: Tables, landed: DataFrame | None = None) -> DataFrame:
 
 def request_backlog(spark: SparkSession, root: str, endpoints: list[str] | None = None,
                     landed: DataFrame | None = None, first_year: int = WINDOW_FIRST_YEAR,
-                    last_year: int = WINDOW_LAST_YEAR) -> DataFrame:
+                    last_year: int = WINDOW_LAST_YEAR, since: str | None = None, until: str | None = None,
+                    exclude_failed: bool = False) -> DataFrame:
     """Requests still needed for every catalog endpoint (or the given ones), with their shape.
 
+    ``since``/``until`` keep requests whose season lies in the bounds, compared as start
+    years, for every shape that carries a season. ``exclude_failed`` also drops keys the
+    failure ledger holds for the endpoint (off by default: failures are retried).
+
     The catalog is a bounded configuration table, so its rows are read on the driver to
     choose one plan per endpoint; every plan is distributed, and one anti join against
     the collected keys removes what is already there.
@@ -187,7 +193,17 @@ def request_backlog(spark: SparkSession, root: str, endpoints: list[str] | None
     # Only endpoints that take a season type tell slices apart by it.
     collected = collected_keys(t, landed).withColumn(
         "slice_type", F.when(F.col("endpoint").isin(*typed), F.col("slice_type")).otherwise(F.lit(""))).distinct()
-    return wanted.join(collected, GAP_KEY, "left_anti").drop("slice_type")
+    gaps = wanted.join(collected, GAP_KEY, "left_anti").drop("slice_type")
+    if since is not None or until is not None:
+        season = request_season(F.col("params"))
+        gaps = gaps.where(season.isNull() | in_season_range(season, since, until))
+    if exclude_failed:
+        leagues = storage.bounded_broadcast(t.leagues.select("league_id", "league_name"))
+        failed = t.failed_ids.select("endpoint_prefix", F.col("id_value").alias("request_key")).distinct()
+        gaps = gaps.join(leagues, "league_id", "left") \
+            .withColumn("endpoint_prefix", F.concat(F.lower("league_name"), F.lit("_"), F.col("endpoint"))) \
+            .join(failed, ["endpoint_prefix", "request_key"], "left_anti").drop("endpoint_prefix", "league_name")
+    return gaps.select(*REQUEST_COLUMNS)
 
 
 def complete_request_params(requests: DataFrame, current_season: str = CURRENT_SEASON) -> DataFrame:

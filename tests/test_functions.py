@@ -133,3 +133,11 @@ def test_naming_by_unique_width_and_fallback(spark):
     df = spark.createDataFrame([(sets, declared)], "s array<struct<n_cols:int,n_rows:int,group_values:string>>, "
                                                    "d array<struct<name:string,n_cols:int>>")
     assert df.select(name_result_sets(F.col("s"), F.col("d"))).first()[0] == ["summary", "detail", "dataframe_2"]
+
+
+def test_inject_params_compares_canonical_names(spark):
+    # A set that already carries GAME_ID gets no second game id column.
+    df = spark.createDataFrame([(["GAME_ID", "PTS"], ["game_id"])], "h array<string>, r array<string>")
+    columns, added = inject_params(normalize_columns("h"), F.col("r"))
+    row = df.select(columns, added).first()
+    assert row[0] == ["game_id", "pts"] and row[1] == []

@@ -127,3 +127,30 @@ def test_stored_tables_keep_types_and_reject_misfits(spark):
     assert spark.read.parquet(f"{prefix}_a").where("response_id = 2").count() == 1
     rejects = spark.read.parquet(f"{prefix}_a_rejects").collect()
     assert len(rejects) == 1 and "DNP" in rejects[0]["raw_values"]
+
+
+def test_watermark_lookback_takes_late_rows_again(spark):
+    import datetime as dt
+
+    from courtsync.operators.filters import after_watermark
+    batch = spark.createDataFrame([("01", "2025-01-10"), ("01", "2025-01-09"), ("01", "bad"), ("11", None)],
+                                  "league_id string, gamedate string")
+    marks = spark.createDataFrame([("01", dt.date(2025, 1, 9))], "league_id string, mark date")
+    strict = {tuple(r) for r in after_watermark(batch, marks, "league_id", "gamedate").collect()}
+    assert strict == {("01", "2025-01-10"), ("11", None)}
+    late = {tuple(r) for r in after_watermark(batch, marks, "league_id", "gamedate", lookback_days=1).collect()}
+    assert late == {("01", "2025-01-10"), ("01", "2025-01-09"), ("11", None)}
+
+
+def test_backlog_season_bounds_and_ledger_exclusion(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    bounded = request_backlog(spark, root, ["teamrosterlist", "boxbasicv3"], since="2019-20", until="2020-21")
+    years = {r["request_key"].split("_")[1][:4] for r in bounded.where("endpoint = 'teamrosterlist'").collect()}
+    assert years == {"2019", "2020"}
+    assert bounded.where("endpoint = 'boxbasicv3'").count() == \
+        request_backlog(spark, root, ["boxbasicv3"]).count()
+    all_games = {r["request_key"] for r in request_backlog(spark, root, ["boxbasicv3"]).collect()}
+    kept = {r["request_key"] for r in request_backlog(spark, root, ["boxbasicv3"], exclude_failed=True).collect()}
+    failed = {r[0] for r in spark.read.parquet(os.path.join(root, "failed_ids.parquet"))
+              .where("endpoint_prefix LIKE '%_boxbasicv3'").select("id_value").collect()}
+    assert kept == all_games - failed
