@@ -62,6 +62,7 @@ def column_type_evidence(sets: DataFrame) -> DataFrame:
         vals = F.transform(F.col("rows"), lambda r: F.get(r, i))
         present = F.filter(vals, lambda v: ~is_null_value(v))
         return F.struct(
+            i.alias("col_pos"),
             F.lower(F.get(F.col("headers"), i)).alias("column_name"),
             F.size(present).alias("non_null"),
             F.forall(present, lambda v: is_integer_value(v)).alias("all_int"),

@@ -31,21 +31,31 @@ from courtsync.sources.tables import Tables
 RUN_TS = dt.datetime(2025, 7, 1)
 
 
-def _landed(t: Tables, *cols: str, ok_only: bool = False, endpoint: str | None = None) -> DataFrame:
-    """Distinct landed responses with a payload (optionally only ``ok`` ones of one endpoint)."""
+def _landed(t: Tables, *cols: str, ok_only: bool = False, endpoint: str | None = None,
+            dedupe: bool = True) -> DataFrame:
+    """Landed responses with a payload (optionally only ``ok`` ones of one endpoint).
+
+    With ``dedupe`` landed copies are removed here, which shuffles payloads. Jobs whose
+    output is one row per response or result set pass ``dedupe=False`` and remove
+    copies from their compact output instead: copies of a response are exact, so the
+    result is the same and far less data crosses the network.
+    """
     r = t.responses.where(F.col("payload").isNotNull())
     if ok_only:
         r = r.where(F.col("status") == OK)
     if endpoint is not None:
         r = r.where(F.col("endpoint") == endpoint)
+    if not dedupe:
+        return r.select("response_id", *[c for c in cols if c != "response_id"], "payload")
     return distinct_responses(r, *cols, "payload")
 
 
 def decode_result_sets(spark: SparkSession, root: str) -> DataFrame:
     """Each landed payload as its ordered result sets: position, name, headers and row count."""
-    sets = decode_sets(_landed(Tables(spark, root), "endpoint"), "endpoint", detail="rows")
+    sets = decode_sets(_landed(Tables(spark, root), "endpoint", dedupe=False), "endpoint", detail="rows")
     return sets.select("response_id", "endpoint", F.col("pos").cast("int").alias("pos"), "name", "headers",
-                       F.col("n_cols").cast("int").alias("n_cols"), F.col("n_rows").cast("int").alias("n_rows"))
+                       F.col("n_cols").cast("int").alias("n_cols"), F.col("n_rows").cast("int").alias("n_rows")) \
+        .dropDuplicates(["response_id", "pos"])
 
 
 _SETS_SQL = """(
@@ -66,7 +76,7 @@ def result_set_suffix(spark: SparkSession, root: str) -> DataFrame:
 
     Only the distinct set counts travel to the shuffle; positions are expanded after.
     """
-    counts = _landed(Tables(spark, root)).select(F.size(parsed_result_sets("payload", "headers")).alias("n")) \
+    counts = _landed(Tables(spark, root), dedupe=False).select(F.size(parsed_result_sets("payload", "headers")).alias("n")) \
         .where(F.col("n") > 0).distinct()
     pos = counts.select(F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos")).distinct()
     return pos.select(F.col("pos").cast("int").alias("pos"), suffix_expr(F.col("pos")).alias("suffix"),
@@ -111,7 +121,7 @@ SELECT response_id, derived, coalesce(derived = request_key, false) AS matches F
 
 
 def _distinct_headers(t: Tables) -> DataFrame:
-    sets = decode_sets(_landed(t), detail="headers")
+    sets = decode_sets(_landed(t, dedupe=False), detail="headers")
     return sets.select("headers").where(F.col("headers").isNotNull()).distinct()
 
 
@@ -146,7 +156,8 @@ FROM l
 
 def profile_result_sets(spark: SparkSession, root: str) -> DataFrame:
     """Shape of every result set landed per endpoint and position, exposing header drift."""
-    sets = decode_sets(_landed(Tables(spark, root), "endpoint"), "endpoint", detail="rows")
+    sets = decode_sets(_landed(Tables(spark, root), "endpoint", dedupe=False), "endpoint", detail="rows") \
+        .select("response_id", "endpoint", "pos", "headers", "n_cols", "n_rows").dropDuplicates(["response_id", "pos"])
     return sets.groupBy("endpoint", "pos", "headers").agg(
         F.count_distinct("response_id").alias("responses"), F.sum("n_rows").cast("long").alias("rows"),
         F.first("n_cols").cast("int").alias("n_cols")) \
@@ -168,16 +179,17 @@ def validate_landed_payloads(spark: SparkSession, root: str, write: bool = True)
     quarantine table with their reason. Both writes skip responses already written.
     """
     t = Tables(spark, root)
-    ok = distinct_responses(t.responses.where(F.col("status") == OK), "endpoint", "payload")
+    ok = t.responses.where(F.col("status") == OK).select("response_id", "endpoint", "payload")
     checked = ok.withColumn("reason", payload_problem("payload"))
     if write:
         wh = storage.warehouse_for(spark, root)
-        storage.append_new(checked.where(F.col("reason").isNotNull()).drop("payload"), f"{wh}/quarantine",
-                           ["response_id"])
+        storage.append_new(checked.where(F.col("reason").isNotNull()).drop("payload").dropDuplicates(["response_id"]),
+                           f"{wh}/quarantine", ["response_id"])
         valid = checked.where(F.col("reason").isNull())
-        storage.append_new(decode_sets(valid, "endpoint", detail="headers"), f"{wh}/result_set_index",
-                           ["response_id", "pos"])
-    return checked.select("response_id", F.col("reason").isNull().alias("valid"), "reason")
+        storage.append_new(decode_sets(valid, "endpoint", detail="headers").dropDuplicates(["response_id", "pos"]),
+                           f"{wh}/result_set_index", ["response_id", "pos"])
+    return checked.select("response_id", F.col("reason").isNull().alias("valid"), "reason") \
+        .dropDuplicates(["response_id"])
 
 
 VALIDATE_LANDED_PAYLOADS_SQL = """
@@ -198,8 +210,9 @@ SELECT response_id, reason IS NULL AS valid, reason FROM c
 """
 
 
-def _ok_sets(t: Tables, *cols: str, endpoint: str | None = None, detail: str = "values") -> DataFrame:
-    return decode_sets(_landed(t, *cols, ok_only=True, endpoint=endpoint), *cols, detail=detail)
+def _ok_sets(t: Tables, *cols: str, endpoint: str | None = None, detail: str = "values",
+             dedupe: bool = True) -> DataFrame:
+    return decode_sets(_landed(t, *cols, ok_only=True, endpoint=endpoint, dedupe=dedupe), *cols, detail=detail)
 
 
 def route_result_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +224,7 @@ def route_result_sets(spark: SparkSession, root: str) -> DataFrame:
     payload's array, so no grouping is needed.
     """
     t = Tables(spark, root)
-    landed = _landed(t, "endpoint", "league_id", ok_only=True) \
+    landed = _landed(t, "endpoint", "league_id", ok_only=True, dedupe=False) \
         .select("response_id", "endpoint", "league_id", parsed_result_sets("payload", "rows").alias("_rs"))
     sets = landed.select("response_id", "endpoint", "league_id", first_nonempty_position(F.col("_rs")).alias("_first"),
                          F.posexplode("_rs").alias("pos", "_set")) \
@@ -225,7 +238,7 @@ def route_result_sets(spark: SparkSession, root: str) -> DataFrame:
         .otherwise(F.concat(league, F.lit("_"), F.col("endpoint"), F.lit("_"), table_suffix(F.col("pos"))))
     kept = joined.where(~is_master | (F.col("pos") == F.col("_first")))
     return kept.select("response_id", "endpoint", F.col("pos").cast("int").alias("pos"), target.alias("target_table"),
-                       F.col("n_rows").cast("int").alias("n_rows"))
+                       F.col("n_rows").cast("int").alias("n_rows")).dropDuplicates(["response_id", "pos"])
 
 
 ROUTE_RESULT_SETS_SQL = f"""
@@ -282,7 +295,8 @@ FROM s
 def inject_params(spark: SparkSession, root: str, endpoint: str = "playerdashsplits") -> DataFrame:
     """Required request parameters a dashboard result set lacks, added under canonical names."""
     t = Tables(spark, root)
-    sets = _ok_sets(t, "endpoint", "params", endpoint=endpoint, detail="rows").where(F.col("n_rows") > 0)
+    sets = _ok_sets(t, "endpoint", "params", endpoint=endpoint, detail="rows", dedupe=False) \
+        .where(F.col("n_rows") > 0)
     specs = storage.bounded_broadcast(t.endpoint_specs.select("endpoint", "required_params"))
     joined = sets.join(specs, "endpoint", "left")
     names = normalize_columns("headers")
@@ -290,16 +304,17 @@ def inject_params(spark: SparkSession, root: str, endpoint: str = "playerdashspl
     out = joined.select("response_id", F.col("pos").cast("int").alias("pos"), columns.alias("columns"),
                         added.alias("added"), "params")
     st = F.when(F.array_contains("added", F.lit("seasontype")), param(F.col("params"), "season_type"))
-    return out.select("response_id", "pos", "columns", "added", st.alias("seasontype_value"))
+    return out.select("response_id", "pos", "columns", "added", st.alias("seasontype_value")) \
+        .dropDuplicates(["response_id", "pos"])
 
 
 def stamp_lineage(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Collection metadata of every stored result set: collection time unless present, and the landing run."""
     t = Tables(spark, root)
-    sets = _ok_sets(t, "run_id", detail="rows").where(F.col("n_rows") > 0)
+    sets = _ok_sets(t, "run_id", detail="rows", dedupe=False).where(F.col("n_rows") > 0)
     return sets.select("response_id", F.col("pos").cast("int").alias("pos"),
                        *lineage_columns(F.col("headers"), ntz_literal(run_ts), F.col("run_id")),
-                       F.col("n_rows").cast("int").alias("n_rows"))
+                       F.col("n_rows").cast("int").alias("n_rows")).dropDuplicates(["response_id", "pos"])
 
 
 STAMP_LINEAGE_SQL = f"""
@@ -313,8 +328,9 @@ FROM {_SETS_SQL} WHERE status = 'ok' AND coalesce(json_array_length(s->'rows'),
 
 def infer_column_types(spark: SparkSession, root: str, endpoint: str = "boxbasicv3") -> DataFrame:
     """One storage type per column of an endpoint's first result set, over all its landed payloads."""
-    sets = _ok_sets(Tables(spark, root), endpoint=endpoint).where(F.col("pos") == 0)
-    return infer_types(column_type_evidence(sets))
+    sets = _ok_sets(Tables(spark, root), endpoint=endpoint, dedupe=False).where(F.col("pos") == 0)
+    evidence = column_type_evidence(sets).dropDuplicates(["response_id", "col_pos"])
+    return infer_types(evidence)
 
 
 INFER_COLUMN_TYPES_SQL = f"""
@@ -345,12 +361,12 @@ FROM p LEFT JOIN agg USING (column_name)
 
 def check_request_context(spark: SparkSession, root: str, endpoint: str = "playerdashsplits") -> DataFrame:
     """Dashboard result sets whose player or season differs from the request that fetched them."""
-    sets = _ok_sets(Tables(spark, root), "params", endpoint=endpoint).where(F.col("n_rows") > 0)
+    sets = _ok_sets(Tables(spark, root), "params", endpoint=endpoint, dedupe=False).where(F.col("n_rows") > 0)
     sets = sets.where(F.array_contains("headers", F.lit("PLAYER_ID")) & F.array_contains("headers", F.lit("SEASON")))
     expected = {"PLAYER_ID": param(F.col("params"), "player_id"), "SEASON": request_season(F.col("params"))}
     bad = context_mismatches(F.col("headers"), F.col("rows"), expected)
     return sets.select("response_id", F.col("pos").cast("int").alias("pos"), (bad == 0).alias("consistent"),
-                       bad.cast("int").alias("mismatched_rows"))
+                       bad.cast("int").alias("mismatched_rows")).dropDuplicates(["response_id", "pos"])
 
 
 CHECK_REQUEST_CONTEXT_SQL = f"""
@@ -496,7 +512,7 @@ def name_result_sets(spark: SparkSession, root: str, declared: DataFrame | None
     together (see ``operators.naming``).
     """
     t = Tables(spark, root)
-    ok = _landed(t, "endpoint", ok_only=True)
+    ok = _landed(t, "endpoint", ok_only=True, dedupe=False)
     # Cheap header-level parse to find responses with an unlabelled set; only those are
     # decoded down to values (GROUP_VALUE texts).
     flagged = ok.where(F.exists(parsed_result_sets("payload", "headers"), lambda s: s["name"].isNull()))
@@ -522,4 +538,5 @@ def name_result_sets(spark: SparkSession, root: str, declared: DataFrame | None
                           .alias("_names"))
     out = named.select("response_id", "endpoint", F.posexplode("_names").alias("pos", "assigned"), "_rs")
     return out.select("response_id", "endpoint", F.col("pos").cast("int").alias("pos"),
-                      F.get("_rs", F.col("pos"))["name"].alias("name"), "assigned")
+                      F.get("_rs", F.col("pos"))["name"].alias("name"), "assigned") \
+        .dropDuplicates(["response_id", "pos"])
