@@ -70,7 +70,7 @@ def column_type_evidence(sets: DataFrame) -> DataFrame:
             F.forall(present, lambda v: is_boolean_value(v)).alias("all_bool"))
 
     cols = sets.where(F.size("headers") > 0) \
-        .select("response_id", F.explode(F.transform(idx, per_column)).alias("c"))
+        .select("response_id", F.explode_outer(F.transform(idx, per_column)).alias("c")).where(F.col("c").isNotNull())
     return cols.select("response_id", "c.*")
 
 

@@ -26,8 +26,9 @@ from courtsync.operators.merge import latest_per_key, merge_failures, upsert
 from courtsync.operators.shape import column_type_evidence, conform_players
 from courtsync.operators.shape import infer_column_types as infer_types
 from courtsync.sources import storage
-from courtsync.sources.payloads import (FAILURE_STATUSES, OK, distinct_responses, is_integer_value, is_null_value,
-                                        is_number_value, parsed_result_sets, value_of)
+from courtsync.sources.payloads import (FAILURE_STATUSES, OK, distinct_responses, explode_positions,
+                                        is_integer_value, is_null_value, is_number_value, parsed_result_sets,
+                                        value_of)
 from courtsync.sources.tables import Tables
 
 PER_GAME_ENDPOINTS = ("boxbasicv3", "boxadvancedv3", "boxhustlev2", "boxtrackingv3")
@@ -73,8 +74,8 @@ def first_set_rows(t: Tables, endpoint: str) -> DataFrame:
                            "league_id", "fetched_at", "payload")
     first = r.select("response_id", "league_id", "fetched_at",
                      F.get(parsed_result_sets("payload"), 0).alias("_set"))
-    return first.select("response_id", "league_id", "fetched_at", F.col("_set.headers").alias("headers"),
-                        F.posexplode(F.col("_set.rows")).alias("row_pos", "values"))
+    return explode_positions(first, F.col("_set.rows"), "response_id", "league_id", "fetched_at",
+                             F.col("_set.headers").alias("headers"), pos="row_pos", value="values")
 
 
 def append_table(spark: SparkSession, root: str, endpoint: str = "boxbasicv3", write: bool = True) -> DataFrame:
@@ -249,8 +250,8 @@ def replace_slice(spark: SparkSession, root: str, endpoints=SLICE_ENDPOINTS, cur
                         F.get("_rs", F.array_position(F.transform("_rs", lambda s: F.coalesce(F.size(s["rows"]),
                                                                                              F.lit(0)) > 0),
                                                       F.lit(True)).cast("int") - 1).alias("_set"))
-    rows = first.select(*slice_key, "response_id", F.col("_set.headers").alias("headers"),
-                        F.posexplode("_set.rows").alias("row_pos", "values"))
+    rows = explode_positions(first, F.col("_set.rows"), *slice_key, "response_id",
+                             F.col("_set.headers").alias("headers"), pos="row_pos", value="values")
     out = rows.select(*slice_key, "response_id", F.col("row_pos").cast("int").alias("row_pos"),
                       value_bigint(F.get("values", (F.array_position("headers", F.lit("TeamID")) - 1).cast("int")))
                       .alias("team_id"))
@@ -399,8 +400,8 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
     distinct header lists and one row per column reach the driver. Responses already
     stored are skipped.
     """
-    sets = outcomes.select("response_id", "league_id", "request_key",
-                           F.posexplode(parsed_result_sets("payload")).alias("pos", "_set")) \
+    sets = explode_positions(outcomes, parsed_result_sets("payload"), "response_id", "league_id", "request_key",
+                             pos="pos", value="_set") \
         .where(F.coalesce(F.size("_set.rows"), F.lit(0)) > 0) \
         .select("response_id", "league_id", "request_key", "pos",
                 normalize_columns(F.col("_set.headers")).alias("names"), F.col("_set.rows").alias("rows")) \
@@ -418,8 +419,8 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
         existing = spark.read.option("mergeSchema", "true").parquet(table).schema \
             if storage.exists(spark, table) else None
         kinds = _column_types(part_sets, existing)
-        part = part_sets.select("response_id", "league_id", "request_key", "names",
-                                F.posexplode("rows").alias("row_pos", "values"))
+        part = explode_positions(part_sets, F.col("rows"), "response_id", "league_id", "request_key", "names",
+                                 pos="row_pos", value="values")
 
         def value(c):
             idx = F.array_position("names", F.lit(c))

@@ -25,7 +25,8 @@ from courtsync.operators.shape import (column_type_evidence, context_mismatches,
 from courtsync.plans.load_jobs import ledger_rows, write_ledger
 from courtsync.sources import storage
 from courtsync.sources.payloads import (OK, decode_result_sets as decode_sets, distinct_responses,
-                                        first_nonempty_position, parsed_result_sets, payload_problem, table_suffix)
+                                        explode_positions, first_nonempty_position, parsed_result_sets,
+                                        payload_problem, table_suffix)
 from courtsync.sources.tables import Tables
 
 RUN_TS = dt.datetime(2025, 7, 1)
@@ -226,8 +227,8 @@ def route_result_sets(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     landed = _landed(t, "endpoint", "league_id", ok_only=True, dedupe=False) \
         .select("response_id", "endpoint", "league_id", parsed_result_sets("payload", "rows").alias("_rs"))
-    sets = landed.select("response_id", "endpoint", "league_id", first_nonempty_position(F.col("_rs")).alias("_first"),
-                         F.posexplode("_rs").alias("pos", "_set")) \
+    sets = explode_positions(landed.withColumn("_first", first_nonempty_position(F.col("_rs"))), F.col("_rs"),
+                             "response_id", "endpoint", "league_id", "_first", pos="pos", value="_set") \
         .select("*", F.coalesce(F.size("_set.rows"), F.lit(0)).alias("n_rows")).where(F.col("n_rows") > 0)
     leagues = storage.bounded_broadcast(t.leagues.select("league_id", "league_name"))
     specs = storage.bounded_broadcast(t.endpoint_specs.select("endpoint", "master"))
@@ -259,8 +260,8 @@ WHERE e.master IS NULL OR n.pos = f.first_pos
 def replay_rows(t: Tables) -> DataFrame:
     """One row per payload row of each non-empty result set of ok responses."""
     sets = _ok_sets(t, "endpoint", "request_key").where(F.col("n_rows") > 0)
-    rows = sets.select("response_id", "endpoint", "request_key", "pos", "headers",
-                       F.posexplode("rows").alias("row_pos", "values"))
+    rows = explode_positions(sets, F.col("rows"), "response_id", "endpoint", "request_key", "pos", "headers",
+                             pos="row_pos", value="values")
     return rows.select("response_id", "endpoint", "request_key", table_suffix(F.col("pos")).alias("suffix"),
                        F.col("row_pos").cast("int").alias("row_pos"),
                        F.coalesce(F.size("values"), F.lit(0)).cast("int").alias("n_values"), "headers",
@@ -536,7 +537,7 @@ def name_result_sets(spark: SparkSession, root: str, declared: DataFrame | None
                                     F.coalesce(F.col("declared"),
                                                F.array().cast("array<struct<name:string,n_cols:int>>")))
                           .alias("_names"))
-    out = named.select("response_id", "endpoint", F.posexplode("_names").alias("pos", "assigned"), "_rs")
+    out = explode_positions(named, F.col("_names"), "response_id", "endpoint", "_rs", pos="pos", value="assigned")
     return out.select("response_id", "endpoint", F.col("pos").cast("int").alias("pos"),
                       F.get("_rs", F.col("pos"))["name"].alias("name"), "assigned") \
         .dropDuplicates(["response_id", "pos"])

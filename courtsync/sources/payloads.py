@@ -69,6 +69,17 @@ def is_null_value(v: Column) -> Column:
     return v.isNull() | (F.schema_of_variant(v) == F.lit("VOID"))
 
 
+def explode_positions(df: DataFrame, array, *keep, pos: str = "pos", value: str = "value") -> DataFrame:
+    """One row per element of ``array`` with its 0-based position; rows with no elements vanish.
+
+    Written as ``posexplode_outer`` plus a filter on the position: for a plain
+    ``posexplode`` Spark infers a ``size(array) > 0`` filter and places it below the
+    projection, which evaluates the (expensive) expression that builds the array a
+    second time.
+    """
+    return df.select(*keep, F.posexplode_outer(array).alias(pos, value)).where(F.col(pos).isNotNull())
+
+
 def decode_result_sets(responses: DataFrame, *carry: str, detail: str = "values") -> DataFrame:
     """One row per (response, result set): ``pos``, ``name``, ``headers``, ``rows``, ``n_cols``, ``n_rows``.
 
@@ -78,7 +89,7 @@ def decode_result_sets(responses: DataFrame, *carry: str, detail: str = "values"
     """
     keep = ["response_id", *[c for c in carry if c != "response_id"]]
     sets = responses.select(*keep, parsed_result_sets("payload", detail).alias("_rs"))
-    exploded = sets.select(*keep, F.posexplode("_rs").alias("pos", "_set"))
+    exploded = explode_positions(sets, F.col("_rs"), *keep, pos="pos", value="_set")
     rows = [F.col("_set.rows").alias("rows"), F.coalesce(F.size("_set.rows"), F.lit(0)).alias("n_rows")] \
         if detail != "headers" else []
     return exploded.select(
@@ -93,7 +104,7 @@ def decode_result_sets(responses: DataFrame, *carry: str, detail: str = "values"
 def decode_rows(result_sets: DataFrame, *carry: str) -> DataFrame:
     """One row per payload row of each result set: ``row_pos`` and ``values`` (array of variant)."""
     keep = [c for c in result_sets.columns if c in carry or c in ("response_id", "pos", "headers")]
-    return result_sets.select(*keep, F.posexplode("rows").alias("row_pos", "values"))
+    return explode_positions(result_sets, F.col("rows"), *keep, pos="row_pos", value="values")
 
 
 def value_of(headers: Column, values: Column, *names: str) -> Column:
