@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtsync.functions.columns import normalize_columns
+from courtsync.functions.columns import canonical_param, normalize_columns
 from courtsync.functions.keys import param, suffix_letters
 from courtsync.functions.seasons import season_label
 from courtsync.operators.audit import ntz_literal
@@ -27,8 +27,8 @@ from courtsync.operators.shape import column_type_evidence, conform_players
 from courtsync.operators.shape import infer_column_types as infer_types
 from courtsync.sources import storage
 from courtsync.sources.payloads import (FAILURE_STATUSES, OK, distinct_responses, explode_positions,
-                                        is_integer_value, is_null_value, is_number_value, parsed_result_sets,
-                                        value_of)
+                                        first_nonempty_position, is_integer_value, is_null_value,
+                                        is_number_value, parsed_result_sets, value_of)
 from courtsync.sources.tables import Tables
 
 PER_GAME_ENDPOINTS = ("boxbasicv3", "boxadvancedv3", "boxhustlev2", "boxtrackingv3")
@@ -321,22 +321,19 @@ MASTER_KEYS = {
 }
 
 
-def refresh_masters(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
-    """Upsert all fetched game, player and team master rows into keyed masters.
+def upsert_masters(spark: SparkSession, batches: dict[str, tuple[DataFrame, list[str]]], warehouse: str,
+                   write: bool = True, time_col: str = "data_collected_date") -> DataFrame:
+    """Upsert each master's batch (``name -> (rows, key columns)``) into ``{warehouse}/master_{name}``.
 
-    Each master is written as a new version; rows with a NULL key are rejected. The
-    report gives, per master and league, the number of keys and the latest update.
-    Running again on the job's own output gives the same result.
+    Each master is written as a new version; rows with a NULL key are rejected. Returns
+    per master and league the number of keys and the latest update.
     """
-    t = Tables(spark, root)
-    wh = storage.warehouse_for(spark, root)
     reports = []
-    for master, (source, keys) in MASTER_KEYS.items():
-        batch = t[source]
-        values = [c for c in batch.columns if c not in keys and c != "data_collected_date"]
-        table = f"{wh}/master_{master}"
+    for master, (batch, keys) in batches.items():
+        values = [c for c in batch.columns if c not in keys and c != time_col]
+        table = f"{warehouse}/master_{master}"
         existing = storage.read_current(spark, table) if write else None
-        merged, _ = upsert(existing, batch, keys, values, "data_collected_date")
+        merged, _ = upsert(existing, batch, keys, values, time_col)
         if write:
             merged = storage.write_version(merged, table)
         reports.append(merged.groupBy("league_id").agg(F.count(F.lit(1)).alias("keys"),
@@ -348,6 +345,18 @@ def refresh_masters(spark: SparkSession, root: str, write: bool = True) -> DataF
     return out
 
 
+def refresh_masters(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
+    """Upsert all fetched game, player and team master rows into keyed masters.
+
+    Each master is written as a new version; rows with a NULL key are rejected. The
+    report gives, per master and league, the number of keys and the latest update.
+    Running again on the job's own output gives the same result.
+    """
+    t = Tables(spark, root)
+    batches = {master: (t[source], keys) for master, (source, keys) in MASTER_KEYS.items()}
+    return upsert_masters(spark, batches, storage.warehouse_for(spark, root), write)
+
+
 REFRESH_MASTERS_SQL = """
 SELECT 'games' AS master, league_id, count(DISTINCT gameid)::BIGINT AS keys, max(data_collected_date) AS latest_update
 FROM master_games WHERE gameid IS NOT NULL AND league_id IS NOT NULL GROUP BY league_id
@@ -389,22 +398,35 @@ def _column_types(sets: DataFrame, existing: T.StructType | None) -> dict[str, s
     return inferred
 
 
-def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: str, run_ts: dt.datetime) -> None:
+def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: str, run_ts: dt.datetime,
+                       single_table: str | None = None, inject: tuple[str, ...] = (), add_game_id: bool = True) -> None:
     """Append every non-empty result set of ``outcomes`` to ``{table_prefix}_{suffix}``.
 
-    Column names are canonical; ``game_id`` is added from the request when a set lacks
-    it; ``data_collected_date`` is stamped unless present. Columns are typed: a stored
+    Column names are canonical; for per-game endpoints (``add_game_id``) ``game_id`` is
+    added from the request when a set lacks it; ``data_collected_date`` is stamped
+    unless present. Columns are typed: a stored
     table keeps its types and gains new columns as nullable; a new table takes the
     types inferred over this batch. Rows with a value that does not fit its column's
     type go to ``{table}_rejects`` with their raw values instead of losing it. Only
     distinct header lists and one row per column reach the driver. Responses already
     stored are skipped.
+
+    With ``single_table`` only the first non-empty result set of each response is
+    stored, in that table (how master endpoints are loaded). ``inject`` names request
+    parameters to add, under their canonical names, to sets that lack them.
     """
-    sets = explode_positions(outcomes, parsed_result_sets("payload"), "response_id", "league_id", "request_key",
-                             pos="pos", value="_set") \
-        .where(F.coalesce(F.size("_set.rows"), F.lit(0)) > 0) \
-        .select("response_id", "league_id", "request_key", "pos",
-                normalize_columns(F.col("_set.headers")).alias("names"), F.col("_set.rows").alias("rows")) \
+    if "params" not in outcomes.columns:
+        outcomes = outcomes.withColumn("params", F.create_map().cast("map<string,string>"))
+    parsed = outcomes.select("response_id", "league_id", "request_key", "params",
+                             parsed_result_sets("payload").alias("_rs"))
+    if single_table is not None:
+        parsed = parsed.withColumn("_first", first_nonempty_position(F.col("_rs")))
+    sets = explode_positions(parsed, F.col("_rs"), *parsed.columns, pos="pos", value="_set") \
+        .where(F.coalesce(F.size("_set.rows"), F.lit(0)) > 0)
+    if single_table is not None:
+        sets = sets.where(F.col("pos") == F.col("_first")).withColumn("pos", F.lit(0))
+    sets = sets.select("response_id", "league_id", "request_key", "params", "pos",
+                       normalize_columns(F.col("_set.headers")).alias("names"), F.col("_set.rows").alias("rows")) \
         .checkpoint(eager=True)
     shapes = sets.select("pos", "names").distinct().collect()
     columns_by_pos: dict[int, list[str]] = {}
@@ -413,20 +435,29 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
         for name in row["names"] or []:
             if name not in cols:
                 cols.append(name)
+    injected = {canonical_param(p): p for p in inject}
     for pos, cols in sorted(columns_by_pos.items()):
-        table = f"{table_prefix}_{suffix_letters(pos).lower()}"
+        table = single_table or f"{table_prefix}_{suffix_letters(pos).lower()}"
         part_sets = sets.where(F.col("pos") == pos)
-        existing = spark.read.option("mergeSchema", "true").parquet(table).schema \
-            if storage.exists(spark, table) else None
+        existing = storage.read_partitioned(spark, table).schema if storage.exists(spark, table) else None
         kinds = _column_types(part_sets, existing)
-        part = explode_positions(part_sets, F.col("rows"), "response_id", "league_id", "request_key", "names",
-                                 pos="row_pos", value="values")
+        part = explode_positions(part_sets, F.col("rows"), "response_id", "league_id", "request_key", "params",
+                                 "names", pos="row_pos", value="values")
 
         def value(c):
             idx = F.array_position("names", F.lit(c))
             return F.when(idx > 0, F.get("values", (idx - 1).cast("int")))
-        data = [c for c in cols if c not in ("game_id", "data_collected_date")]
-        typed = [typed_value(value(c), kinds.get(c, "string")).alias(c) for c in data]
+        data = [c for c in cols
+                if c not in ("league_id", "data_collected_date") and (c != "game_id" or not add_game_id)]
+
+        def stored(c):
+            """The column's typed value; for an injected parameter the request's value when the set lacks it."""
+            typed = typed_value(value(c), kinds.get(c, "string"))
+            if c not in injected:
+                return typed
+            from_request = F.try_element_at("params", F.lit(injected[c])).try_cast(kinds.get(c, "string"))
+            return F.when(F.array_contains("names", F.lit(c)), typed).otherwise(from_request)
+        typed = [stored(c).alias(c) for c in data]
         misfit = F.lit(False)
         for c in data:
             v = value(c)
@@ -436,12 +467,17 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
         stamped = F.when(F.array_contains("names", F.lit("data_collected_date")),
                          value("data_collected_date").cast("string").try_cast("timestamp_ntz")) \
             .otherwise(ntz_literal(run_ts))
-        rows = part.select("response_id", F.col("row_pos").cast("int").alias("row_pos"), game_id.alias("game_id"),
-                           *typed, stamped.alias("data_collected_date"), "league_id", misfit.alias("_misfit"),
+        extra = [F.try_element_at("params", F.lit(p)).alias(c) for c, p in injected.items()
+                 if c not in cols and c not in ("league_id", "data_collected_date")
+                 and (c != "game_id" or not add_game_id)]
+        game_cols = [game_id.alias("game_id")] if add_game_id else []
+        rows = part.select("response_id", F.col("row_pos").cast("int").alias("row_pos"), *game_cols,
+                           *typed, *extra, stamped.alias("data_collected_date"), "league_id",
+                           misfit.alias("_misfit"),
                            F.to_json(F.transform("values", lambda x: x.cast("string"))).alias("_raw"))
         storage.append_new(rows.where(~F.col("_misfit")).drop("_misfit", "_raw"), table, ["response_id"],
                            partition_by=["league_id"])
-        storage.append_new(rows.where(F.col("_misfit")).select("response_id", "row_pos", "game_id", "league_id",
+        storage.append_new(rows.where(F.col("_misfit")).select("response_id", "row_pos", "league_id",
                                                                 F.col("_raw").alias("raw_values")),
                            f"{table}_rejects", ["response_id", "row_pos"])
 

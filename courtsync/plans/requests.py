@@ -22,7 +22,8 @@ from courtsync.operators.filters import in_season_range
 from courtsync.operators.gaps import distinct_keys
 from courtsync.plans.audit_jobs import request_outcomes, summarize_requests
 from courtsync.plans.gap_jobs import WINDOW_FIRST_YEAR, WINDOW_LAST_YEAR
-from courtsync.plans.load_jobs import _store_result_sets, ledger_rows, write_ledger
+from courtsync.operators.filters import after_watermark, watermarks
+from courtsync.plans.load_jobs import _store_result_sets, ledger_rows, upsert_masters, write_ledger
 from courtsync.sources import storage
 from courtsync.sources.fetch import RetryPolicy, fetch_requests, land_outcomes
 from courtsync.sources.payloads import OK
@@ -214,6 +215,18 @@ def complete_request_params(requests: DataFrame, current_season: str = CURRENT_S
     return requests.withColumn("params", completed)
 
 
+def _spec(t: Tables, endpoint: str):
+    rows = t.endpoint_specs.where(F.col("endpoint") == endpoint).collect()
+    if not rows:
+        raise ValueError(f"endpoint {endpoint!r} is not in the catalog")
+    return rows[0]
+
+
+def _grid_types(t: Tables) -> list[tuple[str, int | None]]:
+    return [(r["season_type"], r["first_year"]) for r in
+            t.season_types.where("in_game_grid").select("season_type", "first_year").collect()]
+
+
 def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Callable[[str, dict], str],
                   run_id: str, partitions: int = 8, policy: RetryPolicy = RetryPolicy(),
                   sleep: Callable[[float], None] | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -222,20 +235,37 @@ def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Call
     Gaps -> requests -> completed parameters -> validation (rejects to the ledger) ->
     fetch -> landed outcomes -> stored result sets -> failures to the ledger. Landed
     outcomes of earlier runs count as collected, so a second run fetches nothing.
+
+    A master endpoint is refreshed instead: every request of its grid is fetched, and
+    the first non-empty result set of each response is appended to
+    ``master_{name}_fetched`` with the request's league and season parameters added
+    where the set lacks them, ready for :func:`refresh_masters_from_api`.
     """
     import time as _time
     wh = storage.warehouse_for(spark, root)
     landed_path = f"{wh}/landed_responses"
     landed = spark.read.parquet(landed_path) if storage.exists(spark, landed_path) else None
     t = Tables(spark, root)
-    backlog = complete_request_params(request_backlog(spark, root, [endpoint], landed))
+    spec = _spec(t, endpoint)
+    if spec["master"] is not None:
+        wanted = wanted_requests(t, [endpoint], list(spec["required_params"] or []), spec["master"], None,
+                                 _grid_types(t))
+        backlog = complete_request_params(wanted)
+    else:
+        backlog = complete_request_params(request_backlog(spark, root, [endpoint], landed))
     judged = backlog.withColumn("reason", request_rejection(F.col("params")))
     rejected = judged.where(F.col("reason").isNotNull())
     valid = judged.where(F.col("reason").isNull()).drop("reason")
     outcomes = fetch_requests(valid, transport, partitions, policy, sleep or _time.sleep)
-    this_run = land_outcomes(outcomes, landed_path, run_id)
-    _store_result_sets(spark, this_run.where(F.col("status") == OK), f"{wh}/{endpoint}",
-                       run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    this_run = land_outcomes(outcomes, landed_path, run_id).where(F.col("endpoint") == endpoint)
+    stamp_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ok = this_run.where(F.col("status") == OK)
+    if spec["master"] is not None:
+        _store_result_sets(spark, ok, f"{wh}/{endpoint}", stamp_ts,
+                           single_table=f"{wh}/master_{spec['master']}_fetched",
+                           inject=tuple(spec["required_params"] or []), add_game_id=False)
+    else:
+        _store_result_sets(spark, ok, f"{wh}/{endpoint}", stamp_ts)
     failures = this_run.where(F.col("status") != OK).select("endpoint", "league_id", "request_key", "error",
                                                             "fetched_at", "response_id")
     stamp = F.lit(run_ts).cast("timestamp_ntz") if run_ts else F.localtimestamp()
@@ -246,3 +276,51 @@ def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Call
     write_ledger(spark, root, ledger_rows(failures.unionByName(rejects), t, id_column=F.lit("request_key")))
     return summarize_requests(request_outcomes(this_run))
 
+
+# Key columns of fetched master rows, by canonical name, in order of preference.
+FETCHED_MASTER_KEYS = {
+    "games": (("game_id", "gameid"),),
+    "players": (("person_id", "player_id", "personid", "playerid"), ("season",)),
+    "teams": (("team_id", "teamid"),),
+}
+
+
+def refresh_masters_from_api(spark: SparkSession, root: str, transport: Callable[[str, dict], str], run_id: str,
+                             partitions: int = 8, policy: RetryPolicy = RetryPolicy(),
+                             sleep: Callable[[float], None] | None = None, run_ts: dt.datetime | None = None,
+                             lookback_days: int = 0) -> DataFrame:
+    """Refresh the keyed masters from the API: fetch every master endpoint, then upsert.
+
+    Each master endpoint of the catalog is synced (its whole request grid fetched, the
+    first non-empty set of each response appended to the fetched master table). Game
+    rows dated on or before the league's latest known game date (less ``lookback_days``)
+    are skipped, the rest are upserted on their key and league, and the report gives
+    keys and latest update per master and league. The keyed masters are written under
+    ``api/`` in the warehouse, apart from masters upserted from stored tables.
+    """
+    t = Tables(spark, root)
+    wh = storage.warehouse_for(spark, root)
+    masters = t.endpoint_specs.where(F.col("master").isNotNull()).select("endpoint", "master").collect()
+    for spec in masters:
+        sync_endpoint(spark, root, spec["endpoint"], transport, run_id, partitions, policy, sleep, run_ts)
+    batches = {}
+    for spec in masters:
+        fetched_path = f"{wh}/master_{spec['master']}_fetched"
+        if not storage.exists(spark, fetched_path):
+            continue
+        fetched = storage.read_partitioned(spark, fetched_path)
+        keys = []
+        for candidates in FETCHED_MASTER_KEYS.get(spec["master"], ()):
+            present = [c for c in candidates if c in fetched.columns]
+            if not present:
+                raise ValueError(f"fetched {spec['master']} rows have none of {candidates}")
+            keys.append(present[0])
+        if spec["master"] == "games" and "gamedate" in fetched.columns:
+            current = storage.read_current(spark, f"{wh}/api/master_games")
+            if current is not None:
+                fetched = after_watermark(fetched, watermarks(current, "league_id", "gamedate"), "league_id",
+                                          "gamedate", lookback_days)
+        batches[spec["master"]] = (fetched.drop("response_id", "row_pos"), [*keys, "league_id"])
+    if not batches:
+        return spark.createDataFrame([], "master string, league_id string, keys bigint, latest_update timestamp_ntz")
+    return upsert_masters(spark, batches, f"{wh}/api")

@@ -97,6 +97,18 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     return spark.read.schema(df.schema).parquet(target) if not partition_by else spark.read.parquet(target)
 
 
+def read_partitioned(spark: SparkSession, path: str, string_columns: tuple[str, ...] = ("league_id",)) -> DataFrame:
+    """A table written with ``partitionBy``, its partition id columns kept as strings.
+
+    Partition discovery would read ``league_id=01`` as the integer 1; the schema is
+    taken from the files and the partition columns are declared as strings instead.
+    """
+    from pyspark.sql import types as T
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType(), True) if f.name in string_columns else f for f in found.fields]
+    return spark.read.schema(T.StructType(fields)).option("mergeSchema", "true").parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave the join to the planner.
 

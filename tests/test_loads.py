@@ -154,3 +154,44 @@ def test_backlog_season_bounds_and_ledger_exclusion(spark):
     failed = {r[0] for r in spark.read.parquet(os.path.join(root, "failed_ids.parquet"))
               .where("endpoint_prefix LIKE '%_boxbasicv3'").select("id_value").collect()}
     assert kept == all_games - failed
+
+
+class MasterTransport:
+    """Made-up master answers for the test: two games per grid slice, two players per season, three teams."""
+
+    def __call__(self, endpoint, params):
+        season, league = params.get("season"), params.get("league_id")
+        if endpoint == "leaguegamelist":
+            code = {"Regular Season": "2", "Playoffs": "4", "Pre Season": "1", "All Star": "3", "IST": "6"}
+            gid = f"{league[0]}{code[params['season_type']]}{season[2:4]}"
+            rows = [[f"2{season[:4]}", 1610612700 + i, f"{gid}{i:05d}", f"{season[:4]}-11-0{i + 1}"] for i in range(2)]
+            return json.dumps({"result_sets": [{"name": "LeagueGameFinderResults",
+                                                "headers": ["SEASON_ID", "TEAM_ID", "GAME_ID", "GAME_DATE"],
+                                                "rows": rows}]})
+        if endpoint == "allplayerslist":
+            rows = [[1000 + i, f"Player {i}", 1610612700] for i in range(2)]
+            return json.dumps({"result_sets": [{"name": None, "headers": ["X"], "rows": []},
+                                               {"name": "CommonAllPlayers",
+                                                "headers": ["PERSON_ID", "DISPLAY_FIRST_LAST", "TEAM_ID"],
+                                                "rows": rows}]})
+        rows = [[league, 1610612700 + i, "1990", "2024"] for i in range(3)]
+        return json.dumps({"result_sets": [{"name": "TeamYears",
+                                            "headers": ["LEAGUE_ID", "TEAM_ID", "MIN_YEAR", "MAX_YEAR"],
+                                            "rows": rows}]})
+
+
+def test_refresh_masters_from_api_is_repeatable(spark):
+    import datetime as dt
+
+    from courtsync.plans.requests import refresh_masters_from_api
+    root = os.path.join(data_dir(), "odd")
+    first = {(r["master"], r["league_id"]): r["keys"] for r in refresh_masters_from_api(
+        spark, root, MasterTransport(), "masters-1", partitions=4, sleep=lambda s: None,
+        run_ts=dt.datetime(2025, 7, 1)).collect()}
+    assert first[("teams", "01")] == 3
+    assert first[("players", "01")] == 2 * 30
+    assert first[("games", "01")] > 0
+    second = {(r["master"], r["league_id"]): r["keys"] for r in refresh_masters_from_api(
+        spark, root, MasterTransport(), "masters-2", partitions=4, sleep=lambda s: None,
+        run_ts=dt.datetime(2025, 7, 2)).collect()}
+    assert second == first
