@@ -12,10 +12,10 @@ session's shared checkpoint folder. Every load is safe to repeat:
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from courtsync.functions.columns import canonical_param, normalize_columns
 from courtsync.functions.keys import param, suffix_letters
@@ -383,19 +383,21 @@ def typed_value(v: Column, kind: str) -> Column:
     return v.cast("string")
 
 
-def _column_types(sets: DataFrame, existing: T.StructType | None) -> dict[str, str]:
-    """Storage type per canonical column: the stored table's type, else inferred over this batch.
+def _column_types(sets: DataFrame) -> dict[int, dict[str, str]]:
+    """Storage type per result-set position and canonical column, inferred over this batch.
 
-    Only one row per column reaches the driver.
+    One aggregate for all positions; only one row per (position, column) reaches the
+    driver.
     """
-    evidence = column_type_evidence(sets.select("response_id", F.col("names").alias("headers"), "rows"))
-    inferred = {r["column_name"]: r["spark_type"] for r in
-                infer_types(evidence, string_columns=("game_id",)).select("column_name", "spark_type").collect()}
-    if existing is not None:
-        for field in existing.fields:
-            if field.name in inferred:
-                inferred[field.name] = field.dataType.simpleString()
-    return inferred
+    evidence = sets.select("response_id", "pos", F.col("names").alias("headers"), "rows")
+    per_pos = column_type_evidence(evidence.withColumn("response_id", F.struct("pos", "response_id")))
+    kinds = infer_types(per_pos.withColumn("column_name", F.to_json(F.struct(
+        F.col("response_id.pos").alias("p"), F.col("column_name").alias("c")))), string_columns=())
+    out: dict[int, dict[str, str]] = {}
+    for r in kinds.select("column_name", "spark_type").collect():
+        key = json.loads(r["column_name"])
+        out.setdefault(key["p"], {})[key["c"]] = "string" if key["c"] == "game_id" else r["spark_type"]
+    return out
 
 
 def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: str, run_ts: dt.datetime,
@@ -436,11 +438,16 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
             if name not in cols:
                 cols.append(name)
     injected = {canonical_param(p): p for p in inject}
+    inferred = _column_types(sets)
     for pos, cols in sorted(columns_by_pos.items()):
         table = single_table or f"{table_prefix}_{suffix_letters(pos).lower()}"
         part_sets = sets.where(F.col("pos") == pos)
-        existing = storage.read_partitioned(spark, table).schema if storage.exists(spark, table) else None
-        kinds = _column_types(part_sets, existing)
+        kinds = dict(inferred.get(pos, {}))
+        if storage.exists(spark, table):
+            # A stored table keeps its types; new columns take the inferred ones.
+            for field in storage.read_partitioned(spark, table).schema.fields:
+                if field.name in kinds:
+                    kinds[field.name] = field.dataType.simpleString()
         part = explode_positions(part_sets, F.col("rows"), "response_id", "league_id", "request_key", "params",
                                  "names", pos="row_pos", value="values")
 
@@ -500,6 +507,11 @@ def sync_per_game_endpoint(spark: SparkSession, root: str, endpoint: str = "boxb
     latest = latest_per_key(responses, ["request_key"], ["fetched_at", "response_id"],
                             ["response_id", "status", "payload", "league_id", "error", "fetched_at"])
     outcomes = pending.join(latest.withColumnRenamed("request_key", "game_id"), "game_id", "left")
+    if write:
+        # The store, the ledger and the report all read the pending games' outcomes:
+        # computed once (one row per pending game) instead of three times.
+        storage.shared_root(spark)
+        outcomes = outcomes.checkpoint(eager=True)
     rs = parsed_result_sets("payload", "rows")
     report = outcomes.select(
         "game_id", F.coalesce("status", F.lit("not_fetched")).alias("status"),

@@ -181,16 +181,25 @@ def validate_landed_payloads(spark: SparkSession, root: str, write: bool = True)
     """
     t = Tables(spark, root)
     ok = t.responses.where(F.col("status") == OK).select("response_id", "endpoint", "payload")
-    checked = ok.withColumn("reason", payload_problem("payload"))
-    if write:
-        wh = storage.warehouse_for(spark, root)
-        storage.append_new(checked.where(F.col("reason").isNotNull()).drop("payload").dropDuplicates(["response_id"]),
-                           f"{wh}/quarantine", ["response_id"])
-        valid = checked.where(F.col("reason").isNull())
-        storage.append_new(decode_sets(valid, "endpoint", detail="headers").dropDuplicates(["response_id", "pos"]),
-                           f"{wh}/result_set_index", ["response_id", "pos"])
-    return checked.select("response_id", F.col("reason").isNull().alias("valid"), "reason") \
-        .dropDuplicates(["response_id"])
+    reason = payload_problem("payload")
+    if not write:
+        return ok.select("response_id", reason.isNull().alias("valid"), reason.alias("reason")) \
+            .dropDuplicates(["response_id"])
+    # One pass over the payloads: the reason and the header-level sets, kept compact
+    # (no payload text) so the quarantine, the index and the answer all read it.
+    storage.shared_root(spark)
+    checked = ok.select("response_id", "endpoint", reason.alias("reason"),
+                        parsed_result_sets("payload", "headers").alias("_rs")) \
+        .dropDuplicates(["response_id"]).checkpoint(eager=True)
+    wh = storage.warehouse_for(spark, root)
+    storage.append_new(checked.where(F.col("reason").isNotNull()).select("response_id", "endpoint", "reason"),
+                       f"{wh}/quarantine", ["response_id"])
+    index = explode_positions(checked.where(F.col("reason").isNull()), F.col("_rs"), "response_id", "endpoint",
+                              pos="pos", value="_set") \
+        .select("response_id", "endpoint", "pos", F.col("_set.name").alias("name"),
+                F.col("_set.headers").alias("headers"), F.coalesce(F.size("_set.headers"), F.lit(0)).alias("n_cols"))
+    storage.append_new(index, f"{wh}/result_set_index", ["response_id", "pos"])
+    return checked.select("response_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
 VALIDATE_LANDED_PAYLOADS_SQL = """
