@@ -69,6 +69,7 @@ def test_verdicts(spark):
 
 
 def test_request_validation(spark):
+    # Made-up request parameters for the test, valid and malformed.
     rows = [({"game_id": "1234567"},), ({"game_id": "12345678"},), ({"player_id": "0"},), ({"player_id": "abc"},),
             ({},), ({"season": None},), ({"vs_player_id": "000"},), ({"team_id": " 12"},), ({"team_id": "12"},),
             ({"game_id": "1234567x"},)]
@@ -78,6 +79,7 @@ def test_request_validation(spark):
 
 
 def test_error_classes(spark):
+    # Made-up error messages for the test.
     rows = [("Read timed out",), ("403 Forbidden",), ("timeout for 0022400001",), (None,), ("KeyError: 'Keys'",),
             ("'NoneType' object has no attribute 'get'",)]
     got = one(spark, error_class(F.col("e")), "e string", *rows)
@@ -85,6 +87,7 @@ def test_error_classes(spark):
 
 
 def test_request_keys(spark):
+    # Made-up request parameters for the test.
     rows = [({"game_id": "0022400001", "league_id": "00"},), ({"player_id": "2544", "season": "2023-24"},),
             ({"player_id": "2544"},), ({"team_id": "1610612747", "season_nullable": "2023-24"},),
             ({"season": "2023-24", "season_type": "Playoffs"},), ({"league_id": "00"},),

@@ -67,7 +67,7 @@ def test_per_game_sync_second_run_appends_nothing(spark):
 
 
 def test_upsert_is_idempotent_and_later_null_wins(spark):
-    # Key 1 stored as x; the batch has y, then NULL later.
+    # Made-up rows for the test: key 1 stored as x; the batch has y, then NULL later.
     batch = spark.createDataFrame(
         [(1, "x", "2024-01-01 00:00:00"), (1, "y", "2024-02-01 00:00:00"), (1, None, "2024-03-01 00:00:00"),
          (None, "z", "2024-03-01 00:00:00")], "k long, v string, t string") \
@@ -82,6 +82,7 @@ def test_upsert_is_idempotent_and_later_null_wins(spark):
 
 
 def test_ledger_keeps_newest_and_cuts_message(spark):
+    # Made-up ledger entries for the test.
     old = spark.createDataFrame([("mhl_boxbasicv3", "game_id", "0022400001", "old", "2024-01-01 00:00:00")],
                                 "endpoint_prefix string, id_column string, id_value string, error_message string, "
                                 "failed_at string").withColumn("failed_at", F.col("failed_at").cast("timestamp_ntz"))
@@ -132,6 +133,7 @@ def test_stored_tables_keep_types_and_reject_misfits(spark):
 def test_watermark_lookback_takes_late_rows_again(spark):
     import datetime as dt
 
+    # Made-up game dates for the test, one unparsable.
     from courtsync.operators.filters import after_watermark
     batch = spark.createDataFrame([("01", "2025-01-10"), ("01", "2025-01-09"), ("01", "bad"), ("11", None)],
                                   "league_id string, gamedate string")
