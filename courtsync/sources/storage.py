@@ -147,29 +147,66 @@ def bucket_of(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def merge_touched_buckets(rows: DataFrame, table: str, keys: list[str], merge, buckets: int = 64) -> None:
+def _bucket_count_file(spark: SparkSession, table: str):
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, table)
+    return fs, jvm.org.apache.hadoop.fs.Path(f"{table}/_bucket_count")
+
+
+def stored_bucket_count(spark: SparkSession, table: str) -> int | None:
+    """Bucket count recorded when a bucketed state table was first written."""
+    fs, path = _bucket_count_file(spark, table)
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return int(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
+    finally:
+        stream.close()
+
+
+def _record_bucket_count(spark: SparkSession, table: str, buckets: int) -> None:
+    fs, path = _bucket_count_file(spark, table)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(str(buckets).encode()))
+    finally:
+        out.close()
+
+
+def merge_touched_buckets(rows: DataFrame, table: str, keys: list[str], merge, buckets: int | None = None) -> None:
     """Merge ``rows`` into a keyed state table, rewriting only the hash buckets they touch.
 
     ``merge(old_and_new) -> DataFrame`` must be idempotent and order-independent (for
     example "latest per key" or "distinct"), so a replayed batch, or a bucket already
     rewritten before a failure, ends in the same state. The touched buckets are read,
     merged and staged in the shared folder, then swapped in with dynamic partition
-    overwrite; other buckets are not read or written. The bucket list is bounded by
-    ``buckets``.
+    overwrite; other buckets are not read or written.
+
+    The bucket count defaults to the session's shuffle parallelism (sized to the data on
+    a cluster). It is recorded with the table on its first write and read back by every
+    later batch, so a key never moves between buckets.
     """
     spark = rows.sparkSession
     shared_root(spark)
+    recorded = stored_bucket_count(spark, table)
+    if recorded is not None:
+        buckets = recorded
+    elif buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     incoming = rows.withColumn(BUCKET, bucket_of(keys, buckets))
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return
     combined = incoming
-    if exists(spark, table):
+    if recorded is not None and exists(spark, table):
         old = spark.read.schema(incoming.schema).parquet(table).where(F.col(BUCKET).isin(*touched))
         combined = old.unionByName(incoming)
     merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
     # One task per bucket, so each rewritten bucket is one file rather than one per task.
     staged = merged.repartition(BUCKET).checkpoint(eager=True)
+    if recorded is None:
+        _record_bucket_count(spark, table, buckets)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
 
 
