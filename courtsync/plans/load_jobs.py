@@ -406,12 +406,11 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
 
     Column names are canonical; for per-game endpoints (``add_game_id``) ``game_id`` is
     added from the request when a set lacks it; ``data_collected_date`` is stamped
-    unless present. Columns are typed: a stored
-    table keeps its types and gains new columns as nullable; a new table takes the
-    types inferred over this batch. Rows with a value that does not fit its column's
-    type go to ``{table}_rejects`` with their raw values instead of losing it. Only
-    distinct header lists and one row per column reach the driver. Responses already
-    stored are skipped.
+    unless present. Columns are typed: a stored table keeps its types and gains new
+    columns as nullable; a new table takes the types inferred over this batch. Rows
+    with a value that does not fit its column's type go to ``{table}_rejects`` with
+    their raw values instead of losing it. Only distinct header lists and one row per
+    column reach the driver. Responses already stored are skipped.
 
     With ``single_table`` only the first non-empty result set of each response is
     stored, in that table (how master endpoints are loaded). ``inject`` names request
@@ -443,11 +442,11 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
         table = single_table or f"{table_prefix}_{suffix_letters(pos).lower()}"
         part_sets = sets.where(F.col("pos") == pos)
         kinds = dict(inferred.get(pos, {}))
+        stored_types = {}
         if storage.exists(spark, table):
-            # A stored table keeps its types; new columns take the inferred ones.
-            for field in storage.read_partitioned(spark, table).schema.fields:
-                if field.name in kinds:
-                    kinds[field.name] = field.dataType.simpleString()
+            stored_types = {f.name: f.dataType.simpleString() for f in storage.read_partitioned(spark, table).schema}
+        # A stored table keeps its types; new columns take the inferred ones.
+        kinds.update({c: t for c, t in stored_types.items() if c in kinds})
         part = explode_positions(part_sets, F.col("rows"), "response_id", "league_id", "request_key", "params",
                                  "names", pos="row_pos", value="values")
 
@@ -474,7 +473,8 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
         stamped = F.when(F.array_contains("names", F.lit("data_collected_date")),
                          value("data_collected_date").cast("string").try_cast("timestamp_ntz")) \
             .otherwise(ntz_literal(run_ts))
-        extra = [F.try_element_at("params", F.lit(p)).alias(c) for c, p in injected.items()
+        extra = [F.try_element_at("params", F.lit(p)).try_cast(stored_types.get(c, "string")).alias(c)
+                 for c, p in injected.items()
                  if c not in cols and c not in ("league_id", "data_collected_date")
                  and (c != "game_id" or not add_game_id)]
         game_cols = [game_id.alias("game_id")] if add_game_id else []
