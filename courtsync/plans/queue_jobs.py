@@ -94,13 +94,14 @@ def append_pending(jobs: DataFrame, job_log_path: str, created_col: str, key: li
 
 def dedupe_requests(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
     """Which submitted jobs are added to the queue: repeats of open work or of earlier
-    submissions are skipped. Added submissions are appended to the job log as pending."""
+    submissions are skipped. Added submissions are appended to the job log as pending,
+    and the numbers added and skipped per batch are recorded."""
     t = Tables(spark, root)
     decisions = decide_submissions(t.job_submissions, t.job_queue)
     if write:
-        added = decisions.where("added")
-        append_pending(added, f"{storage.warehouse_for(spark, root)}/job_queue_added", "submitted_at",
-                       ["submission_id"])
+        wh = storage.warehouse_for(spark, root)
+        append_pending(decisions.where("added"), f"{wh}/job_queue_added", "submitted_at", ["submission_id"])
+        storage.write_version(batch_counts(decisions), f"{wh}/submission_counts")
     return decisions.select("submission_id", "batch_id", "added")
 
 
@@ -142,15 +143,21 @@ def sharded_candidates(specs: DataFrame, first_year: int = SHARD_FIRST_YEAR,
 def enqueue_sharded_jobs(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
     """Season-range jobs for every sharded current endpoint, minus work already pending or running.
 
-    Kept jobs are appended to the job log as pending.
+    Kept jobs are appended to the job log as pending, and the numbers added and skipped
+    are recorded.
     """
     t = Tables(spark, root)
-    kept = sharded_candidates(t.endpoint_specs).join(open_work(t.job_queue), ["endpoint_name", "extra_args"],
-                                                     "left_anti")
+    candidates = sharded_candidates(t.endpoint_specs)
+    open_keys = open_work(t.job_queue).withColumn("_open", F.lit(True))
+    decided = candidates.join(open_keys, ["endpoint_name", "extra_args"], "left")
+    kept = decided.where(F.col("_open").isNull()).drop("_open")
     if write:
+        wh = storage.warehouse_for(spark, root)
         stamped = kept.withColumn("_created", F.lit(None).cast("timestamp_ntz"))
-        append_pending(stamped, f"{storage.warehouse_for(spark, root)}/job_queue_sharded", "_created",
-                       ["endpoint_name", "extra_args"])
+        append_pending(stamped, f"{wh}/job_queue_sharded", "_created", ["endpoint_name", "extra_args"])
+        counts = decided.agg(F.count_if(F.col("_open").isNull()).alias("added"),
+                             F.count_if(F.col("_open")).alias("skipped"))
+        storage.write_version(counts, f"{wh}/sharded_job_counts")
     return kept
 
 

@@ -197,3 +197,18 @@ def test_refresh_masters_from_api_is_repeatable(spark):
         spark, root, MasterTransport(), "masters-2", partitions=4, sleep=lambda s: None,
         run_ts=dt.datetime(2025, 7, 2)).collect()}
     assert second == first
+
+
+def test_queue_decisions_are_counted(spark):
+    from courtsync.plans import queue_jobs
+    root = os.path.join(data_dir(), "odd")
+    wh = storage.warehouse_for(spark, root)
+    decisions = queue_jobs.dedupe_requests(spark, root)
+    counts = storage.read_current(spark, f"{wh}/submission_counts")
+    assert counts.agg(F.sum("added")).first()[0] == decisions.where("added").count()
+    assert counts.agg(F.sum("skipped")).first()[0] == decisions.where("NOT added").count()
+    kept = queue_jobs.enqueue_sharded_jobs(spark, root)
+    row = storage.read_current(spark, f"{wh}/sharded_job_counts").first()
+    assert row["added"] == kept.count()
+    appended = spark.read.parquet(f"{wh}/job_queue_added")
+    assert appended.where("status = 'pending'").count() == decisions.where("added").count()
