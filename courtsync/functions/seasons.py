@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 TWO_YEAR = "two_year"
 SINGLE_YEAR = "single_year"
+# Default collection window, by season start year.
+WINDOW_FIRST_YEAR = 1995
+WINDOW_LAST_YEAR = 2024
+
 # Month in which a new season starts, by season format.
 ROLLOVER_MONTH = {TWO_YEAR: 10, SINGLE_YEAR: 5}
 

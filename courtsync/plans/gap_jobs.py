@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsync.functions.keys import param
-from courtsync.functions.seasons import season_id_start_year, season_label, two_year_label
+from courtsync.functions.seasons import (WINDOW_FIRST_YEAR, WINDOW_LAST_YEAR, season_id_start_year, season_label,
+                                         two_year_label)
 from courtsync.operators import gaps as G
+from courtsync.plans.requests import request_backlog
 from courtsync.sources.payloads import OK
+from courtsync.sources import storage
 from courtsync.sources.storage import bounded_broadcast
 from courtsync.sources.tables import Tables
 
-# Collection window of the grids: seasons by start year, and the current season.
-WINDOW_FIRST_YEAR = 1995
-WINDOW_LAST_YEAR = 2024
+# The current season of the collection window.
 CURRENT_SEASON = "2024-25"
 
 
@@ -376,10 +377,20 @@ def request_shape(required_params, master, combination_type):
             .otherwise(F.lit("none")))
 
 
-def derive_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Classify each catalog endpoint by the shape of requests it needs."""
+def derive_requests(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
+    """Classify each catalog endpoint by the shape of requests it needs.
+
+    With ``write`` each endpoint's request table (the gap query of its shape, see
+    ``plans.requests.request_backlog``) is also built and written, partitioned by
+    endpoint.
+    """
     specs = Tables(spark, root).endpoint_specs
-    return specs.select("endpoint", request_shape("required_params", "master", "combination_type").alias("shape"))
+    shapes = specs.select("endpoint", request_shape("required_params", "master", "combination_type").alias("shape"))
+    if write:
+        target = f"{storage.warehouse_for(spark, root)}/requests"
+        request_backlog(spark, root).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("endpoint").parquet(target)
+    return shapes
 
 
 DERIVE_REQUESTS_SQL = """

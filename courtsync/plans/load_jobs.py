@@ -325,16 +325,19 @@ def upsert_masters(spark: SparkSession, batches: dict[str, tuple[DataFrame, list
                    write: bool = True, time_col: str = "data_collected_date") -> DataFrame:
     """Upsert each master's batch (``name -> (rows, key columns)``) into ``{warehouse}/master_{name}``.
 
-    Each master is written as a new version; rows with a NULL key are rejected. Returns
-    per master and league the number of keys and the latest update.
+    Each master is written as a new version; rows with a NULL key are rejected into
+    ``master_{name}_rejects``. Returns per master and league the number of keys and the
+    latest update.
     """
     reports = []
     for master, (batch, keys) in batches.items():
         values = [c for c in batch.columns if c not in keys and c != time_col]
         table = f"{warehouse}/master_{master}"
         existing = storage.read_current(spark, table) if write else None
-        merged, _ = upsert(existing, batch, keys, values, time_col)
+        merged, rejected = upsert(existing, batch, keys, values, time_col)
         if write:
+            storage.append_new(rejected.withColumn("_row", F.xxhash64(*rejected.columns)), f"{table}_rejects",
+                               ["_row"])
             merged = storage.write_version(merged, table)
         reports.append(merged.groupBy("league_id").agg(F.count(F.lit(1)).alias("keys"),
                                                        F.max("updated_at").alias("latest_update"))

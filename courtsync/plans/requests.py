@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 
 from courtsync.functions.checks import request_rejection
 from courtsync.functions.keys import has_param, request_key, request_season
-from courtsync.functions.seasons import season_label, season_years
-from courtsync.operators.filters import in_season_range
+from courtsync.functions.seasons import WINDOW_FIRST_YEAR, WINDOW_LAST_YEAR, season_label, season_years
+from courtsync.operators.filters import after_watermark, in_season_range, watermarks
 from courtsync.operators.gaps import distinct_keys
 from courtsync.plans.audit_jobs import request_outcomes, summarize_requests
-from courtsync.plans.gap_jobs import WINDOW_FIRST_YEAR, WINDOW_LAST_YEAR
-from courtsync.operators.filters import after_watermark, watermarks
 from courtsync.plans.load_jobs import _store_result_sets, ledger_rows, upsert_masters, write_ledger
 from courtsync.sources import storage
 from courtsync.sources.fetch import RetryPolicy, fetch_requests, land_outcomes
