@@ -144,3 +144,12 @@ def test_inject_params_compares_canonical_names(spark):
     columns, added = inject_params(normalize_columns("h"), F.col("r"))
     row = df.select(columns, added).first()
     assert row[0] == ["game_id", "pts"] and row[1] == []
+
+
+def test_other_name_rule_sets(spark):
+    df = spark.createDataFrame([(["GAME_ID", "TO", "RANK", "From", "Team-Name"],)], "h array<string>")
+    row = df.select(normalize_columns("h", "compact"), normalize_columns("h", "bare"),
+                    normalize_columns("h", "canonical+compact")).first()
+    assert row[0] == ["gameid", "turnovers", "rank", "from_field", "teamname"]
+    assert row[1] == ["gameid", "to", "rank", "from", "teamname"]
+    assert row[2] == ["gameid", "turnovers", "fromfield", "teamname"]
