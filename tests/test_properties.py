@@ -60,3 +60,55 @@ def test_suffix_letters_round_trip(pos):
     for ch in letters:
         n = n * 26 + (ord(ch) - 64)
     assert n - 1 == pos
+
+
+row_strategy = st.tuples(st.sampled_from([1, 2, 3, None]), st.sampled_from(["x", "y", None]),
+                         st.integers(0, 3))
+
+
+def _frame(spark, rows):
+    import datetime as dt
+    base = dt.datetime(2024, 1, 1)
+    data = [(k, v, base + dt.timedelta(days=d)) for k, v, d in rows]
+    return spark.createDataFrame(data, "k long, v string, t timestamp_ntz")
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(row_strategy, max_size=10), cut=st.integers(0, 10))
+def test_upsert_in_two_batches_equals_one(spark, rows, cut):
+    from courtsync.operators.merge import upsert
+    whole, _ = upsert(None, _frame(spark, rows), ["k"], ["v"], "t")
+    first, _ = upsert(None, _frame(spark, rows[cut:]), ["k"], ["v"], "t")
+    both, _ = upsert(first, _frame(spark, rows[:cut]), ["k"], ["v"], "t")
+    key = ["k", "created_at", "updated_at"]
+    assert sorted(map(tuple, whole.select(*key).collect())) == sorted(map(tuple, both.select(*key).collect()))
+    # Values agree wherever the latest time of a key is held by one row.
+    latest = {}
+    for k, v, d in rows:
+        if k is not None:
+            latest.setdefault(k, []).append((d, v))
+    for r in both.collect():
+        top = max(d for d, _ in latest[r["k"]])
+        winners = {v for d, v in latest[r["k"]] if d == top}
+        if len(winners) == 1:
+            assert r["v"] == winners.pop()
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 3), st.integers(1, 6)), max_size=10),
+       cut=st.integers(0, 10))
+def test_ledger_merge_is_order_independent(spark, rows, cut):
+    import datetime as dt
+
+    from courtsync.operators.merge import finish_ledger, ledger_state, merge_ledger_state
+    base = dt.datetime(2024, 1, 1)
+    schema = ("endpoint_prefix string, id_column string, id_value string, error_message string, "
+              "failed_at timestamp_ntz, response_id long")
+
+    def frame(part):
+        return spark.createDataFrame([("p", "game_id", key, f"m{rid}", base + dt.timedelta(days=d), rid)
+                                      for key, d, rid in part], schema)
+    empty = ledger_state(spark.createDataFrame([], schema).drop("response_id"))
+    whole = finish_ledger(merge_ledger_state(empty, frame(rows)))
+    split = finish_ledger(merge_ledger_state(merge_ledger_state(empty, frame(rows[cut:])), frame(rows[:cut])))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
