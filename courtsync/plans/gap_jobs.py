@@ -354,6 +354,25 @@ def scan_table_family(spark: SparkSession, root: str, endpoint: str = "boxadvanc
     return G.distinct_keys(b.where(F.col("endpoint") == endpoint), "gameid")
 
 
+def family_keys(spark: SparkSession, warehouse: str, endpoint: str, key: str = "game_id") -> DataFrame:
+    """Distinct ``key`` values stored in any result-set table of one endpoint in a warehouse.
+
+    Tables of the family that lack the key column are skipped; the projections of the
+    others are unioned and reduced to distinct keys (one shuffle for the whole family).
+    """
+    parts = []
+    for path in storage.family_tables(spark, warehouse, endpoint):
+        table = storage.read_partitioned(spark, path)
+        if key in table.columns:
+            parts.append(table.select(F.col(key).cast("string").alias(key)))
+    if not parts:
+        return spark.createDataFrame([], f"{key} string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col(key).isNotNull()).distinct()
+
+
 SCAN_TABLE_FAMILY_SQL = """
 SELECT DISTINCT gameid FROM boxscore_rows WHERE endpoint = 'boxadvancedv3' AND gameid IS NOT NULL
 """

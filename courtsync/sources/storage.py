@@ -109,6 +109,20 @@ def read_partitioned(spark: SparkSession, path: str, string_columns: tuple[str,
     return spark.read.schema(T.StructType(fields)).option("mergeSchema", "true").parquet(path)
 
 
+def family_tables(spark: SparkSession, warehouse: str, endpoint: str) -> list[str]:
+    """Paths of an endpoint's result-set tables ``{endpoint}_a``, ``{endpoint}_b``, ... in a warehouse.
+
+    The name must be the endpoint followed by ``_`` and letters only, so endpoints with a
+    longer name that shares the prefix are not part of the family.
+    """
+    fs, hpath = _fs(spark, warehouse)
+    if not fs.exists(hpath):
+        return []
+    pattern = re.compile("^" + re.escape(endpoint) + "_[a-z]+$")
+    return sorted(str(st.getPath()) for st in fs.listStatus(hpath)
+                  if st.isDirectory() and pattern.match(st.getPath().getName()))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave the join to the planner.
 

@@ -212,3 +212,22 @@ def test_queue_decisions_are_counted(spark):
     assert row["added"] == kept.count()
     appended = spark.read.parquet(f"{wh}/job_queue_added")
     assert appended.where("status = 'pending'").count() == decisions.where("added").count()
+
+
+def test_family_keys_skip_tables_without_the_key_and_longer_names(spark):
+    import tempfile
+
+    from courtsync.plans.gap_jobs import family_keys
+    wh = tempfile.mkdtemp(prefix="family-")
+    # Made-up stored tables for the test.
+    spark.createDataFrame([("1", "01"), ("2", "01")], "game_id string, league_id string") \
+        .write.partitionBy("league_id").parquet(f"{wh}/boxbasicv3_a")
+    spark.createDataFrame([("2", "01"), ("3", "01")], "game_id string, league_id string") \
+        .write.partitionBy("league_id").parquet(f"{wh}/boxbasicv3_c")
+    spark.createDataFrame([(7, "01")], "team_id long, league_id string") \
+        .write.partitionBy("league_id").parquet(f"{wh}/boxbasicv3_b")
+    spark.createDataFrame([("9", "01")], "game_id string, league_id string") \
+        .write.partitionBy("league_id").parquet(f"{wh}/boxbasicv3x_a")
+    got = sorted(r[0] for r in family_keys(spark, wh, "boxbasicv3").collect())
+    assert got == ["1", "2", "3"]
+    assert family_keys(spark, wh, "missing").count() == 0
