@@ -23,7 +23,7 @@ from courtsync.operators.gaps import distinct_keys
 from courtsync.plans.audit_jobs import request_outcomes, summarize_requests
 from courtsync.plans.load_jobs import _store_result_sets, ledger_rows, upsert_masters, write_ledger
 from courtsync.sources import storage
-from courtsync.sources.fetch import RetryPolicy, fetch_requests, land_outcomes
+from courtsync.sources.fetch import RetryPolicy, fetch_requests, land_outcomes, request_identity
 from courtsync.sources.payloads import OK
 from courtsync.sources.tables import Tables
 
@@ -227,13 +227,18 @@ def _grid_types(t: Tables) -> list[tuple[str, int | None]]:
 
 def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Callable[[str, dict], str],
                   run_id: str, partitions: int = 8, policy: RetryPolicy = RetryPolicy(),
-                  sleep: Callable[[float], None] | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+                  sleep: Callable[[float], None] | None = None, run_ts: dt.datetime | None = None,
+                  max_requests: int | None = None) -> DataFrame:
     """Bring one endpoint up to date end to end; returns the run summary of this run.
 
     Gaps -> requests -> completed parameters -> validation (rejects to the ledger) ->
     fetch -> landed outcomes -> stored result sets -> failures to the ledger. Landed
     outcomes of earlier runs count as collected, so a second run fetches nothing.
 
+    ``max_requests`` caps one run (a trial run, or a bounded batch of work): the first
+    requests in key order are taken with a per-partition top-k, the rest stay in the
+    backlog for the next run.
+
     A master endpoint is refreshed instead: every request of its grid is fetched, and
     the first non-empty result set of each response is appended to
     ``master_{name}_fetched`` with the request's league and season parameters added
@@ -251,6 +256,8 @@ def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Call
         backlog = complete_request_params(wanted)
     else:
         backlog = complete_request_params(request_backlog(spark, root, [endpoint], landed))
+    if max_requests is not None:
+        backlog = backlog.orderBy("request_key", "league_id", request_identity("params")).limit(max_requests)
     judged = backlog.withColumn("reason", request_rejection(F.col("params")))
     rejected = judged.where(F.col("reason").isNotNull())
     valid = judged.where(F.col("reason").isNull()).drop("reason")

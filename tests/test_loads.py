@@ -231,3 +231,14 @@ def test_family_keys_skip_tables_without_the_key_and_longer_names(spark):
     got = sorted(r[0] for r in family_keys(spark, wh, "boxbasicv3").collect())
     assert got == ["1", "2", "3"]
     assert family_keys(spark, wh, "missing").count() == 0
+
+
+def test_trial_sync_takes_the_first_requests_and_leaves_the_rest(spark):
+    root = os.path.join(data_dir(), "odd")
+    before = sorted(r["request_key"] for r in request_backlog(spark, root, ["boxadvancedv3"]).collect())
+    summary = sync_endpoint(spark, root, "boxadvancedv3", BoxTransport(), "trial-1", partitions=2,
+                            sleep=lambda s: None, max_requests=3).collect()
+    assert sum(r["attempted"] for r in summary) == min(3, len(before))
+    wh = storage.warehouse_for(spark, root)
+    landed = storage.read_partitioned(spark, f"{wh}/landed_responses").where("run_id = 'trial-1'")
+    assert sorted(r[0] for r in landed.select("request_key").collect()) == before[:3]
