@@ -29,3 +29,24 @@ def build_session(master: str | None = None, app_name: str = "courtsync",
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def settings_for_input(input_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 200) -> dict:
+    """Session settings sized to the input: shuffle partitions near ``input_bytes / partition_bytes``.
+
+    Scans split files at ``partition_bytes``; shuffles start with enough partitions that
+    none has to hold more than that, and AQE coalesces small ones and splits skewed ones
+    at run time. For 100 TB with 256 MB partitions this gives about 400,000 initial
+    shuffle partitions.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    size = str(partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 4),
+    }

@@ -153,3 +153,12 @@ def test_other_name_rule_sets(spark):
     assert row[0] == ["gameid", "turnovers", "rank", "from_field", "teamname"]
     assert row[1] == ["gameid", "to", "rank", "from", "teamname"]
     assert row[2] == ["gameid", "turnovers", "fromfield", "teamname"]
+
+
+def test_settings_for_input_scale_with_bytes():
+    from courtsync.session import settings_for_input
+    small = settings_for_input(10 << 20)
+    big = settings_for_input(100 * (1 << 40))
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
