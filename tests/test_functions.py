@@ -162,3 +162,14 @@ def test_settings_for_input_scale_with_bytes():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_not_in_semantics_and_absent_target(spark):
+    from courtsync.operators.gaps import key_difference, missing_keys
+    # Made-up master and target rows for the test, with a NULL key and a repeated row.
+    master = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, "c")], "k long, tag string")
+    empty = spark.createDataFrame([(None,)], "k long")
+    assert key_difference(master, "k", empty, "k").count() == 4
+    target = spark.createDataFrame([(2,), (None,)], "k long")
+    assert sorted(r["tag"] for r in key_difference(master, "k", target, "k").collect()) == ["a", "a"]
+    assert sorted(r[0] for r in missing_keys(master, "k", None, "k", "key").collect()) == [1, 2]
