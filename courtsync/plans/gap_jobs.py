@@ -400,15 +400,14 @@ def derive_requests(spark: SparkSession, root: str, write: bool = True) -> DataF
     """Classify each catalog endpoint by the shape of requests it needs.
 
     With ``write`` each endpoint's request table (the gap query of its shape, see
-    ``plans.requests.request_backlog``) is also built and written, partitioned by
-    endpoint.
+    ``plans.requests.request_backlog``) is also built and written as a new version,
+    partitioned by endpoint.
     """
     specs = Tables(spark, root).endpoint_specs
     shapes = specs.select("endpoint", request_shape("required_params", "master", "combination_type").alias("shape"))
     if write:
-        target = f"{storage.warehouse_for(spark, root)}/requests"
-        request_backlog(spark, root).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("endpoint").parquet(target)
+        storage.write_version(request_backlog(spark, root), f"{storage.warehouse_for(spark, root)}/requests",
+                              partition_by=["endpoint"])
     return shapes
 
 
