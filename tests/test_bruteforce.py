@@ -173,3 +173,18 @@ def test_request_backlog_for_game_and_team_season_shapes(spark):
             expected.add(("teamrosterlist", league, f"{team}_{season}"))
     expected -= done
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_key_cardinality_within_five_percent(spark, folder):
+    from courtsync.plans.audit_jobs import approx_key_cardinality
+    root = os.path.join(data_dir(), folder)
+    got = {r["endpoint"]: r for r in approx_key_cardinality(spark, root).collect()}
+    con = duckdb.connect()
+    exact = con.execute(f"SELECT endpoint, count(*), count(DISTINCT gameid), count(DISTINCT (gameid, personid)) "
+                        f"FROM read_parquet('{table_path(root, 'boxscore_rows')}') GROUP BY endpoint").fetchall()
+    assert set(got) == {e for e, *_ in exact}
+    for endpoint, rows, games, keys in exact:
+        assert got[endpoint]["rows"] == rows
+        assert abs(got[endpoint]["games"] - games) <= 0.05 * games
+        assert abs(got[endpoint]["keys"] - keys) <= 0.05 * keys
