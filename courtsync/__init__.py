@@ -11,6 +11,10 @@ Layout:
   operators/  table-to-table operators (gaps, shaping, merges, audits)
   plans/      jobs over a folder of tables, each returning a DataFrame
   streaming/  Structured Streaming versions of the incremental jobs
+
+Start with ``plans.audit_jobs.completeness_report`` (how complete is each endpoint),
+``plans.requests.request_backlog`` (what is still to fetch) and
+``plans.requests.sync_endpoint`` (fetch, land, store and record one endpoint).
 """
 
 __version__ = "0.1.0"
