@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 17
 
 
 def fold(id_column: str, parts: int) -> Column:

@@ -12,23 +12,29 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtsync.llm.common import read, texts
+from courtsync.llm.common import read
 from courtsync.llm.learning import Bytes, buckets, fold, groups_of, labelled_sample
 
 BUCKET_BITS = 18
 GRAMS = (3, 5)
+#: The bucket of the feature "this word repeats the one before it".
+AGAIN = 0
 #: Labelled documents of each class used for training, at most.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 1500
 
 _NOT_BLANK = np.ones(256, dtype=bool)
 _NOT_BLANK[[9, 10, 11, 12, 13, 32]] = False
 
 
 def features(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(text, bucket) of every word and of every n-gram that doesn't run over a blank."""
+    """(text, bucket) of every word, every repeat of the word before, and every n-gram that doesn't run over a blank."""
     data = Bytes(batch, _NOT_BLANK)
-    owners, found = [data.word_text], [buckets(data.word_hashes(), BUCKET_BITS, 1)]
+    hashes = data.word_hashes()
+    again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (data.word_text[1:] == data.word_text[:-1])) + 1
+    owners = [data.word_text, data.word_text[again]]
+    found = [buckets(hashes, BUCKET_BITS, 1), np.full(len(again), AGAIN)]
     size = len(data.data) - 8
     blank = ~_NOT_BLANK[data.data]
     owner = np.repeat(np.arange(len(batch) + 1), np.diff(np.append(data.text_starts, size)).clip(0))
@@ -58,7 +64,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(out + self.bias, -30, 30)))
 
 
-def train(batch: list[str], labels: np.ndarray, dim: int = 8, epochs: int = 12, rate: float = 2.0,
+def train(batch: list[str], labels: np.ndarray, dim: int = 8, epochs: int = 6, rate: float = 2.0,
           seed: int = 7) -> QualityModel:
     """Learn feature vectors and a two-class softmax; without both classes every text scores the share of ones."""
     labels = np.asarray(labels, dtype=np.int64)
@@ -99,23 +105,22 @@ def train(batch: list[str], labels: np.ndarray, dim: int = 8, epochs: int = 12,
     return QualityModel(vectors @ difference, bias[1] - bias[0])
 
 
-def score_quality(documents: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id`` and ``score`` (0 to 1) of every whole text; empty and null texts get the model's bias."""
-    docs = texts(documents, id_column, text_column)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def quality_of(spark: SparkSession, model: QualityModel):
+    """A column function giving the quality (0 to 1) of whole texts; null counts as empty, which gets the model's bias."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "score": shared.value.scores(batch["text"].tolist())})
+            yield pd.Series(shared.value.scores(batch.fillna("").tolist()))
 
-    return docs.mapInPandas(score, f"id {docs.schema['id'].dataType.simpleString()}, score double")
+    return score
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from labelled rows outside the held-out third."""
     documents, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     sample = labelled_sample(documents, labels, "quality", fold("doc_id", 3) != 1, TRAINING_DOCUMENTS)
-    scored = score_quality(documents, train(sample["text"].tolist(), sample["y"].to_numpy()))
-    return scored.withColumnRenamed("id", "doc_id").selectExpr(
-        "doc_id", "coalesce(crc32(cast(cast(doc_id as string) as binary)) % 3 = 1, false) as held_out", "score",
-        "cast(score >= 0.5 as int) as predicted")
+    score = quality_of(spark, train(sample["text"].tolist(), sample["y"].to_numpy()))
+    return (documents.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
