@@ -20,6 +20,13 @@ def _stars(links: DataFrame, small: bool) -> DataFrame:
     return moved.filter("a != b").distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each id is tied to a single one that is tied to no other: then each star is a component."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 or up + down > 1").isEmpty()
+
+
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``id, component_id`` (the least id reachable) of every id with a link.
 
@@ -28,12 +35,9 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     and no step needs the links of one id in one task. Null ends and loops are ignored.
     """
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a != b").distinct()
-    before = None
     while True:
         links = keep(_stars(_stars(links, small=False), small=True), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _only_stars(links):
             break
-        before = state
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(roots)

@@ -7,7 +7,7 @@ with the probability of their weighted Jaccard similarity, and a long text costs
 per shingle instead of one hash per place and shingle.
 
 Texts that agree in a band of places meet in a bucket, each bucket compares its members
-with one leader, and every link is verified on the whole texts.
+with a few leaders, and every link is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -26,9 +26,12 @@ from courtsync.llm.learning import PRIME, Bytes, groups_of
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
+#: Members of a bucket that the others are compared with in each turn after the first.
+LEADERS = 16
 
 _NOT_BLANK = np.ones(256, dtype=bool)
 _NOT_BLANK[[9, 10, 11, 12, 13, 32]] = False
+_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Chance of at most 0, 1, 2, ... darts in a region of area one.
 _DARTS = np.cumsum([np.exp(-1) / np.prod(np.arange(1.0, k + 1)) for k in range(12)])
 
@@ -66,10 +69,10 @@ def repeats_apart(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np
 
 
 def signatures(owner: np.ndarray, hashes: np.ndarray, n_texts: int, places: int = BANDS * ROWS) -> np.ndarray:
-    """(text, place) array of dart numbers. Texts without a shingle keep zeros."""
-    out = np.zeros((n_texts, places), np.uint32)
+    """(text, place) array of dart numbers. Texts without a shingle keep the largest number."""
+    out = np.full((n_texts, places), _NONE)
     count = np.bincount(owner, minlength=n_texts)
-    depth, todo = places * (np.log(places) + 3), count > 0
+    depth, todo = places * (np.log(places) + 4), count > 0
     while todo.any():
         # Throw enough darts into every region for each place to get one; repeat deeper for the texts that lack some.
         levels = np.where(todo, np.ceil(depth / count.clip(1)), 0).astype(np.int64)
@@ -81,14 +84,14 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, n_texts: int, places: int
         cell = np.repeat(np.arange(len(region)), darts)
         nth = np.arange(len(cell)) - np.repeat(np.cumsum(darts) - darts, darts)
         dart = _mix(seed[cell] + (nth.astype(np.uint64) + np.uint64(7)) * PRIME)
-        time = level[cell] + (dart >> np.uint64(40)) * 2.0 ** -24
-        spot = owner[region[cell]] * places + (_mix(dart) % np.uint64(places)).astype(np.int64)
-        order = np.argsort(-time)  # the earliest dart is written last
-        full = np.zeros(n_texts * places, np.uint32)
-        full[spot[order]] = (dart[order] & np.uint64(0xFFFFFFFF)).astype(np.uint32) | np.uint32(1)
+        # The upper bits of a dart are when it lands, which also tells it from others; the lower ones its place.
+        landing = level.astype(np.uint64)[cell] << np.uint64(40) | dart >> np.uint64(24)
+        spot = owner[region[cell]] * places + ((dart & np.uint64(0xFFFFFF)) * np.uint64(places) >> np.uint64(24)).astype(np.int64)
+        full = np.full(n_texts * places, _NONE)
+        np.minimum.at(full, spot, landing)
         full = full.reshape(n_texts, places)
         out[todo] = full[todo]
-        todo = todo & (full == 0).any(1)
+        todo = todo & (full == _NONE).any(1)
         depth *= 2
     return out
 
@@ -121,7 +124,7 @@ def band_keys(documents: DataFrame, weighted: bool) -> DataFrame:
                 if weighted:
                     owner, hashes = repeats_apart(owner, hashes)
                 n = part.stop - part.start
-                signature = signatures(owner, hashes, n).reshape(n, BANDS, ROWS).astype(np.uint64)
+                signature = signatures(owner, hashes, n).reshape(n, BANDS, ROWS)
                 key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
                 for k in range(ROWS):
                     key = _mix(key * PRIME + signature[:, :, k])
@@ -160,10 +163,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     grouped = buckets.withColumn("group", F.col("first"))
     links, tried, turn = None, None, 0
     while True:
-        # Each bucket compares its members with a leader. Buckets that still hold several groups
-        # take another leader in the next turn, until a turn finds nothing new.
-        leaders = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64("first", F.lit(turn)).alias("h"), F.col("first").alias("leader"),
-                                                            F.col("group").alias("leader_group"))).alias("l")).select("key", "l.leader", "l.leader_group")
+        # Each bucket compares its members with a leader, which ties most groups together at once. Buckets
+        # that still hold several groups take new leaders in each turn, until a turn finds nothing new.
+        ranked = F.struct(F.xxhash64("first", F.lit(turn)).alias("h"), F.col("first").alias("leader"), F.col("group").alias("leader_group"))
+        deal = F.pmod(F.xxhash64("first", F.lit(-1 - turn)), F.lit(LEADERS if turn else 1))
+        leaders = (grouped.groupBy("key", deal.alias("deal")).agg(F.min(ranked).alias("l"))
+                   .select("key", "l.leader", "l.leader_group"))
         pairs = (grouped.join(leaders, "key").filter("group != leader_group")
                  .select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct())
         if tried is not None:
@@ -177,7 +182,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         links = found if links is None else links.unionByName(found)
         if turn and found.isEmpty():
             break
-        groups = components(links)
+        groups = components(links)  # of all links so far
         grouped = (buckets.join(groups.withColumnRenamed("id", "first"), "first", "left")
                    .select("key", "first", F.coalesce("component_id", "first").alias("group")))
         turn += 1
