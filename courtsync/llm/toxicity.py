@@ -272,6 +272,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= CUT).cast("int")))
 
 
-def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below the cut, with all their columns."""
-    return documents.filter(toxicity_of(documents.sparkSession, trained_on(documents, labels))("text") < CUT)
+def without_toxic(documents: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that score below the cut, after learning from labelled ``examples``."""
+    score = toxicity_of(documents.sparkSession, trained_on(examples, labels))
+    return documents.filter(score("text") < CUT)
