@@ -38,11 +38,11 @@ class Words:
 
     def __init__(self, batch: list[str]):
         data = Bytes([t.lower() for t in batch], _WORD)
-        self.word = buckets(data.word_hashes(), WORD_BITS, 3)
+        self.word = buckets(data.word_hashes(), WORD_BITS, 3).astype(np.int32)
         # 4-grams start at the blank before a word and end within it; short words repeat their last one.
         last = np.maximum(data.ends - 4, data.starts - 1)
         at = np.minimum(data.starts[:, None] + np.arange(-1, GRAMS - 1), last[:, None])
-        self.gram = buckets(data.grams(4)[at], GRAM_BITS, 5)
+        self.gram = buckets(data.grams(4)[at], GRAM_BITS, 5).astype(np.int32)
         count = np.bincount(data.word_text, minlength=len(batch))[:len(batch)]
         self.text_starts = begin = np.cumsum(count) - count
         n_windows = np.where(count > 0, 1 + np.maximum(0, -(-(count - WINDOW) // STRIDE)), 0)
@@ -54,6 +54,16 @@ class Words:
         self.length = np.minimum(count[self.text] - start, WINDOW)
 
 
+def joined_words(batch: list[str]) -> Words:
+    """The same as ``Words(batch)``, made in small groups to spare memory."""
+    parts = [Words(batch[p]) for p in groups_of(batch)]
+    texts, words = (np.cumsum([0, *(len(getattr(p, a)) for p in parts)]) for a in ("text_starts", "word"))
+    out = parts[0]
+    for name, shift in (("text_starts", words), ("text", texts), ("start", words), ("length", words * 0), ("word", words * 0), ("gram", words * 0)):
+        setattr(out, name, np.concatenate([getattr(p, name) + by.astype(getattr(p, name).dtype) for p, by in zip(parts, shift)]))
+    return out
+
+
 def _sigmoid(x):
     return 1 / (1 + np.exp(-x))
 
@@ -146,13 +156,18 @@ class Network:
                 dx[t] += d_gates @ self.p["input"][d].T
         return g, dx
 
-    def window_odds(self, words: Words, vectors: np.ndarray, chunk: int = 2048) -> np.ndarray:
+    def window_odds(self, words: Words, chunk: int = 4096) -> np.ndarray:
+        """Log odds of every window; input vectors are made for a few thousand windows at a time."""
         out = np.empty(len(words.text), np.float32)
-        order = np.argsort(words.length, kind="stable")  # windows with empty places stay together
-        for at in range(0, len(order), chunk):
-            own = order[at:at + chunk]
-            place, filled = self.places(words, own)
-            out[own] = self.forward(vectors[place], filled)
+        for at in range(0, len(out), chunk):
+            own = np.arange(at, min(at + chunk, len(out)))
+            first, last = words.start[own[0]], (words.start + words.length)[own].max()
+            vectors = self.vectors(words.word[first:last], words.gram[first:last])
+            whole = words.length[own] == WINDOW
+            for part in (own[whole], own[~whole]):  # whole windows need no care for empty places
+                if len(part):
+                    place, filled = self.places(words, part)
+                    out[part] = self.forward(vectors[np.where(filled, place - first, -1)], filled)
         return out
 
     def text_odds(self, batch: list[str]) -> np.ndarray:
@@ -161,7 +176,7 @@ class Network:
         for part in groups_of(batch, 1 << 19):
             words = Words(batch[part])
             own = np.full(part.stop - part.start, -np.inf)
-            np.maximum.at(own, words.text, self.window_odds(words, self.vectors(words.word, words.gram)))
+            np.maximum.at(own, words.text, self.window_odds(words))
             odds[part] = np.where(np.isfinite(own), own, odds[part])
         return odds
 
@@ -175,13 +190,12 @@ def row_sums(groups: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(groups, column, n) for column in rows.T], 1).astype(np.float32)
 
 
-def label_odds(texts_of: np.ndarray, bucket: np.ndarray, labels: np.ndarray, bits: int) -> np.ndarray:
+def label_odds(words: Words, bucket: np.ndarray, labels: np.ndarray, bits: int) -> np.ndarray:
     """For each bucket, how much likelier texts with label 1 are to have it, as shrunken log odds."""
-    pairs = np.unique(texts_of.astype(np.int64) << bits | bucket)
-    ones = labels[pairs >> bits] > 0
-    found = pairs & ((1 << bits) - 1)
-    share = [np.bincount(found[ones == y], minlength=1 << bits) + 1.0 for y in (True, False)]
-    return np.log(share[0] / ((labels > 0).sum() + 2)) - np.log(share[1] / ((labels <= 0).sum() + 2))
+    found, ends = np.ones((2, 1 << bits)), np.append(words.text_starts, len(words.word))
+    for label, start, end in zip(labels > 0, ends, ends[1:]):
+        found[int(label), np.unique(bucket[start:end])] += 1
+    return np.log(found[1] / ((labels > 0).sum() + 2)) - np.log(found[0] / ((labels <= 0).sum() + 2))
 
 
 def train(batch: list[str], labels: np.ndarray, epochs: int = 7, rate: float = 0.01, seed: int = 11) -> Network:
@@ -190,20 +204,19 @@ def train(batch: list[str], labels: np.ndarray, epochs: int = 7, rate: float = 0
     labels = np.asarray(labels, dtype=np.float32)
     if not len(batch):
         return net
-    words = Words(batch)
+    words = joined_words(batch)
     if not len(words.text):
         return net
     share = np.clip(labels.mean(), 0.01, 0.99)
     # Vectors start from label statistics in one place, so that a few hundred labels already tell the telling words.
-    text_of_word = np.searchsorted(words.text_starts, np.arange(len(words.word)), "right") - 1
     if 0 < labels.sum() < len(labels):
-        net.p["word"][:, 0] = label_odds(text_of_word, words.word, labels, WORD_BITS)
-        net.p["gram"][:, 0] = label_odds(np.repeat(text_of_word, GRAMS), words.gram.reshape(-1), labels, GRAM_BITS)
+        net.p["word"][:, 0] = label_odds(words, words.word, labels, WORD_BITS)
+        net.p["gram"][:, 0] = label_odds(words, words.gram, labels, GRAM_BITS)
     first = {k: np.zeros_like(v) for k, v in net.p.items()}
     second = {k: np.zeros_like(v) for k, v in net.p.items()}
     for epoch in range(epochs):
         noise = rng.random(len(words.text))
-        rank = noise if epoch < 2 else net.window_odds(words, net.vectors(words.word, words.gram)) + 1e-6 * noise
+        rank = noise if epoch < 2 else net.window_odds(words) + 1e-6 * noise
         order = np.lexsort((-rank, words.text))
         place_in_text = np.arange(len(order)) - np.searchsorted(words.text, words.text[order])
         positive = labels[words.text[order]] > 0
