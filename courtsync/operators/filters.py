@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsync.functions.seasons import label_start_year, parse_game_date
-from courtsync.sources.storage import bounded_broadcast, shared_root
+from courtsync.sources.storage import shared_root
 
 
 def in_season_range(season_label: Column, since: str | None, until: str | None) -> Column:
@@ -37,7 +37,7 @@ def after_watermark(batch: DataFrame, marks: DataFrame, group: str, date_col: st
     """
     d = parse_game_date(F.col(date_col))
     shared_root(batch.sparkSession)
-    small = bounded_broadcast(marks.checkpoint(eager=True), max_rows=100_000)
+    small = marks.checkpoint(eager=True)
     joined = batch.join(small, group, "left")
     mark = F.date_sub(F.col("mark"), lookback_days) if lookback_days else F.col("mark")
     return joined.where(F.col("mark").isNull() | (d > mark)).drop("mark")

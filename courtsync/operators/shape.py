@@ -7,8 +7,6 @@ logic stays inside the JVM and never collects rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +15,6 @@ from courtsync.sources.payloads import (is_boolean_value, is_integer_value, is_n
                                         value_text)
 
 
-def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate batches by column name, keeping duplicates; absent columns become NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def inject_params(names: Column, required: Column) -> tuple[Column, Column]:
     """``(columns, added)``: each required parameter the names lack, put first under its canonical name.
 

@@ -61,12 +61,6 @@ WHERE endpoint_prefix = 'mhl_boxbasicv3'
 """
 
 
-def game_start_year(game_id: Column, pivot: int = 50) -> Column:
-    """Start year from a game id's layout ``{league}{type}{yy}{sequence}``; ``yy`` below ``pivot`` is 20yy."""
-    yy = F.substring(game_id, 3, 2).try_cast("int")
-    return F.when(yy < pivot, yy + 2000).otherwise(yy + 1900)
-
-
 def first_set_rows(t: Tables, endpoint: str) -> DataFrame:
     """Rows of the first result set of each distinct ok response of ``endpoint`` (none when it is empty)."""
     r = distinct_responses(t.responses.where((F.col("endpoint") == endpoint) & (F.col("status") == OK)
@@ -82,9 +76,9 @@ def append_table(spark: SparkSession, root: str, endpoint: str = "boxbasicv3", w
     """Stacking load of an endpoint's first result set, columns matched by canonical name.
 
     Header variants (``gameid``/``game_id``, ``teamid``/``team_id``, ...) land in one
-    column; a missing column is NULL and extra columns do not stop the row. The table is
-    partitioned by league and season and created on first write; responses already
-    stored are skipped.
+    column; a missing column is NULL and extra columns do not stop the row. The endpoint's
+    tables are partitioned by league and created on first write; responses already stored
+    are skipped.
     """
     t = Tables(spark, root)
     rows = first_set_rows(t, endpoint)
@@ -97,12 +91,10 @@ def append_table(spark: SparkSession, root: str, endpoint: str = "boxbasicv3", w
         value_bigint(value_of(h, v, "pts")).alias("pts"),
         F.col("fetched_at").alias("data_collected_date"), "league_id")
     if write:
-        leagues = storage.bounded_broadcast(t.leagues.select("league_id", "season_format"))
-        stored = out.join(leagues, "league_id", "left").withColumn(
-            "season", season_label(game_start_year(F.col("game_id")), F.coalesce("season_format",
-                                                                                   F.lit("two_year"))))
-        storage.append_new(stored.drop("season_format"), f"{storage.warehouse_for(spark, root)}/{endpoint}_a",
-                           ["response_id"], partition_by=["league_id", "season"])
+        # The same writer and layout as a sync, so that either finds what the other has stored.
+        landed = t.responses.where((F.col("endpoint") == endpoint) & (F.col("status") == OK) & F.col("payload").isNotNull())
+        _store_result_sets(spark, distinct_responses(landed, "league_id", "request_key", "payload"),
+                           f"{storage.warehouse_for(spark, root)}/{endpoint}", RUN_TS)
     return out.drop("league_id")
 
 
@@ -166,10 +158,14 @@ def ledger_rows(outcomes: DataFrame, t: Tables, message: Column | None = None,
                 id_column: Column | None = None) -> DataFrame:
     """Failure-ledger rows for outcomes (``endpoint, league_id, request_key, fetched_at, response_id``).
 
-    The prefix is ``{league name lower}_{endpoint}``; the message is the error, or
+    Rows with ``params`` are filed under the id that their request names: a game, else a
+    player, else its key. The prefix is ``{league name lower}_{endpoint}``; the message is the error, or
     ``no data`` when the fetch failed without one.
     """
-    leagues = storage.bounded_broadcast(t.leagues.select("league_id", "league_name"))
+    leagues = t.leagues.select("league_id", "league_name")
+    if id_column is None and "params" in outcomes.columns:
+        named = lambda key: F.try_element_at("params", F.lit(key)).isNotNull()
+        id_column = F.when(named("game_id"), "game_id").when(named("player_id"), "player_id").otherwise("request_key")
     msg = message if message is not None else F.coalesce(F.col("error"), F.lit("no data"))
     return outcomes.join(leagues, "league_id", "left").select(
         F.concat(F.lower("league_name"), F.lit("_"), F.col("endpoint")).alias("endpoint_prefix"),
@@ -201,7 +197,7 @@ def record_failures(spark: SparkSession, root: str, write: bool = True) -> DataF
     new = ledger_rows(failed_outcomes(t.responses), t)
     merged = merge_failures(t.failed_ids, new).select(*LEDGER_COLUMNS)
     if write:
-        storage.write_version(merged, f"{storage.warehouse_for(spark, root)}/ledger_recorded")
+        write_ledger(spark, root, new)
     return merged
 
 
@@ -229,9 +225,9 @@ def replace_slice(spark: SparkSession, root: str, endpoints=SLICE_ENDPOINTS, cur
     """Replacing load for season-level endpoints.
 
     A slice is (endpoint, season, season type). Current-season slices hold only the rows
-    of their latest ok response; past seasons stack every response. Only the touched
-    slice partitions are overwritten (dynamic partition overwrite), so other slices stay
-    intact and a rerun writes the same content.
+    of their latest ok response, which may be none; past seasons stack every response. The
+    table is written as a new version that keeps all slices not touched, so a rerun has the
+    same content.
     """
     t = Tables(spark, root)
     r = distinct_responses(t.responses.where(F.col("endpoint").isin(*endpoints) & (F.col("status") == OK)
@@ -257,8 +253,12 @@ def replace_slice(spark: SparkSession, root: str, endpoints=SLICE_ENDPOINTS, cur
                       .alias("team_id"))
     if write:
         target = f"{storage.warehouse_for(spark, root)}/season_slices"
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*slice_key).parquet(target)
+        stored, whole = storage.read_current(spark, target), out
+        if stored is not None:
+            touched = kept.select(*[F.col(k).alias(f"_{k}") for k in slice_key]).distinct()
+            same = [stored[k].eqNullSafe(touched[f"_{k}"]) for k in slice_key]
+            whole = stored.join(touched, same, "left_anti").unionByName(out)
+        storage.write_version(whole, target)
     return out
 
 
@@ -410,9 +410,8 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
     Column names are canonical; for per-game endpoints (``add_game_id``) ``game_id`` is
     added from the request when a set lacks it; ``data_collected_date`` is stamped
     unless present. Columns are typed: a stored table keeps its types and gains new
-    columns as nullable; a new table takes the types inferred over this batch. Rows
-    with a value that does not fit its column's type go to ``{table}_rejects`` with
-    their raw values instead of losing it. Only distinct header lists and one row per
+    columns as nullable; a new table takes the types inferred over this batch. A value
+    that does not fit its column's type stays with its row, as text in ``unfit_values``. Only distinct header lists and one row per
     column reach the driver. Responses already stored are skipped.
 
     With ``single_table`` only the first non-empty result set of each response is
@@ -467,10 +466,9 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
             from_request = F.try_element_at("params", F.lit(injected[c])).try_cast(kinds.get(c, "string"))
             return F.when(F.array_contains("names", F.lit(c)), typed).otherwise(from_request)
         typed = [stored(c).alias(c) for c in data]
-        misfit = F.lit(False)
-        for c in data:
-            v = value(c)
-            misfit = misfit | (~is_null_value(v) & typed_value(v, kinds.get(c, "string")).isNull())
+        unfit = F.map_filter(F.map_from_arrays(F.array(*map(F.lit, data)), F.array(*[
+            F.when(~is_null_value(value(c)) & typed_value(value(c), kinds.get(c, "string")).isNull(), value(c).cast("string"))
+            for c in data])), lambda _, v: v.isNotNull()) if data else F.create_map().cast("map<string,string>")
         game_id = F.when(F.array_contains("names", F.lit("game_id")), value("game_id").cast("string")) \
             .otherwise(F.col("request_key"))
         stamped = F.when(F.array_contains("names", F.lit("data_collected_date")),
@@ -483,13 +481,8 @@ def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: s
         game_cols = [game_id.alias("game_id")] if add_game_id else []
         rows = part.select("response_id", F.col("row_pos").cast("int").alias("row_pos"), *game_cols,
                            *typed, *extra, stamped.alias("data_collected_date"), "league_id",
-                           misfit.alias("_misfit"),
-                           F.to_json(F.transform("values", lambda x: x.cast("string"))).alias("_raw"))
-        storage.append_new(rows.where(~F.col("_misfit")).drop("_misfit", "_raw"), table, ["response_id"],
-                           partition_by=["league_id"])
-        storage.append_new(rows.where(F.col("_misfit")).select("response_id", "row_pos", "league_id",
-                                                                F.col("_raw").alias("raw_values")),
-                           f"{table}_rejects", ["response_id", "row_pos"])
+                           F.when(F.size(unfit) > 0, unfit).alias("unfit_values"))
+        storage.append_new(rows, table, ["response_id"], partition_by=["league_id"])
 
 
 def sync_per_game_endpoint(spark: SparkSession, root: str, endpoint: str = "boxbasicv3",

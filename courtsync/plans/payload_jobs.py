@@ -239,8 +239,8 @@ def route_result_sets(spark: SparkSession, root: str) -> DataFrame:
     sets = explode_positions(landed.withColumn("_first", first_nonempty_position(F.col("_rs"))), F.col("_rs"),
                              "response_id", "endpoint", "league_id", "_first", pos="pos", value="_set") \
         .select("*", F.coalesce(F.size("_set.rows"), F.lit(0)).alias("n_rows")).where(F.col("n_rows") > 0)
-    leagues = storage.bounded_broadcast(t.leagues.select("league_id", "league_name"))
-    specs = storage.bounded_broadcast(t.endpoint_specs.select("endpoint", "master"))
+    leagues = t.leagues.select("league_id", "league_name")
+    specs = t.endpoint_specs.select("endpoint", "master")
     joined = sets.join(leagues, "league_id", "left").join(specs, "endpoint", "left")
     league = F.lower(F.col("league_name"))
     is_master = F.col("master").isNotNull()
@@ -307,7 +307,7 @@ def inject_params(spark: SparkSession, root: str, endpoint: str = "playerdashspl
     t = Tables(spark, root)
     sets = _ok_sets(t, "endpoint", "params", endpoint=endpoint, detail="rows", dedupe=False) \
         .where(F.col("n_rows") > 0)
-    specs = storage.bounded_broadcast(t.endpoint_specs.select("endpoint", "required_params"))
+    specs = t.endpoint_specs.select("endpoint", "required_params")
     joined = sets.join(specs, "endpoint", "left")
     names = normalize_columns("headers")
     columns, added = inject_expr(names, F.col("required_params"))
@@ -442,8 +442,7 @@ def validate_requests(spark: SparkSession, root: str, write: bool = True) -> Dat
     if write:
         rejects = judged.where(F.col("reason").isNotNull())
         write_ledger(spark, root, ledger_rows(rejects, t, message=F.concat(F.lit("invalid request: "),
-                                                                            F.col("reason"))),
-                     name="ledger_rejected_requests")
+                                                                            F.col("reason"))))
     return judged.select("response_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
@@ -471,7 +470,7 @@ def complete_params(spark: SparkSession, root: str, league_id: str = "01",
     """
     t = Tables(spark, root)
     r = distinct_responses(t.responses, "endpoint", "params")
-    specs = storage.bounded_broadcast(t.endpoint_specs.select("endpoint", "required_params"))
+    specs = t.endpoint_specs.select("endpoint", "required_params")
     p = F.col("params")
     league_key = F.when(has_param(p, "league_id_nullable"), F.lit("league_id_nullable")).otherwise(F.lit("league_id"))
     without_league = F.map_filter(p, lambda k, v: k != league_key)
@@ -540,7 +539,7 @@ def name_result_sets(spark: SparkSession, root: str, declared: DataFrame | None
                         F.coalesce(F.size(s["rows"]), F.lit(0)).alias("n_rows"),
                         F.when(idx > 0, F.concat_ws(" ", F.array_distinct(texts))).alias("group_values"))
 
-    joined = landed.join(storage.bounded_broadcast(declared), "endpoint", "left")
+    joined = landed.join(declared, "endpoint", "left")
     named = joined.select("response_id", "endpoint", F.col("_rs"),
                           names_for(F.transform("_rs", features),
                                     F.coalesce(F.col("declared"),

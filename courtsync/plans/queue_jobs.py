@@ -6,7 +6,7 @@ jobs only decide, as DataFrame operations, which rows to append to the job log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsync.functions.keys import run_arg
@@ -66,16 +66,16 @@ def batch_counts(decisions: DataFrame) -> DataFrame:
                                              F.count_if(~F.col("added")).alias("skipped"))
 
 
-def append_pending(jobs: DataFrame, job_log_path: str, created_col: str, key: list[str]) -> None:
-    """Append ``jobs`` (endpoint_name, extra_args, ...) to a job log folder as pending rows.
+def append_pending(t: Tables, jobs: DataFrame, job_log_path: str, created: Column) -> None:
+    """Append ``jobs`` (endpoint_name, extra_args) to the job log as pending rows.
 
-    Rows already appended under the same ``key`` are not appended again. Ids are made
-    unique above the largest id of the folder without a global sort.
+    Work already in the log is not added again. Ids are unique and lie above the largest
+    id of the stored job log and of the rows added since, without a global sort.
     """
     spark = jobs.sparkSession
-    base = 0
+    base = t.job_queue.agg(F.max("id")).first()[0] or 0
     if storage.exists(spark, job_log_path):
-        base = spark.read.parquet(job_log_path).agg(F.max("id")).first()[0] or 0
+        base = max(base, spark.read.parquet(job_log_path).agg(F.max("id")).first()[0] or 0)
     log_cols = {
         "id": F.lit(base + 1) + F.monotonically_increasing_id(),
         "endpoint_name": F.col("endpoint_name"),
@@ -85,11 +85,9 @@ def append_pending(jobs: DataFrame, job_log_path: str, created_col: str, key: li
         "started_at": F.lit(None).cast("timestamp_ntz"),
         "completed_at": F.lit(None).cast("timestamp_ntz"),
         "error_message": F.lit(None).cast("string"),
-        "created_at": F.col(created_col),
+        "created_at": created,
     }
-    extra = [k for k in key if k not in log_cols]
-    rows = jobs.select(*[c.alias(n) for n, c in log_cols.items()], *extra)
-    storage.append_new(rows, job_log_path, key)
+    storage.append_new(jobs.select(*[c.alias(n) for n, c in log_cols.items()]), job_log_path, ["endpoint_name", "extra_args"])
 
 
 def dedupe_requests(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
@@ -100,7 +98,7 @@ def dedupe_requests(spark: SparkSession, root: str, write: bool = True) -> DataF
     decisions = decide_submissions(t.job_submissions, t.job_queue)
     if write:
         wh = storage.warehouse_for(spark, root)
-        append_pending(decisions.where("added"), f"{wh}/job_queue_added", "submitted_at", ["submission_id"])
+        append_pending(t, decisions.where("added"), f"{wh}/job_queue", F.col("submitted_at"))
         storage.write_version(batch_counts(decisions), f"{wh}/submission_counts")
     return decisions.select("submission_id", "batch_id", "added")
 
@@ -153,8 +151,7 @@ def enqueue_sharded_jobs(spark: SparkSession, root: str, write: bool = True) ->
     kept = decided.where(F.col("_open").isNull()).drop("_open")
     if write:
         wh = storage.warehouse_for(spark, root)
-        stamped = kept.withColumn("_created", F.lit(None).cast("timestamp_ntz"))
-        append_pending(stamped, f"{wh}/job_queue_sharded", "_created", ["endpoint_name", "extra_args"])
+        append_pending(t, kept, f"{wh}/job_queue", F.localtimestamp())
         counts = decided.agg(F.count_if(F.col("_open").isNull()).alias("added"),
                              F.count_if(F.col("_open")).alias("skipped"))
         storage.write_version(counts, f"{wh}/sharded_job_counts")

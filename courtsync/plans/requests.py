@@ -23,7 +23,7 @@ from courtsync.operators.gaps import distinct_keys
 from courtsync.plans.audit_jobs import request_outcomes, summarize_requests
 from courtsync.plans.load_jobs import _store_result_sets, ledger_rows, upsert_masters, write_ledger
 from courtsync.sources import storage
-from courtsync.sources.fetch import RetryPolicy, fetch_requests, land_outcomes, request_identity
+from courtsync.sources.fetch import RetryPolicy, fetch_requests, land_outcomes
 from courtsync.sources.payloads import OK
 from courtsync.sources.tables import Tables
 
@@ -57,7 +57,7 @@ def wanted_requests(t: Tables, endpoints: list[str], required: list[str], master
     configuration list; grids are built with ``explode`` per entity row, never a join.
     """
     shape = _shape_of(required, master, combination_type)
-    leagues = storage.bounded_broadcast(t.leagues.select("league_id", "season_format"))
+    leagues = t.leagues.select("league_id", "season_format")
     season = _season_spelling(required)
 
     def seasons(df: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _shape_of(required: list[str], master: str | None, combination_type: str | N
     return "none"
 
 
-GAP_KEY = ["endpoint", "league_id", "request_key", "slice_type"]
+GAP_KEY = ["endpoint", "league_id", "request_key", "slice_type", "team"]
 
 
 def _slice_type(params: Column) -> Column:
@@ -138,14 +138,20 @@ def _slice_type(params: Column) -> Column:
     return F.coalesce(F.try_element_at(params, F.lit("season_type")), F.lit(""))
 
 
+def _team(params: Column) -> Column:
+    """The team of a request that names a player too: its key holds player and season only."""
+    team = F.when(F.try_element_at(params, F.lit("player_id")).isNotNull(), F.try_element_at(params, F.lit("team_id")))
+    return F.coalesce(team, F.lit(""))
+
+
 def collected_keys(t: Tables, landed: DataFrame | None = None) -> DataFrame:
     """Requests already collected, by ``GAP_KEY``: ok responses with rows, and stored per-game detail."""
     responses = t.responses if landed is None else \
         t.responses.unionByName(landed.select(*t.responses.columns))
-    ok = request_outcomes(responses.where(F.col("status") == OK).withColumn("slice_type", _slice_type(F.col("params"))),
-                          GAP_KEY).where("processed").drop("processed")
+    ok = request_outcomes(responses.where(F.col("status") == OK).withColumn("slice_type", _slice_type(F.col("params")))
+                          .withColumn("team", _team(F.col("params"))), GAP_KEY).where("processed").drop("processed")
     detail = t.boxscore_rows.select("endpoint", "league_id", F.col("gameid").alias("request_key"),
-                                    F.lit("").alias("slice_type"))
+                                    F.lit("").alias("slice_type"), F.lit("").alias("team"))
     return ok.unionByName(detail).distinct()
 
 
@@ -170,11 +176,13 @@ def request_backlog(spark: SparkSession, root: str, endpoints: list[str] | None
     season_types = [(r["season_type"], r["first_year"]) for r in
                     t.season_types.where("in_game_grid").select("season_type", "first_year").collect()]
     groups: dict[tuple, list[str]] = {}
-    typed = []
+    typed, by_team = [], []
     for spec in specs.collect():
         required = list(spec["required_params"] or [])
         if "season_type" in required or spec["master"] == "games":
             typed.append(spec["endpoint"])
+        if {"player_id", "team_id"} <= set(required):
+            by_team.append(spec["endpoint"])
         signature = (tuple(sorted(set(required))), spec["master"], spec["combination_type"])
         groups.setdefault(signature, []).append(spec["endpoint"])
     parts = []
@@ -188,16 +196,21 @@ def request_backlog(spark: SparkSession, root: str, endpoints: list[str] | None
     wanted = parts[0]
     for p in parts[1:]:
         wanted = wanted.unionByName(p)
-    wanted = wanted.withColumn("slice_type", _slice_type(F.col("params")))
-    # Only endpoints that take a season type tell slices apart by it.
+    # Only endpoints that take a season type or a player's team tell requests apart by it.
+    wanted = wanted.withColumn("slice_type", _slice_type(F.col("params"))) \
+        .withColumn("team", F.when(F.col("endpoint").isin(*by_team), _team(F.col("params"))).otherwise(F.lit("")))
     collected = collected_keys(t, landed).withColumn(
-        "slice_type", F.when(F.col("endpoint").isin(*typed), F.col("slice_type")).otherwise(F.lit(""))).distinct()
-    gaps = wanted.join(collected, GAP_KEY, "left_anti").drop("slice_type")
+        "slice_type", F.when(F.col("endpoint").isin(*typed), F.col("slice_type")).otherwise(F.lit(""))).withColumn(
+        "team", F.when(F.col("endpoint").isin(*by_team), F.col("team")).otherwise(F.lit(""))).distinct()
+    # Written once: the anti join is planned into every part of the union and would parse the payloads for each.
+    storage.shared_root(spark)
+    collected = collected.checkpoint(eager=True)
+    gaps = wanted.join(collected, GAP_KEY, "left_anti").drop("slice_type", "team")
     if since is not None or until is not None:
         season = request_season(F.col("params"))
         gaps = gaps.where(season.isNull() | in_season_range(season, since, until))
     if exclude_failed:
-        leagues = storage.bounded_broadcast(t.leagues.select("league_id", "league_name"))
+        leagues = t.leagues.select("league_id", "league_name")
         failed = t.failed_ids.select("endpoint_prefix", F.col("id_value").alias("request_key")).distinct()
         gaps = gaps.join(leagues, "league_id", "left") \
             .withColumn("endpoint_prefix", F.concat(F.lower("league_name"), F.lit("_"), F.col("endpoint"))) \
@@ -228,16 +241,16 @@ def _grid_types(t: Tables) -> list[tuple[str, int | None]]:
 def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Callable[[str, dict], str],
                   run_id: str, partitions: int = 8, policy: RetryPolicy = RetryPolicy(),
                   sleep: Callable[[float], None] | None = None, run_ts: dt.datetime | None = None,
-                  max_requests: int | None = None) -> DataFrame:
+                  only: Column | None = None) -> DataFrame:
     """Bring one endpoint up to date end to end; returns the run summary of this run.
 
     Gaps -> requests -> completed parameters -> validation (rejects to the ledger) ->
     fetch -> landed outcomes -> stored result sets -> failures to the ledger. Landed
     outcomes of earlier runs count as collected, so a second run fetches nothing.
 
-    ``max_requests`` caps one run (a trial run, or a bounded batch of work): the first
-    requests in key order are taken with a per-partition top-k, the rest stay in the
-    backlog for the next run.
+    Every landed ok response that is not stored yet is stored, so a run that stopped after
+    landing is made good by the next. ``only`` restricts the run to requests for which that
+    condition holds, for a trial; the others stay in the backlog.
 
     A master endpoint is refreshed instead: every request of its grid is fetched, and
     the first non-empty result set of each response is appended to
@@ -256,15 +269,18 @@ def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Call
         backlog = complete_request_params(wanted)
     else:
         backlog = complete_request_params(request_backlog(spark, root, [endpoint], landed))
-    if max_requests is not None:
-        backlog = backlog.orderBy("request_key", "league_id", request_identity("params")).limit(max_requests)
+    if only is not None:
+        backlog = backlog.where(only)
     judged = backlog.withColumn("reason", request_rejection(F.col("params")))
     rejected = judged.where(F.col("reason").isNotNull())
     valid = judged.where(F.col("reason").isNull()).drop("reason")
     outcomes = fetch_requests(valid, transport, partitions, policy, sleep or _time.sleep)
     this_run = land_outcomes(outcomes, landed_path, run_id).where(F.col("endpoint") == endpoint)
     stamp_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ok = this_run.where(F.col("status") == OK)
+    ok = spark.read.parquet(landed_path).where((F.col("endpoint") == endpoint) & (F.col("status") == OK))
+    tables = [f"{wh}/master_{spec['master']}_fetched"] if spec["master"] is not None else storage.family_tables(spark, wh, endpoint)
+    for table in filter(lambda path: storage.exists(spark, path), tables):
+        ok = ok.join(spark.read.parquet(table).select("response_id").distinct(), "response_id", "left_anti")
     if spec["master"] is not None:
         _store_result_sets(spark, ok, f"{wh}/{endpoint}", stamp_ts,
                            single_table=f"{wh}/master_{spec['master']}_fetched",
@@ -272,13 +288,13 @@ def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Call
     else:
         _store_result_sets(spark, ok, f"{wh}/{endpoint}", stamp_ts)
     failures = this_run.where(F.col("status") != OK).select("endpoint", "league_id", "request_key", "error",
-                                                            "fetched_at", "response_id")
+                                                            "fetched_at", "response_id", "params")
     stamp = F.lit(run_ts).cast("timestamp_ntz") if run_ts else F.localtimestamp()
     rejects = rejected.select("endpoint", "league_id", "request_key",
                               F.concat(F.lit("invalid request: "), "reason").alias("error"),
                               stamp.cast("timestamp_ntz").alias("fetched_at"),
-                              F.lit(None).cast("long").alias("response_id"))
-    write_ledger(spark, root, ledger_rows(failures.unionByName(rejects), t, id_column=F.lit("request_key")))
+                              F.lit(None).cast("long").alias("response_id"), "params")
+    write_ledger(spark, root, ledger_rows(failures.unionByName(rejects), t))
     return summarize_requests(request_outcomes(this_run))
 
 
@@ -325,7 +341,7 @@ def refresh_masters_from_api(spark: SparkSession, root: str, transport: Callable
             if current is not None:
                 fetched = after_watermark(fetched, watermarks(current, "league_id", "gamedate"), "league_id",
                                           "gamedate", lookback_days)
-        batches[spec["master"]] = (fetched.drop("response_id", "row_pos"), [*keys, "league_id"])
+        batches[spec["master"]] = (fetched.drop("response_id", "row_pos", "unfit_values"), [*keys, "league_id"])
     if not batches:
         return spark.createDataFrame([], "master string, league_id string, keys bigint, latest_update timestamp_ntz")
     return upsert_masters(spark, batches, f"{wh}/api")

@@ -101,12 +101,6 @@ def decode_result_sets(responses: DataFrame, *carry: str, detail: str = "values"
     )
 
 
-def decode_rows(result_sets: DataFrame, *carry: str) -> DataFrame:
-    """One row per payload row of each result set: ``row_pos`` and ``values`` (array of variant)."""
-    keep = [c for c in result_sets.columns if c in carry or c in ("response_id", "pos", "headers")]
-    return explode_positions(result_sets, F.col("rows"), *keep, pos="row_pos", value="values")
-
-
 def value_of(headers: Column, values: Column, *names: str) -> Column:
     """Value (variant) of the first header among ``names`` (lower-case compare), NULL if absent."""
     low = F.transform(headers, lambda h: F.lower(h))

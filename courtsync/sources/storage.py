@@ -123,17 +123,6 @@ def family_tables(spark: SparkSession, warehouse: str, endpoint: str) -> list[st
                   if st.isDirectory() and pattern.match(st.getPath().getName()))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave the join to the planner.
-
-    Meant for configuration tables (leagues, season types, the endpoint catalog) whose
-    size is fixed by design; the count is checked so that a larger one falls back to a
-    shuffle join instead of exhausting executor memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet.
 
@@ -153,79 +142,25 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     writer.parquet(path)
 
 
-BUCKET = "_bucket"
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Keep what one micro-batch adds to a state table, in a folder of its own.
 
-
-def bucket_of(keys: list[str], buckets: int):
-    """Hash bucket of a key tuple, the partition column of bucketed state tables."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    A replayed batch writes the same rows to the same folder again, and a folder that a
+    stop left half-written is replaced by that replay. No other batch's rows are touched.
+    """
+    shared_root(rows.sparkSession)
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
-def _bucket_count_file(spark: SparkSession, table: str):
-    jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, table)
-    return fs, jvm.org.apache.hadoop.fs.Path(f"{table}/_bucket_count")
+def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of all finished batches of a state table, or None before the first."""
+    fs, hpath = _fs(spark, table)
+    if not fs.exists(hpath):
+        return None
+    done = [str(st.getPath()) for st in fs.listStatus(hpath) if st.isDirectory() and exists(spark, f"{st.getPath()}/_SUCCESS")]
+    return spark.read.parquet(*sorted(done)) if done else None
 
 
-def stored_bucket_count(spark: SparkSession, table: str) -> int | None:
-    """Bucket count recorded when a bucketed state table was first written."""
-    fs, path = _bucket_count_file(spark, table)
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        return int(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
-    finally:
-        stream.close()
-
-
-def _record_bucket_count(spark: SparkSession, table: str, buckets: int) -> None:
-    fs, path = _bucket_count_file(spark, table)
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray(str(buckets).encode()))
-    finally:
-        out.close()
-
-
-def merge_touched_buckets(rows: DataFrame, table: str, keys: list[str], merge, buckets: int | None = None) -> None:
-    """Merge ``rows`` into a keyed state table, rewriting only the hash buckets they touch.
-
-    ``merge(old_and_new) -> DataFrame`` must be idempotent and order-independent (for
-    example "latest per key" or "distinct"), so a replayed batch, or a bucket already
-    rewritten before a failure, ends in the same state. The touched buckets are read,
-    merged and staged in the shared folder, then swapped in with dynamic partition
-    overwrite; other buckets are not read or written.
-
-    The bucket count defaults to the session's shuffle parallelism (sized to the data on
-    a cluster). It is recorded with the table on its first write and read back by every
-    later batch, so a key never moves between buckets.
-    """
-    spark = rows.sparkSession
-    shared_root(spark)
-    recorded = stored_bucket_count(spark, table)
-    if recorded is not None:
-        buckets = recorded
-    elif buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    incoming = rows.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    combined = incoming
-    if recorded is not None and exists(spark, table):
-        old = spark.read.schema(incoming.schema).parquet(table).where(F.col(BUCKET).isin(*touched))
-        combined = old.unionByName(incoming)
-    merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
-    # One task per bucket, so each rewritten bucket is one file rather than one per task.
-    staged = merged.repartition(BUCKET).checkpoint(eager=True)
-    if recorded is None:
-        _record_bucket_count(spark, table, buckets)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
-
-
-def read_state(spark: SparkSession, table: str) -> DataFrame | None:
-    """A bucketed state table without its bucket column, or None before its first batch."""
-    if not exists(spark, table):
-        return None
-    return spark.read.parquet(table).drop(BUCKET)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

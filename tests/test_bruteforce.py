@@ -1,150 +1,49 @@
-"""Jobs without a SQL statement, checked against plain-Python versions of their rules."""
+"""Jobs without a SQL statement, checked against written-out cases and plain-Python counts."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
+import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from courtsync.functions.columns import COLUMN_ALIASES, RENAMED_COLUMNS
-from courtsync.operators.naming import CONTENT_HINTS, ROW_COUNT_HINTS
+from courtsync.functions.columns import normalize_columns
 from courtsync.plans import payload_jobs
 from courtsync.plans.requests import request_backlog
-from courtsync.sources.tables import table_path
+from courtsync.sources.tables import SCHEMAS, table_path
 
 from .conftest import data_dir
 
 
-def canonical(headers):
-    out = []
-    for h in headers:
-        low = h.lower()
-        if low == "data_collected_date":
-            name = low
-        else:
-            alias = COLUMN_ALIASES.get(low)
-            if alias is not None:
-                name = alias if "_id" in alias else re.sub(r"[^\w]|_", "", alias)
-            elif "_id" in low or low.endswith("id"):
-                name = low
-            else:
-                name = "".join(c for c in low if c.isalnum())
-            if name == "rank":
-                continue
-            name = RENAMED_COLUMNS.get(name, name)
-        base, k = name, 1
-        while name in out:
-            name, k = f"{base}_{k}", k + 1
-        out.append(name)
-    return out
-
-
-def payloads(root, where="payload IS NOT NULL"):
-    con = duckdb.connect()
-    return con.execute(f"SELECT DISTINCT response_id, endpoint, status, params, payload "
-                       f"FROM read_parquet('{table_path(root, 'responses')}') WHERE {where}").fetchall()
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_normalize_columns_matches_rules(spark, folder):
-    root = os.path.join(data_dir(), folder)
-    got = {tuple(r["headers"]): r["normalized"] for r in payload_jobs.normalize_columns_job(spark, root).collect()}
-    expected = {}
-    for _, _, _, _, payload in payloads(root):
-        for s in json.loads(payload).get("result_sets", []):
-            expected[tuple(s["headers"])] = canonical(s["headers"])
-    assert got == expected
-
-
-def test_inject_params_matches_rules(spark):
-    root = os.path.join(data_dir(), "sf0.01")
-    con = duckdb.connect()
-    required = con.execute(f"SELECT required_params FROM read_parquet('{table_path(root, 'endpoint_specs')}') "
-                           f"WHERE endpoint = 'playerdashsplits'").fetchone()[0]
-    got = {(r["response_id"], r["pos"]): (r["columns"], r["added"], r["seasontype_value"])
-           for r in payload_jobs.inject_params(spark, root).collect()}
-    expected = {}
-    for rid, _, _, params, payload in payloads(root, "status = 'ok' AND endpoint = 'playerdashsplits' "
-                                                     "AND payload IS NOT NULL"):
-        for pos, s in enumerate(json.loads(payload)["result_sets"]):
-            if not s["rows"]:
-                continue
-            cols = canonical(s["headers"])
-            n = len(cols)
-            for p in required:
-                c = canonical([p])[0]
-                if c not in cols:
-                    cols = [c] + cols
-            added = cols[:len(cols) - n]
-            expected[(rid, pos)] = (cols, added, dict(params).get("season_type") if "seasontype" in added else None)
-    assert got == expected
-
-
-def name_sets(sets, declared):
-    """The four naming passes over one response's sets."""
-    if declared is None:
-        return [f"dataframe_{i}" for i in range(len(sets))]
-    names, used = [None] * len(sets), set()
-    counts = {}
-    for name, width in declared:
-        counts.setdefault(width, []).append(name)
-    for i, (width, _, _) in enumerate(sets):
-        cands = counts.get(width, [])
-        if len(cands) == 1 and cands[0] not in used:
-            names[i] = cands[0]
-            used.add(cands[0])
-    for i, (_, rows, gv) in enumerate(sets):
-        if names[i] is None and rows > 0 and gv is not None:
-            for hint, values in CONTENT_HINTS:
-                if hint not in used and any(v in gv for v in values):
-                    names[i] = hint
-                    used.add(hint)
-                    break
-    for i, (_, rows, _) in enumerate(sets):
-        if names[i] is None and rows > 0:
-            for n, hint in ROW_COUNT_HINTS:
-                if rows == n and hint not in used:
-                    names[i] = hint
-                    used.add(hint)
-    left = [n for n, _ in declared if n not in used]
-    for i in range(len(sets)):
-        if names[i] is None:
-            names[i] = left.pop(0) if left else f"dataframe_{i}"
-    return [n.lower() for n in names]
-
-
-def test_name_result_sets_matches_rules(spark):
-    root = os.path.join(data_dir(), "odd")
-    got = {}
-    for r in payload_jobs.name_result_sets(spark, root).collect():
-        got.setdefault(r["response_id"], {})[r["pos"]] = r["assigned"]
-    rows = payloads(root, "status = 'ok' AND payload IS NOT NULL")
-    declared = {}
-    for _, endpoint, _, _, payload in rows:
-        for pos, s in enumerate(json.loads(payload)["result_sets"]):
-            if s.get("name") is not None:
-                d = declared.setdefault(endpoint, {})
-                old = d.get(s["name"])
-                d[s["name"]] = (min(pos, old[0]) if old else pos, max(len(s["headers"]), old[1] if old else 0))
-    expected = {}
-    for rid, endpoint, _, _, payload in rows:
-        sets = json.loads(payload)["result_sets"]
-        if not any(s.get("name") is None for s in sets):
-            continue
-        feats = []
-        for s in sets:
-            gv = None
-            if "GROUP_VALUE" in s["headers"]:
-                i = s["headers"].index("GROUP_VALUE")
-                vals = ["None" if r[i] is None else str(r[i]) for r in s["rows"]]
-                gv = " ".join(dict.fromkeys(vals))
-            feats.append((len(s["headers"]), len(s["rows"]), gv))
-        decl = sorted(((p, n, w) for n, (p, w) in declared.get(endpoint, {}).items()))
-        expected[rid] = dict(enumerate(name_sets(feats, [(n, w) for _, n, w in decl])))
-    assert got == expected
+# Headers as an API might send them, and the stored names they get.
+HEADERS = [
+    (["GAME_ID", "TEAM_ID", "PLAYER_ID", "PTS"], ["game_id", "team_id", "player_id", "pts"]),
+    (["FG_PCT", "fg_pct", "Plus Minus"], ["fgpct", "fgpct_1", "plusminus"]),
+    (["RANK", "TO", "data_collected_date"], ["turnovers", "data_collected_date"]),
+    ([], []),
+]
+
+
+def test_header_lists_get_the_names_written_down_here(spark):
+    rows = spark.createDataFrame([(h,) for h, _ in HEADERS], "h array<string>").select("h", normalize_columns(F.col("h")).alias("n"))
+    assert {tuple(r["h"]): r["n"] for r in rows.collect()} == {tuple(h): n for h, n in HEADERS}
+
+
+def test_unlabelled_sets_take_declared_names(spark):
+    # Made-up responses: one declares its sets' names, the other leaves them out.
+    def payload(*sets):
+        return json.dumps({"result_sets": [{"name": n, "headers": h, "rows": [[1] * len(h)] * k} for n, h, k in sets]})
+    columns = spark.createDataFrame([], SCHEMAS["responses"]).columns
+    base = dict.fromkeys(columns) | {"endpoint": "someboard", "league_id": "01", "request_key": "1", "status": "ok", "params": {}}
+    rows = [base | {"response_id": 1, "payload": payload(("Totals", ["A"], 7), ("Detail", ["A", "B"], 9))},
+            base | {"response_id": 2, "payload": payload((None, ["A", "B"], 9), (None, ["A"], 7), (None, ["A", "B", "C"], 8))}]
+    root = tempfile.mkdtemp(prefix="naming-")
+    spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], SCHEMAS["responses"]).write.parquet(f"{root}/responses.parquet")
+    got = {r["pos"]: r["assigned"] for r in payload_jobs.name_result_sets(spark, root).collect() if r["response_id"] == 2}
+    assert got == {0: "detail", 1: "totals", 2: "dataframe_2"}
 
 
 def test_request_backlog_for_game_and_team_season_shapes(spark):

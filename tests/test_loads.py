@@ -100,14 +100,14 @@ def test_replace_slice_rerun_keeps_other_partitions(spark):
     root = os.path.join(data_dir(), "odd")
     target = f"{storage.warehouse_for(spark, root)}/season_slices"
     first = load_jobs.replace_slice(spark, root)
-    stored = rows_of_spark(spark.read.parquet(target).select("endpoint", "season", "response_id", "row_pos"))
+    stored = rows_of_spark(storage.read_current(spark, target).select("endpoint", "season", "response_id", "row_pos"))
     load_jobs.replace_slice(spark, root, endpoints=("statleaders",))
     load_jobs.replace_slice(spark, root)
-    assert rows_of_spark(spark.read.parquet(target).select("endpoint", "season", "response_id", "row_pos")) == stored
+    assert rows_of_spark(storage.read_current(spark, target).select("endpoint", "season", "response_id", "row_pos")) == stored
     assert len(stored) == first.count()
 
 
-def test_stored_tables_keep_types_and_reject_misfits(spark):
+def test_stored_tables_keep_types_and_every_row(spark):
     import datetime as dt
     import tempfile
 
@@ -123,11 +123,10 @@ def test_stored_tables_keep_types_and_reject_misfits(spark):
     _store_result_sets(spark, first, prefix, dt.datetime(2025, 7, 1))
     stored = spark.read.parquet(f"{prefix}_a")
     assert dict(stored.dtypes)["pts"] == "bigint" and dict(stored.dtypes)["fgpct"] == "double"
-    second = spark.createDataFrame([outcome(2, [["0022400001", "DNP", 0.25], ["0022400001", 9, 0.1]])], schema)
+    second = spark.createDataFrame([outcome(2, [["0022400001", "DNP", 0.25], ["0022400001", 9, 0.1], ["0022400001", 7.5, 0.1]])], schema)
     _store_result_sets(spark, second, prefix, dt.datetime(2025, 7, 2))
-    assert spark.read.parquet(f"{prefix}_a").where("response_id = 2").count() == 1
-    rejects = spark.read.parquet(f"{prefix}_a_rejects").collect()
-    assert len(rejects) == 1 and "DNP" in rejects[0]["raw_values"]
+    rows = spark.read.parquet(f"{prefix}_a").where("response_id = 2").orderBy("row_pos").collect()
+    assert [(r["pts"], r["unfit_values"]) for r in rows] == [(None, {"pts": "DNP"}), (9, None), (None, {"pts": "7.5"})]
 
 
 def test_watermark_lookback_takes_late_rows_again(spark):
@@ -210,8 +209,13 @@ def test_queue_decisions_are_counted(spark):
     kept = queue_jobs.enqueue_sharded_jobs(spark, root)
     row = storage.read_current(spark, f"{wh}/sharded_job_counts").first()
     assert row["added"] == kept.count()
-    appended = spark.read.parquet(f"{wh}/job_queue_added")
-    assert appended.where("status = 'pending'").count() == decisions.where("added").count()
+    log = spark.read.parquet(f"{wh}/job_queue")
+    last = spark.read.parquet(os.path.join(root, "job_queue.parquet")).agg(F.max("id")).first()[0]
+    ids = [r["id"] for r in log.collect()]
+    assert len(set(ids)) == len(ids) and min(ids) > last and log.where("created_at IS NULL OR status != 'pending'").count() == 0
+    wanted = decisions.where("added").join(spark.read.parquet(os.path.join(root, "job_submissions.parquet")).drop("batch_id"), "submission_id") \
+        .select("endpoint_name", "extra_args").unionByName(kept.select("endpoint_name", "extra_args")).distinct()
+    assert rows_of_spark(log.select("endpoint_name", "extra_args")) == rows_of_spark(wanted)
 
 
 def test_family_keys_skip_tables_without_the_key_and_longer_names(spark):
@@ -237,8 +241,64 @@ def test_trial_sync_takes_the_first_requests_and_leaves_the_rest(spark):
     root = os.path.join(data_dir(), "odd")
     before = sorted(r["request_key"] for r in request_backlog(spark, root, ["boxadvancedv3"]).collect())
     summary = sync_endpoint(spark, root, "boxadvancedv3", BoxTransport(), "trial-1", partitions=2,
-                            sleep=lambda s: None, max_requests=3).collect()
+                            sleep=lambda s: None, only=F.col("request_key").isin(before[:3])).collect()
     assert sum(r["attempted"] for r in summary) == min(3, len(before))
     wh = storage.warehouse_for(spark, root)
     landed = storage.read_partitioned(spark, f"{wh}/landed_responses").where("run_id = 'trial-1'")
     assert sorted(r[0] for r in landed.select("request_key").collect()) == before[:3]
+
+
+def test_landed_but_unstored_responses_are_stored_by_the_next_run(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    wh = storage.warehouse_for(spark, root)
+    from courtsync.plans.requests import complete_request_params
+    from courtsync.sources.fetch import fetch_requests, land_outcomes
+    backlog = complete_request_params(request_backlog(spark, root, ["boxhustlev2"])).limit(5)
+    # A run that stops here has landed its answers and stored nothing.
+    landed = land_outcomes(fetch_requests(backlog, BoxTransport(), 2, sleep=lambda s: None), f"{wh}/landed_responses", "stopped")
+    ok = landed.where("status = 'ok'").count()
+    sync_endpoint(spark, root, "boxhustlev2", BoxTransport(), "next", partitions=2, sleep=lambda s: None, only=F.lit(False))
+    assert ok and spark.read.parquet(f"{wh}/boxhustlev2_a").select("response_id").distinct().count() == ok
+
+
+class Recovering(BoxTransport):
+    """Made-up answers for the test: every call fails until ``up`` is set."""
+
+    up = False
+
+    def __call__(self, endpoint, params):
+        if not self.up:
+            raise FetchError("Invalid answer")
+        return super().__call__(endpoint, {"game_id": "1"})
+
+
+def test_a_retry_under_the_same_run_id_is_kept(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    wh = storage.warehouse_for(spark, root)
+    one = F.col("request_key") == request_backlog(spark, root, ["boxadvancedv3"]).first()["request_key"]
+    answers = Recovering()
+    sync_endpoint(spark, root, "boxadvancedv3", answers, "2025-07-01", partitions=1, sleep=lambda s: None, only=one)
+    answers.up = True
+    sync_endpoint(spark, root, "boxadvancedv3", answers, "2025-07-01", partitions=1, sleep=lambda s: None, only=one)
+    assert spark.read.parquet(f"{wh}/boxadvancedv3_a").count() == 1
+
+
+def test_append_and_sync_share_their_tables(spark):
+    root = os.path.join(data_dir(), "sf0.001")
+    path = f"{storage.warehouse_for(spark, root)}/boxbasicv3_a"
+    counts = []
+    for _ in range(2):
+        load_jobs.sync_per_game_endpoint(spark, root)
+        load_jobs.append_table(spark, root)
+        counts.append(spark.read.parquet(path).count())
+    assert counts[0] == counts[1]
+
+
+def test_backlog_keeps_a_players_second_team(spark):
+    from courtsync.plans.gap_jobs import missing_player_team_seasons
+    root = os.path.join(data_dir(), "sf0.01")
+    endpoints = [r["endpoint"] for r in spark.read.parquet(os.path.join(root, "endpoint_specs.parquet"))
+                 .where("combination_type = 'player_team_season'").collect()]
+    backlog = request_backlog(spark, root, endpoints[:1])
+    assert backlog.select("params.player_id", "params.team_id", "request_key").distinct().count() >= \
+        missing_player_team_seasons(spark, root).distinct().count()

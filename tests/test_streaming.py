@@ -61,3 +61,25 @@ def test_game_master_stream_restarts(spark):
     key = ["gameid", "league_id", "created_at", "updated_at", "versions"]
     assert rows_of_spark(out.select(*key)) == rows_of_spark(whole.select(*key))
 
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    from courtsync.plans.load_jobs import record_failures
+    root = os.path.join(data_dir(), "odd")
+    folder = tempfile.mkdtemp(prefix="folders-")
+    for table in ("master_games", "responses", "failed_ids", "leagues"):
+        spark.read.parquet(os.path.join(root, f"{table}.parquet")).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    for job in (S.incremental_ingest, S.stream_run_summary, S.stream_latest_outcomes):
+        assert rows_of_spark(job(spark, folder, files_per_batch=1)) == rows_of_spark(job(spark, root))
+    assert rows_of_spark(S.stream_failures_to_ledger(spark, folder)) == rows_of_spark(record_failures(spark, root, write=False))
+
+
+def test_a_batch_that_stopped_halfway_is_written_again(spark):
+    from courtsync.sources import storage
+    table = os.path.join(tempfile.mkdtemp(prefix="batches-"), "state")
+    storage.write_batch(spark.range(3), table, 0)
+    os.makedirs(f"{table}/batch=1")  # begun, without Spark's success marker
+    assert storage.read_batches(spark, table).count() == 3
+    storage.write_batch(spark.range(3, 5), table, 1)
+    storage.write_batch(spark.range(3, 5), table, 1)
+    assert sorted(r.id for r in storage.read_batches(spark, table).collect()) == [0, 1, 2, 3, 4]
