@@ -90,7 +90,7 @@ def chains(at: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def _extend(a: np.ndarray, b: np.ndarray) -> int:
+def _run(a: np.ndarray, b: np.ndarray) -> int:
     """How many words from the start of both go on matching, single changed words included."""
     n = min(len(a), len(b))
     total = 0
@@ -104,11 +104,27 @@ def _extend(a: np.ndarray, b: np.ndarray) -> int:
     return total
 
 
+def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """(words of a, words of b, equal words) that match from the start of both, a few added or missing words included."""
+    n = _run(a, b)
+    i, j, equal = n, n, int((a[:n] == b[:n]).sum())
+    while True:
+        for skip in ((0, 1), (1, 0), (0, 2), (2, 0), (0, 3), (3, 0)):
+            x, y = i + skip[0], j + skip[1]
+            n = _run(a[x:], b[y:])
+            if n >= SEED_WORDS:
+                equal += int((a[x:x + n] == b[y:y + n]).sum())
+                i, j = x + n, y + n
+                break
+        else:
+            return i, j, equal
+
+
 def align(a: np.ndarray, b: np.ndarray, at: np.ndarray, there: np.ndarray) -> tuple[int, int, int, int, float]:
     """(start, end, start there, end there, share of equal words) of the passage around a chain of seeds."""
-    right = _extend(a[at[-1]:], b[there[-1]:])
-    left = _extend(a[:at[0]][::-1], b[:there[0]][::-1])
-    equal = left + right
+    right, right_there, equal = _extend(a[at[-1]:], b[there[-1]:])
+    left, left_there, more = _extend(a[:at[0]][::-1], b[:there[0]][::-1])
+    equal += more
     for i, j, x, y in zip(at, at[1:], there, there[1:]):
         if j - i == y - x:
             equal += int((a[i:j] == b[x:y]).sum())
@@ -116,7 +132,7 @@ def align(a: np.ndarray, b: np.ndarray, at: np.ndarray, there: np.ndarray) -> tu
             n = min(j - i, y - x)
             ahead = np.cumprod(a[i:i + n] == b[x:x + n]).sum()
             equal += int(ahead + min(np.cumprod((a[j - n:j] == b[y - n:y])[::-1]).sum(), n - ahead))
-    start, end, start_there, end_there = at[0] - left, at[-1] + right, there[0] - left, there[-1] + right
+    start, end, start_there, end_there = at[0] - left, at[-1] + right, there[0] - left_there, there[-1] + right_there
     return start, end, start_there, end_there, equal / max(end - start, end_there - start_there, 1)
 
 
