@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from courtsync.functions.columns import canonical_param, normalize_columns
 from courtsync.functions.keys import param, suffix_letters
-from courtsync.functions.seasons import season_label
 from courtsync.operators.audit import ntz_literal
 from courtsync.operators.gaps import distinct_keys
 from courtsync.operators.merge import latest_per_key, merge_failures, upsert
