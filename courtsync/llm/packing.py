@@ -12,11 +12,14 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from courtsync.llm.common import keep, read, texts
 
@@ -25,41 +28,59 @@ END_ID = 2
 OPEN_SEQUENCES = 65_536
 PIECES_PER_TASK = 200_000
 
-# A space next to other white space belongs to a longer run, which the tokenizer splits by context.
-_SPACE_RUN = re.compile(r"\s | \s| \Z")
+# A space or line feed next to other white space belongs to a longer run, which the tokenizer splits by context.
+_SPACE_RUN = re.compile(r"\s[ \n]|[ \n]\s|[ \n]\Z")
+_BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \n])")
+#: How byte-level BPE tokenizers split a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class CachedEncoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes.
+def byte_level_ranks(tokenizer_file: str) -> dict[bytes, int]:
+    """The vocabulary of a byte-level BPE tokenizer by the bytes of each token.
 
-    A byte-level BPE tokenizer never merges across a single space between two words, so
-    words repeat their ids and most come from a bounded cache. Texts with runs of white
-    space are encoded whole.
+    Its file writes printable Latin-1 bytes as themselves and the others, in order, as the
+    characters from 256 on.
     """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
+    vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=False)
+    return {bytes(map(byte_of.__getitem__, token)): k for token, k in vocabulary.items()}
 
-    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
-        self._words: dict[str, bytes] = {}
+
+class WordIds(dict):
+    """Token ids of words as little-endian unsigned 32-bit bytes, found when first asked for.
+
+    Texts are split where a word meets the space or line feed after it, which no token
+    crosses, so most words of a text are known from earlier ones.
+    """
+
+    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
+        super().__init__()
+        self._encode = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=byte_level_ranks(tokenizer_file),
+                                         special_tokens={}).encode_ordinary
         self._max_words = max_words
 
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self._encode(word), dtype="<u4").tobytes()
+        if len(word) <= 64:
+            self[word] = ids
+        return ids
 
-    def __call__(self, text: str) -> bytes:
+    def of_text(self, text: str) -> bytes:
+        if len(self) > self._max_words:
+            self.clear()
         if "\0" in text or _SPACE_RUN.search(text):
-            return self._encode([text])[0]
-        words = text.replace(" ", "\0 ").split("\0")
-        known = self._words
-        missing = list(set(words).difference(known))
-        if missing:
-            if len(known) + len(missing) > self._max_words:
-                known.clear()
-                missing = list(set(words))
-            known.update(zip(missing, self._encode(missing)))
-        return b"".join(map(known.__getitem__, words))
+            words = _BEFORE_SPACE.split(text)
+        else:
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        return b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One cache per Python worker, so that later tasks find the words of earlier ones."""
+    return WordIds(tokenizer_file)
 
 
 def _cuts(n_tokens: int, length: int) -> list[tuple[int, int]]:
@@ -79,12 +100,11 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, id_column: str = "do
     id_type = docs.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = CachedEncoder(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
+        known, end = word_ids(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"]):
-                ids = encoder(text) + end
+                ids = known.of_text(text) + end
                 for k, (start, n) in enumerate(_cuts(len(ids) // 4, length)):
                     part = ids[4 * start:4 * (start + n)]
                     rows.append((key, k, start, n, zlib.crc32(part)) + ((np.frombuffer(part, "<u4").astype("i8"),) if with_ids else ()))

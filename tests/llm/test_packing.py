@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from courtsync.llm.packing import BestFit, CachedEncoder, pack, token_pieces
+from courtsync.llm.packing import BestFit, WordIds, pack, token_pieces
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR is not set")
@@ -29,11 +29,11 @@ def direct(text):
 @needs_tokenizer
 def test_cached_ids_equal_direct_ids():
     rng = random.Random(3)
-    alphabet = ["a", "The", "don't", " ", " ", " ", "  ", "\n", "\t", "é", "12", "²", "!!", "x.\ny", " ", "語", "<|endoftext|>"]
-    encoder = CachedEncoder(TOKENIZER, max_words=20)
+    alphabet = ["a", "The", "don't", " ", " ", " ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\0", "é", "12", "²", "!!", "x.\ny", " ", "語", "<|endoftext|>"]
+    known = WordIds(TOKENIZER, max_words=20)
     for _ in range(3000):
         text = "".join(rng.choice(alphabet) for _ in range(rng.randrange(12)))
-        assert np.frombuffer(encoder(text), "<u4").tolist() == direct(text), repr(text)
+        assert np.frombuffer(known.of_text(text), "<u4").tolist() == direct(text), repr(text)
 
 
 @needs_tokenizer
