@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,16 +34,21 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     return rows.dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id", ignore_index=True)[["text", "y"]]
 
 
-def groups_of(texts: list[str], max_chars: int = BATCH_CHARS):
+def slices(sizes: Iterable[int], max_size: int, max_rows: int | None = None) -> Iterator[slice]:
+    """Consecutive slices of rows whose ``sizes`` add up to about ``max_size``, each of at most ``max_rows``."""
+    start, total, end = 0, 0, 0
+    for end, size in enumerate(sizes):
+        if end > start and (total + size > max_size or end - start == max_rows):
+            yield slice(start, end)
+            start, total = end, 0
+        total += size + 1
+    if total:
+        yield slice(start, end + 1)
+
+
+def groups_of(texts: list[str], max_chars: int = BATCH_CHARS, max_texts: int | None = None) -> Iterator[slice]:
     """Consecutive slices of ``texts`` with about ``max_chars`` characters, so that arrays stay small."""
-    start, size = 0, 0
-    for k, text in enumerate(texts):
-        if size and size + len(text) > max_chars:
-            yield slice(start, k)
-            start, size = k, 0
-        size += len(text) + 1
-    if start < len(texts):
-        yield slice(start, len(texts))
+    return slices(map(len, texts), max_chars, max_texts)
 
 
 class Bytes:

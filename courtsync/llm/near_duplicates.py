@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courtsync.llm.common import keep, read, texts
 from courtsync.llm.components import components
-from courtsync.llm.learning import PRIME, Bytes, groups_of
+from courtsync.llm.learning import PRIME, Bytes, groups_of, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -157,7 +157,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     @F.pandas_udf("boolean")
     def alike(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for a, b in batches:
-            found = [similarity(a[k:k + 200].tolist(), b[k:k + 200].tolist(), weighted) >= threshold for k in range(0, len(a), 200)]
+            found = [similarity(a[part].tolist(), b[part].tolist(), weighted) >= threshold
+                     for part in slices(a.str.len() + b.str.len(), 1 << 20)]
             yield pd.Series(np.concatenate(found) if found else np.zeros(0, bool))
 
     grouped = buckets.withColumn("group", F.col("first"))
