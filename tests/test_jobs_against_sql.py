@@ -16,6 +16,7 @@ from courtsync.plans import gap_jobs as G
 from courtsync.plans import load_jobs as LJ
 from courtsync.plans import payload_jobs as P
 from courtsync.plans import queue_jobs as Q
+from courtsync.plans import upkeep_jobs as U
 from courtsync.streaming import jobs as S
 
 from .conftest import assert_same, data_dir, duck
@@ -89,6 +90,21 @@ def test_more_jobs_match_sql(spark, folder, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
+UPKEEP_CASES = [
+    (U.rebuild_detail_table, U.REBUILD_DETAIL_TABLE_SQL),
+    (U.season_totals_from_games, U.SEASON_TOTALS_FROM_GAMES_SQL),
+    (U.plan_player_requests, U.PLAN_PLAYER_REQUESTS_SQL),
+    (U.cross_reference_report, U.CROSS_REFERENCE_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,sql", UPKEEP_CASES, ids=[c[0].__name__ for c in UPKEEP_CASES])
+def test_upkeep_jobs_match_sql(spark, folder, job, sql):
+    root = os.path.join(data_dir(), folder)
+    assert_same(job(spark, root), duck(root), sql)
+
+
 PAYLOAD_CASES = [
     (P.decode_result_sets, P.DECODE_RESULT_SETS_SQL),
     (P.result_set_suffix, P.RESULT_SET_SUFFIX_SQL),
