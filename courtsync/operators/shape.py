@@ -39,23 +39,27 @@ def lineage_columns(headers: Column, run_ts: Column, run_id: Column, source: str
             run_id.alias("collection_run_id"), F.lit(source).alias("data_source")]
 
 
-def column_type_evidence(sets: DataFrame) -> DataFrame:
+def column_type_evidence(sets: DataFrame, texts: Column | None = None) -> DataFrame:
     """Per (response, column): evidence for one storage type, computed inside each result set.
 
     For every header position the rows are folded with array functions (all integer,
     all numeric, all boolean, non-null count), so only one row per column and response
-    leaves the map side instead of one row per value.
+    leaves the map side instead of one row per value. With ``texts``, the rows as text,
+    a number written ``5.0`` is no integer.
     """
     idx = F.sequence(F.lit(0), F.size("headers") - 1)
 
     def per_column(i):
         vals = F.transform(F.col("rows"), lambda r: F.get(r, i))
         present = F.filter(vals, lambda v: ~is_null_value(v))
+        whole = F.forall(present, lambda v: is_integer_value(v))
+        if texts is not None:
+            whole = whole & ~F.exists(texts, lambda r: F.coalesce(F.get(r, i).rlike("[.eE]"), F.lit(False)))
         return F.struct(
             i.alias("col_pos"),
             F.lower(F.get(F.col("headers"), i)).alias("column_name"),
             F.size(present).alias("non_null"),
-            F.forall(present, lambda v: is_integer_value(v)).alias("all_int"),
+            whole.alias("all_int"),
             F.forall(present, lambda v: is_number_value(v)).alias("all_num"),
             F.forall(present, lambda v: is_boolean_value(v)).alias("all_bool"))
 

@@ -338,8 +338,10 @@ FROM {_SETS_SQL} WHERE status = 'ok' AND coalesce(json_array_length(s->'rows'),
 
 def infer_column_types(spark: SparkSession, root: str, endpoint: str = "boxbasicv3") -> DataFrame:
     """One storage type per column of an endpoint's first result set, over all its landed payloads."""
-    sets = _ok_sets(Tables(spark, root), endpoint=endpoint, dedupe=False).where(F.col("pos") == 0)
-    evidence = column_type_evidence(sets).dropDuplicates(["response_id", "col_pos"])
+    landed = _landed(Tables(spark, root), ok_only=True, endpoint=endpoint, dedupe=False)
+    landed = landed.withColumn("texts", F.get(parsed_result_sets("payload", "texts"), F.lit(0))["rows"])
+    sets = decode_sets(landed, "texts").where(F.col("pos") == 0)
+    evidence = column_type_evidence(sets, F.col("texts")).dropDuplicates(["response_id", "col_pos"])
     return infer_types(evidence)
 
 

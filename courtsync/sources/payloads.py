@@ -20,7 +20,9 @@ PAYLOAD_SCHEMA = ("struct<result_sets: array<struct<name: string, headers: array
 # schema leaves out, which is most of the cost on large payloads.
 ROWS_SCHEMA = "struct<result_sets: array<struct<name: string, headers: array<string>, rows: array<variant>>>>"
 HEADERS_SCHEMA = "struct<result_sets: array<struct<name: string, headers: array<string>>>>"
-_SCHEMAS = {"values": PAYLOAD_SCHEMA, "rows": ROWS_SCHEMA, "headers": HEADERS_SCHEMA}
+# Row values as text: numbers keep their decimal point, which a VARIANT value drops from 5.0.
+TEXTS_SCHEMA = "struct<result_sets: array<struct<rows: array<array<string>>>>>"
+_SCHEMAS = {"values": PAYLOAD_SCHEMA, "rows": ROWS_SCHEMA, "headers": HEADERS_SCHEMA, "texts": TEXTS_SCHEMA}
 
 OK = "ok"
 FAILURE_STATUSES = ("permanent_error", "retries_exhausted", "empty")
@@ -30,7 +32,7 @@ def parsed_result_sets(payload="payload", detail: str = "values") -> Column:
     """``array<struct<name, headers, rows>>`` of a payload; NULL for NULL or unparsable text.
 
     ``detail`` is ``values`` (rows as arrays of values), ``rows`` (each row one value,
-    enough for counts) or ``headers`` (no rows).
+    enough for counts), ``headers`` (no rows) or ``texts`` (only rows, as arrays of text).
     """
     p = F.col(payload) if isinstance(payload, str) else payload
     return F.from_json(p, _SCHEMAS[detail])["result_sets"]
