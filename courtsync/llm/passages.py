@@ -4,6 +4,10 @@ Sampled runs of words (seeds) point each document to the first document with the
 seed. The shared seeds of two documents are chained in order, with a cost for gaps, by
 means of a Fenwick tree; chains are then aligned on the texts to find where the passage
 begins and ends.
+
+The parts of a passage may each stand in other, still earlier documents. Where repeated
+seeds led to no equal passage, pairs of successive seeds and all strings of the least
+length are therefore looked up too, which lead to the first document that has those whole.
 """
 
 from __future__ import annotations
@@ -50,6 +54,35 @@ def seeds(batch: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner[chosen], hashes[chosen].view(np.int64), chosen - first_word[owner[chosen]]
 
 
+def longer_keys(text: str, repeated: np.ndarray, settled: list[tuple[int, int]], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, word number) of the strings of ``length`` words and the pairs of successive seeds that earlier documents may have.
+
+    ``repeated`` has the places of the seeds that an earlier document has; a string with any
+    other seed needs no key, as that seed leads to this document. Neither does what lies in
+    ``settled``, the (first word, end) of passages known to be equal to earlier ones.
+    """
+    words, at = _mix(Bytes([text], _NOT_BLANK).word_hashes()), seeds([text])
+    n = len(words)
+    known = np.isin(at[2], repeated)
+    reach = np.zeros(n + 1, np.int64)  # for each word, the furthest end of a settled passage that has begun
+    for start, end in settled:
+        reach[start] = max(reach[start], end)
+    reach = np.maximum.accumulate(reach)
+    pair = np.flatnonzero(known[1:] & known[:-1])
+    pair = pair[reach[at[2][pair]] < at[2][pair + 1] + SEED_WORDS]
+    hashes = at[1].view(np.uint64)
+    pairs = _mix(hashes[pair] * PRIME + hashes[pair + 1])
+    new = np.zeros(n + 1, np.int64)
+    new[at[2][~known] + 1] = 1
+    new = np.cumsum(new)
+    start = np.arange(max(n - length + 1, 0))
+    start = start[(new[np.maximum(start + length - SEED_WORDS + 1, start)] == new[start]) & (reach[start] < start + length)]
+    strings = np.zeros(len(start), np.uint64)
+    for k in range(length if len(start) else 0):
+        strings = strings * PRIME + words[start + k]
+    return np.concatenate([_mix(strings), pairs]).view(np.int64), np.concatenate([start, at[2][pair]])
+
+
 def chains(at: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
     """Chains of seeds that rise on both sides; each is an array of indexes into ``at`` and ``there``.
 
@@ -155,12 +188,34 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
                 yield pd.DataFrame({"id": batch["id"].to_numpy()[part][owner], "hash": hashes, "at": at})
 
     id_type = docs.schema["id"].dataType.simpleString()
-    postings = keep(docs.mapInPandas(sampled, f"id {id_type}, hash long, at int"), "seeds")
-    firsts = (postings.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
-              .filter("first.id < last").select("hash", F.col("first.id").alias("source"), F.col("first.at").alias("there")))
-    shared = postings.join(firsts, "hash").filter("id != source")
-    grouped = shared.groupBy("id", "source").agg(F.collect_list("at").alias("at"), F.collect_list("there").alias("there"))
-    least = min_words - 2 * (SEED_WORDS + SEED_WINDOW)
+    posting = f"id {id_type}, hash long, at int"
+
+    def links(postings: DataFrame) -> DataFrame:
+        """The postings whose hash another document has first, with that document and the place there."""
+        firsts = (postings.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
+                  .filter("first.id < last").select("hash", F.col("first.id").alias("source"), F.col("first.at").alias("there")))
+        return postings.join(firsts, "hash").filter("id != source").select("id", "at", "source", "there")
+
+    def unsettled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text, repeated, settled in batch.itertuples(index=False):
+                hashes, at = longer_keys(text, repeated, [(r["at"], r["end"]) for r in settled] if settled is not None else [], min_words)
+                yield pd.DataFrame({"id": [key] * len(at), "hash": hashes, "at": at}).astype({"id": batch["id"].dtype})
+
+    shared = keep(links(keep(docs.mapInPandas(sampled, posting), "seeds")), "seed-links")
+    found = keep(aligned_links(docs, shared, min_words, threshold, min_words - 2 * (SEED_WORDS + SEED_WINDOW)), "passages")
+    settled = (found.filter("similarity = 1").groupBy("id")
+               .agg(F.collect_set(F.struct("at", (F.col("at") + F.col("words")).alias("end"))).alias("settled")))
+    repeated = shared.groupBy("id").agg(F.collect_set("at").alias("repeated")).filter("size(repeated) > 1")
+    longer = (docs.join(repeated.join(settled, "id", "left"), "id").select("id", "text", "repeated", "settled")
+              .mapInPandas(unsettled, posting))
+    more = aligned_links(docs, links(keep(longer, "longer-keys")), min_words, threshold, 0)
+    return found.unionByName(more).drop("at").distinct()
+
+
+def aligned_links(docs: DataFrame, links: DataFrame, min_words: int, threshold: float, least: int) -> DataFrame:
+    """The passages around ``links`` (``id, at, source, there``), from chains of ``least`` words on; ``at`` is the first word."""
+    grouped = links.groupBy("id", "source").agg(F.collect_list("at").alias("at"), F.collect_list("there").alias("there"))
 
     @F.pandas_udf("array<struct<at:array<int>,there:array<int>>>")
     def chained(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -176,7 +231,7 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
     wanted = candidates.select("id").unionByName(candidates.select(F.col("source").alias("id"))).distinct()
     bodies = keep(docs.join(wanted, "id").groupBy("id").agg(F.min("text").alias("text")), "passage-texts")
 
-    @F.pandas_udf("array<struct<start:int,end:int,source_start:int,words:int,similarity:double>>")
+    @F.pandas_udf("array<struct<at:int,start:int,end:int,source_start:int,words:int,similarity:double>>")
     def aligned(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for text, other, found in batches:
             out = []
@@ -189,7 +244,7 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
                     if e - s >= min_words and share >= threshold:
                         # Byte offsets, less the line feed in front, as code points.
                         point = lambda data, at: len(bytes(data.data[1:at]).decode("utf-8", "replace"))
-                        spans.append({"start": point(one, one.starts[s]), "end": point(one, one.ends[e - 1]),
+                        spans.append({"at": int(s), "start": point(one, one.starts[s]), "end": point(one, one.ends[e - 1]),
                                       "source_start": point(two, two.starts[x]), "words": int(e - s), "similarity": float(share)})
                 out.append(spans)
             yield pd.Series(out)
@@ -197,7 +252,7 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
     return (candidates.join(bodies, "id")
             .join(bodies.select(F.col("id").alias("source"), F.col("text").alias("other")), "source")
             .select("id", "source", F.explode(aligned("text", "other", "chains")).alias("p"))
-            .select("id", "p.start", "p.end", F.col("source").alias("source_id"), "p.source_start", "p.words", "p.similarity").distinct())
+            .select("id", "p.at", "p.start", "p.end", F.col("source").alias("source_id"), "p.source_start", "p.words", "p.similarity"))
 
 
 def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:

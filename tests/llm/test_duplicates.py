@@ -75,6 +75,15 @@ def test_shared_passages_are_found_and_cut(spark):
     assert len(left) == 8 and left[1] == " ".join(rows[1]) and len(left[2].split()) == 60
 
 
+def test_passages_whose_parts_are_elsewhere_first_are_found(spark):
+    rng = random.Random(6)
+    halves, whole = words(rng, 96), words(rng, 56)
+    rows = {1: words(rng, 30) + halves[:48] + words(rng, 30), 2: halves[48:] + words(rng, 30), 8: words(rng, 20) + halves + words(rng, 9), 9: words(rng, 40) + halves,
+            11: words(rng, 9) + whole[:46] + words(rng, 9), 12: whole[10:] + words(rng, 9), 18: words(rng, 7) + whole + words(rng, 9), 19: words(rng, 3) + whole}
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in rows.items()], "doc_id long, text string")
+    assert {(r.id, r.source_id, r.words) for r in shared_passages(docs).collect()} == {(9, 8, 96), (19, 18, 56)}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 20))
