@@ -6,8 +6,9 @@ place. The earliest dart of each place makes the signature, so two texts agree i
 with the probability of their weighted Jaccard similarity, and a long text costs one dart
 per shingle instead of one hash per place and shingle.
 
-Texts that agree in a band of places meet in a bucket, each bucket compares its members
-with a few leaders, and every link is verified on the whole texts.
+Texts that agree in a band of places meet in a bucket. Each bucket compares its members
+with a few leaders, then all members that are still in different groups with each other;
+every link is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
 #: Members of a bucket that the others are compared with in each turn after the first.
 LEADERS = 16
+#: Texts on either side of a block in which all are compared with all.
+BLOCK_TEXTS = 128
 
 _NOT_BLANK = np.ones(256, dtype=bool)
 _NOT_BLANK[[9, 10, 11, 12, 13, 32]] = False
@@ -135,6 +138,51 @@ def band_keys(documents: DataFrame, weighted: bool) -> DataFrame:
     return documents.select("id", F.unhex(F.md5("text")).alias("digest"), keys("text").alias("keys"))
 
 
+def linked_groups(rows: pd.DataFrame, threshold: float, weighted: bool) -> pd.DataFrame:
+    """``a, b``: a pair of alike texts for any two groups that have one, from either side (``rest``) of ``rows``."""
+    owner, hashes = shingles(rows["text"].tolist())
+    if weighted:
+        owner, hashes = repeats_apart(owner, hashes)
+    distinct, code = np.unique(hashes, return_inverse=True)
+    cells = np.unique(code * len(rows) + owner)
+    code, owner = cells // len(rows), cells % len(rows)
+    size = np.bincount(owner, minlength=len(rows))
+    rest = rows["rest"].to_numpy(bool)
+    one, two = np.flatnonzero(rest), np.flatnonzero(~rest)
+    both = np.zeros((len(one), len(two)))
+    for start in range(0, len(distinct), 4096):
+        part = slice(*np.searchsorted(code, (start, start + 4096)))
+        has = np.zeros((len(rows), 4096), np.float32)
+        has[owner[part], code[part] - start] = 1
+        both += has[one] @ has[two].T
+    x, y = np.nonzero(both / np.maximum(size[one][:, None] + size[two] - both, 1) >= threshold)
+    ids, groups = rows["first"].to_numpy(), rows["group"].to_numpy()
+    found = pd.DataFrame({"a": ids[one[x]], "b": ids[two[y]], "group_a": groups[one[x]], "group_b": groups[two[y]]})
+    return found[found["group_a"] != found["group_b"]].drop_duplicates(["group_a", "group_b"])[["a", "b"]]
+
+
+def links_between_groups(grouped: DataFrame, bodies: DataFrame, threshold: float, weighted: bool) -> DataFrame:
+    """``a, b``: links between the groups that share a bucket of ``grouped`` (``key, first, group``).
+
+    All members outside a bucket's largest group are compared with all members, in blocks
+    that spread over tasks; a bucket of one group needs nothing.
+    """
+    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
+    mixed = (sizes.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+             .filter("groups > 1 and n > 2")  # the first leader has seen both members of a pair
+             .select("key", F.col("main.group").alias("main"), F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"),
+                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TEXTS).alias("rest_blocks")))
+    members = grouped.join(mixed, "key")
+    dealt = F.xxhash64("first")
+    every = members.select("key", "first", "group", F.lit(False).alias("rest"), F.pmod(dealt, "blocks").alias("j"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("rest_blocks") - 1)).alias("i"))
+    rest = members.filter("group != main").select("key", "first", "group", F.lit(True).alias("rest"), F.pmod(dealt, "rest_blocks").alias("i"),
+                                                  F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("j"))
+    id_type = grouped.schema["first"].dataType.simpleString()
+    return (every.unionByName(rest).join(bodies.withColumnRenamed("id", "first"), "first").groupBy("key", "i", "j")
+            .applyInPandas(lambda rows: linked_groups(rows, threshold, weighted), f"a {id_type}, b {id_type}"))
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     threshold: float = SIMILARITY, weighted: bool = False) -> DataFrame:
     """``id, component_id, kept`` of every row: the least id of its group of exact and near copies.
@@ -187,6 +235,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         grouped = (buckets.join(groups.withColumnRenamed("id", "first"), "first", "left")
                    .select("key", "first", F.coalesce("component_id", "first").alias("group")))
         turn += 1
+    groups = components(links.unionByName(keep(links_between_groups(grouped, bodies, threshold, weighted), "late-links")))
     same_text = named.join(copies.select("digest", "first"), "digest").select(F.col("id").alias("a"), F.col("first").alias("b")).filter("a != b")
     groups = components(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(same_text))
     return (sketched.select("id").join(groups, "id", "left")

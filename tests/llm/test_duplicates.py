@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from courtsync.llm import near_duplicates as near_module
 from courtsync.llm.embeddings import near_embeddings
 from courtsync.llm.near_duplicates import near_duplicates, one_of_each
 from courtsync.llm.passages import shared_passages, without_shared_passages
@@ -42,6 +43,21 @@ def test_repeated_strings_are_cut_exactly(spark):
     assert remove_repeated_strings(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_whoever_leads(spark, monkeypatch):
+    monkeypatch.setattr(near_module, "LEADERS", 1)
+    rng = random.Random(8)
+    base, rows = words(rng, 205), []
+    for k in range(24):  # two of a pair share one of three changed words and are 0.82 alike, all others 0.74 or less
+        text = base[:]
+        for place, new in zip(random.Random(k // 2).sample(range(5, 200, 10), 1) + rng.sample(range(10, 200, 10), 2), (k // 2, f"a{k}", f"b{k}")):
+            text[place] = f"changed{new}"
+        rows.append((k, " ".join(text)))
+    alike = {(a, b) for a in range(24) for b in range(a) if near_module.similarity([rows[a][1]], [rows[b][1]])[0] >= 0.8}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {r.id: r.component_id for r in near_duplicates(docs).collect()}
+    assert len(alike) >= 9 and [pair for pair in alike if groups[pair[0]] != groups[pair[1]]] == []
+
+
 def test_near_copies_share_a_group(spark):
     rng = random.Random(3)
     base = words(rng, 200)
