@@ -3,7 +3,8 @@
 Every 50-byte string holds a sampled 12-byte seed that depends on the string alone, so
 equal strings share a seed. Only the surroundings of seeds that occur in several documents
 are gathered, by seed. Each task puts the different ones into one suffix array and reads
-off which 50-byte strings are equal and the least document that has them.
+off which 50-byte strings are equal and the least document that has them. A seed with more
+surroundings than an array should hold has its strings compared one by one over all tasks.
 
 The array comes from two-stage sorting: suffixes smaller than the suffix after them are
 sorted directly, all others follow from those in one scan over the buckets of first bytes.
@@ -25,7 +26,7 @@ from courtsync.llm.near_duplicates import _mix
 
 LENGTH = 50
 SEED_BYTES = 12
-#: Bytes of surroundings put into one suffix array at a time.
+#: Bytes of surroundings put into one suffix array at a time, and most that a seed may have there.
 ARRAY_BYTES = 4 << 20
 
 
@@ -145,7 +146,10 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     pieces = (documents.join(per_text, ["id", "body"]).select("id", "body", "text", "hashes", "starts", "ends")
               .mapInPandas(surroundings, f"id {id_type}, body long, hash long, start int, piece binary"))
     pieces = keep(pieces.withColumn("name", F.xxhash64("piece")), "byte-pieces")
-    different = pieces.groupBy("hash", "name", "piece").agg(F.min("id").alias("first"))
+    frequent = keep(pieces.groupBy("hash").agg(F.sum(F.length("piece")).alias("n")).filter(F.col("n") > ARRAY_BYTES).select("hash"), "frequent-seeds")
+
+    def different(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hash", "name", "piece").agg(F.min("id").alias("first"))
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -160,8 +164,14 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         if rest is not None and len(rest):
             yield least_owner(rest, length)
 
-    owners = (different.repartition("hash").sortWithinPartitions("hash")
+    owners = (different(pieces.join(frequent, "hash", "left_anti")).repartition("hash").sortWithinPartitions("hash")
               .mapInPandas(compared, f"hash long, name long, from int, to int, least {id_type}"))
+    # Equal strings have the same seed, so those of frequent seeds only meet each other.
+    strings = (different(pieces.join(frequent, "hash", "left_semi"))
+               .select("hash", "name", "first", "piece", F.explode(F.sequence(F.lit(0), F.length("piece") - length)).alias("from"))
+               .select("hash", "name", "first", "from", F.substring("piece", F.col("from") + 1, F.lit(length)).alias("string")))
+    least = strings.groupBy("string").agg(F.min("first").alias("least"))
+    owners = owners.unionByName(strings.join(least, "string").select("hash", "name", "from", (F.col("from") + 1).alias("to"), "least"))
     return (pieces.select("id", "body", "hash", "name", "start").join(owners, ["hash", "name"]).filter("least < id")
             .select("id", "body", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + length - 1).alias("end")))
 

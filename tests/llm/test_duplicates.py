@@ -6,6 +6,7 @@ import random
 import numpy as np
 
 from courtsync.llm import near_duplicates as near_module
+from courtsync.llm import suffixes
 from courtsync.llm.embeddings import near_embeddings
 from courtsync.llm.near_duplicates import near_duplicates, one_of_each
 from courtsync.llm.passages import shared_passages, without_shared_passages
@@ -43,6 +44,20 @@ def test_repeated_strings_are_cut_exactly(spark):
     assert remove_repeated_strings(docs.limit(0)).count() == 0
 
 
+def test_strings_of_a_frequent_seed_are_not_gathered_in_one_array(spark, monkeypatch):
+    def bounded(pieces, length, inner=suffixes.least_owner):
+        assert pieces["piece"].str.len().sum() < 12000
+        return inner(pieces, length)
+
+    monkeypatch.setattr(suffixes, "ARRAY_BYTES", 4000)
+    monkeypatch.setattr(suffixes, "least_owner", bounded)
+    rng = random.Random(7)
+    rows = [(k, " ".join(words(rng, 9)) + " a phrase of thirty-nine letters or so " + " ".join(words(rng, 9))) for k in range(400)]
+    rows.append((400, "new " + rows[7][1][20:90]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.id: r.n_removed for r in remove_repeated_strings(docs).collect() if r.n_removed} == {400: 70}
+
+
 def test_near_copies_are_found_whoever_leads(spark, monkeypatch):
     monkeypatch.setattr(near_module, "LEADERS", 1)
     rng = random.Random(8)
