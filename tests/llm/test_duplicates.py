@@ -62,15 +62,12 @@ def test_near_copies_are_found_whoever_leads(spark, monkeypatch):
     monkeypatch.setattr(near_module, "LEADERS", 1)
     rng = random.Random(8)
     base, rows = words(rng, 205), []
-    for k in range(24):  # two of a pair share one of three changed words and are 0.82 alike, all others 0.74 or less
-        text = base[:]
-        for place, new in zip(random.Random(k // 2).sample(range(5, 200, 10), 1) + rng.sample(range(10, 200, 10), 2), (k // 2, f"a{k}", f"b{k}")):
-            text[place] = f"changed{new}"
-        rows.append((k, " ".join(text)))
-    alike = {(a, b) for a in range(24) for b in range(a) if near_module.similarity([rows[a][1]], [rows[b][1]])[0] >= 0.8}
+    for k in range(200):  # all differ in the same place and are 0.74 alike, but the first four pairs share a part of it and are 0.82 alike
+        own = [f"own{k}-{i}" for i in range(16)] + [f"pair{k // 2 if k < 8 else k}-{i}" for i in range(10)]
+        rows.append((k, " ".join(base[:100] + own + base[126:])))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     groups = {r.id: r.component_id for r in near_duplicates(docs).collect()}
-    assert len(alike) >= 9 and [pair for pair in alike if groups[pair[0]] != groups[pair[1]]] == []
+    assert groups == {k: k - k % 2 if k < 8 else k for k in range(200)}
 
 
 def test_near_copies_share_a_group(spark):
