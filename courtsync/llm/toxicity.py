@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from courtsync.llm.common import read
 from courtsync.llm.learning import Bytes, buckets, fold, groups_of, labelled_sample
 
-WINDOW, STRIDE = 64, 56
+WINDOW, STRIDE = 64, 32
 WORD_BITS, GRAM_BITS, GRAMS, DIM, STATE = 16, 15, 4, 16, 8
 #: From this score on a text counts as toxic; training shifts the scores so that it parts the classes best.
 CUT = 0.3

@@ -90,3 +90,9 @@ def test_samples_are_bounded_and_leave_out_contradictions(spark):
     labels = spark.createDataFrame([(k, k % 2) for k in range(50)] + [(4, 1), (None, 1), (5, None)], "doc_id long, quality int")
     got = labelled_sample(documents, labels, "quality", F.lit(True), 10)
     assert sorted(got.y.value_counts().tolist()) == [10, 10] and "text 4" not in set(got.text)
+
+
+def test_half_a_window_of_words_lies_whole_in_some_window():
+    found = toxicity.Words([" ".join(f"w{k}" for k in range(300))])
+    half = toxicity.WINDOW // 2
+    assert all(((found.start <= k) & (k + half <= found.start + found.length)).any() for k in range(300 - half + 1))
