@@ -115,6 +115,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, cache: str, id_colum
 
     # One row stands for all texts of a digest: the first that has it.
     misses = rows.groupBy("digest").agg(F.min("id").alias("first")).join(cached(), "digest", "left_anti")
+    misses = keep(misses, "missing-digests")  # its size is known then: few misses move no texts
     wanted = docs.withColumn("digest", digest).join(misses.withColumnRenamed("digest", "missing"), [
         F.col("digest") == F.col("missing"), F.col("id").eqNullSafe(F.col("first"))], "left_semi")
     wanted.select("digest", normalised(F.col("text")).alias("text")).mapInPandas(encode, CACHE_SCHEMA) \
