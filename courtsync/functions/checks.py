@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 
 
 def _entries_with(params: Column, fragment: str) -> Column:
@@ -19,7 +19,7 @@ def _bad_id(entries: Column, min_length: int | None = None, zero_ok: bool = True
         if min_length is not None:
             cond = cond | (F.length(v) < min_length)
         if not zero_ok:
-            cond = cond | v.rlike(r"^0+$")
+            cond = cond | v.rlike(r"\A0+\z")
         return F.coalesce(cond, F.lit(False))
     return F.exists(entries, bad)
 

@@ -86,7 +86,7 @@ def expand_career_spans(players: DataFrame, floor_year: int, from_col: str = "fr
 
     Bounds must be all digits; reversed or empty spans give nothing.
     """
-    digits = r"^[0-9]+$"
+    digits = r"\A[0-9]+\z"
     lo = F.greatest(F.col(from_col).try_cast("int"), F.lit(floor_year))
     hi = F.col(to_col).try_cast("int")
     ok = F.col(from_col).rlike(digits) & F.col(to_col).rlike(digits) & (lo <= hi)

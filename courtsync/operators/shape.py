@@ -105,7 +105,7 @@ def conform_players(players: DataFrame) -> DataFrame:
 
     Length limits count characters; a row that breaks none is accepted.
     """
-    digits = r"^[0-9]+$"
+    digits = r"\A[0-9]+\z"
     out = players.select(
         F.col("personid").cast("string").alias("playerid"),
         F.col("display_first_last").alias("playername"),

@@ -180,7 +180,7 @@ def failed_outcomes(responses: DataFrame, endpoints=PER_GAME_ENDPOINTS) -> DataF
 
 
 def write_ledger(spark: SparkSession, root: str, new_rows: DataFrame, name: str = "ledger") -> DataFrame:
-    """Merge ledger rows into the warehouse ledger ``name`` (seeded from the stored ledger) as a new version."""
+    """Merge ledger rows into the warehouse ledger ``name`` (which starts as the stored ledger) as a new version."""
     table = f"{storage.warehouse_for(spark, root)}/{name}"
     current = storage.read_current(spark, table)
     old = current if current is not None else Tables(spark, root).failed_ids.select(*LEDGER_COLUMNS)

@@ -90,7 +90,8 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     spark = df.sparkSession
     versions = committed_versions(spark, table)
     target = f"{table}/version={(versions[-1] + 1) if versions else 1}"
-    writer = df.write.mode("overwrite")
+    # A dynamic overwrite would leave no success marker, and the version would never count as committed.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
                          ("error_message", S), ("created_at", TS)),
     "job_submissions": _schema(("submission_id", L), ("batch_id", L), ("endpoint_name", S),
                                ("extra_args", S), ("submitted_at", TS)),
+    "master_responses": _schema(("response_id", L), ("endpoint", S), ("league_id", S), ("season", S), ("season_type", S),
+                                ("status", S), ("payload", S), ("fetched_at", TS)),
+    "api_replies": _schema(("reply_id", L), ("endpoint", S), ("league_id", S), ("request_key", S),
+                           ("errors", T.ArrayType(S)), ("payload", S)),
 }
 
 
