@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtsync.functions.keys import param
+from courtsync.functions.keys import param, request_shape
 from courtsync.functions.seasons import (WINDOW_FIRST_YEAR, WINDOW_LAST_YEAR, season_id_start_year, season_label,
                                          two_year_label)
 from courtsync.operators import gaps as G
@@ -353,48 +353,11 @@ def scan_table_family(spark: SparkSession, root: str, endpoint: str = "boxadvanc
     return G.distinct_keys(b.where(F.col("endpoint") == endpoint), "gameid")
 
 
-def family_keys(spark: SparkSession, warehouse: str, endpoint: str, key: str = "game_id") -> DataFrame:
-    """Distinct ``key`` values stored in any result-set table of one endpoint in a warehouse.
-
-    Tables of the family that lack the key column are skipped; the projections of the
-    others are unioned and reduced to distinct keys (one shuffle for the whole family).
-    """
-    parts = []
-    for path in storage.family_tables(spark, warehouse, endpoint):
-        table = storage.read_partitioned(spark, path)
-        if key in table.columns:
-            parts.append(table.select(F.col(key).cast("string").alias(key)))
-    if not parts:
-        return spark.createDataFrame([], f"{key} string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col(key).isNotNull()).distinct()
-
-
 SCAN_TABLE_FAMILY_SQL = """
 SELECT DISTINCT gameid FROM boxscore_rows WHERE endpoint = 'boxadvancedv3' AND gameid IS NOT NULL
 """
 
 
-def request_shape(required_params, master, combination_type):
-    """Shape of the requests an endpoint needs; the first matching rule wins."""
-    rp = F.col(required_params) if isinstance(required_params, str) else required_params
-
-    def has(p):
-        return F.coalesce(F.array_contains(rp, F.lit(p)), F.lit(False))
-    return (F.when(F.col(master).isNotNull(), F.lit("master"))
-            .when(F.coalesce(F.size(rp), F.lit(0)) == 0, F.lit("single_call"))
-            .when(F.col(combination_type) == "player_team_season", F.lit("player_team_season"))
-            .when(has("game_id"), F.lit("game"))
-            .when(has("player_id") & has("season"), F.lit("player_season"))
-            .when(has("player_id"), F.lit("player"))
-            .when(has("team_id") & has("season"), F.lit("team_season"))
-            .when(has("team_id"), F.lit("team"))
-            .when(has("season"), F.lit("season"))
-            .otherwise(F.lit("none")))
-
-
 def derive_requests(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
     """Classify each catalog endpoint by the shape of requests it needs.
 

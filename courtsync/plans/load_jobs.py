@@ -6,28 +6,25 @@ session's shared checkpoint folder. Every load is safe to repeat:
 * stacking appends skip responses already stored (anti join on the response id);
 * upserts and the ledger are written as a new version computed from the previous
   version and the batch, and the merge is idempotent;
-* replacing loads overwrite only the partitions (slices) they touch.
+* replacing loads write only the partitions (slices) with newer rows again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtsync.functions.columns import canonical_param, normalize_columns
-from courtsync.functions.keys import param, suffix_letters
+from courtsync.functions.keys import param
 from courtsync.operators.audit import ntz_literal
 from courtsync.operators.gaps import distinct_keys
 from courtsync.operators.merge import latest_per_key, merge_failures, upsert
-from courtsync.operators.shape import column_type_evidence, conform_players
-from courtsync.operators.shape import infer_column_types as infer_types
+from courtsync.operators.shape import conform_players
 from courtsync.sources import storage
-from courtsync.sources.payloads import (FAILURE_STATUSES, OK, distinct_responses, explode_positions,
-                                        first_nonempty_position, is_integer_value, is_null_value,
-                                        is_number_value, parsed_result_sets, value_of)
+from courtsync.sources.endpoint_tables import append_responses, read_rows
+from courtsync.sources.payloads import (FAILURE_STATUSES, OK, distinct_responses, first_nonempty_position, is_integer_value,
+                                        parsed_result_sets)
 from courtsync.sources.tables import Tables
 
 PER_GAME_ENDPOINTS = ("boxbasicv3", "boxadvancedv3", "boxhustlev2", "boxtrackingv3")
@@ -60,41 +57,21 @@ WHERE endpoint_prefix = 'mhl_boxbasicv3'
 """
 
 
-def first_set_rows(t: Tables, endpoint: str) -> DataFrame:
-    """Rows of the first result set of each distinct ok response of ``endpoint`` (none when it is empty)."""
-    r = distinct_responses(t.responses.where((F.col("endpoint") == endpoint) & (F.col("status") == OK)
-                                             & F.col("payload").isNotNull()),
-                           "league_id", "fetched_at", "payload")
-    first = r.select("response_id", "league_id", "fetched_at",
-                     F.get(parsed_result_sets("payload"), 0).alias("_set"))
-    return explode_positions(first, F.col("_set.rows"), "response_id", "league_id", "fetched_at",
-                             F.col("_set.headers").alias("headers"), pos="row_pos", value="values")
-
-
-def append_table(spark: SparkSession, root: str, endpoint: str = "boxbasicv3", write: bool = True) -> DataFrame:
+def append_table(spark: SparkSession, root: str, endpoint: str = "boxbasicv3", store: str = "appended") -> DataFrame:
     """Stacking load of an endpoint's first result set, columns matched by canonical name.
 
-    Header variants (``gameid``/``game_id``, ``teamid``/``team_id``, ...) land in one
-    column; a missing column is NULL and extra columns do not stop the row. The endpoint's
-    tables are partitioned by league and created on first write; responses already stored
-    are skipped.
+    Header variants (``gameid``/``game_id``, ``teamid``/``team_id``, ...) land in one column;
+    a missing column is NULL and extra columns do not stop the row. The table is created on
+    first write, partitioned by league and season; responses already stored are skipped.
     """
     t = Tables(spark, root)
-    rows = first_set_rows(t, endpoint)
-    h, v = F.col("headers"), F.col("values")
-    out = rows.select(
-        "response_id", F.col("row_pos").cast("int").alias("row_pos"),
-        value_of(h, v, "gameid", "game_id").cast("string").alias("game_id"),
-        value_bigint(value_of(h, v, "team_id", "teamid")).alias("team_id"),
-        value_bigint(value_of(h, v, "player_id", "playerid")).alias("player_id"),
-        value_bigint(value_of(h, v, "pts")).alias("pts"),
-        F.col("fetched_at").alias("data_collected_date"), "league_id")
-    if write:
-        # The same writer and layout as a sync, so that either finds what the other has stored.
-        landed = t.responses.where((F.col("endpoint") == endpoint) & (F.col("status") == OK) & F.col("payload").isNotNull())
-        _store_result_sets(spark, distinct_responses(landed, "league_id", "request_key", "payload"),
-                           f"{storage.warehouse_for(spark, root)}/{endpoint}", RUN_TS)
-    return out.drop("league_id")
+    landed = t.responses.where((F.col("endpoint") == endpoint) & (F.col("status") == OK) & F.col("payload").isNotNull())
+    table = f"{storage.warehouse_for(spark, root)}/{store}"
+    append_responses(distinct_responses(landed, "endpoint", "league_id", "request_key", "params", "payload", "fetched_at"), table, "first", [endpoint])
+    value = lambda name: F.try_element_at("values", F.lit(name))
+    return read_rows(spark, table).where(F.col("endpoint") == endpoint).select(
+        "response_id", "row_pos", value("game_id").cast("string").alias("game_id"),
+        *[value_bigint(value(name)).alias(name) for name in ("team_id", "player_id", "pts")], "data_collected_date")
 
 
 APPEND_TABLE_SQL = """
@@ -220,45 +197,42 @@ SLICE_ENDPOINTS = ("standingsboardv3", "seasonmatchgrid", "statleaders")
 
 
 def replace_slice(spark: SparkSession, root: str, endpoints=SLICE_ENDPOINTS, current_season: str = CURRENT_SEASON,
-                  write: bool = True) -> DataFrame:
+                  store: str = "season_slices") -> DataFrame:
     """Replacing load for season-level endpoints.
 
-    A slice is (endpoint, season, season type). Current-season slices hold only the rows
-    of their latest ok response, which may be none; past seasons stack every response. The
-    table is written as a new version that keeps all slices not touched, so a rerun has the
-    same content.
+    A slice is (endpoint, season, season type) and a partition of the table. Slices of the
+    current season hold only the rows of their latest ok response, which may be none, and
+    only those with a newer response are written again. Past seasons stack every response.
     """
     t = Tables(spark, root)
-    r = distinct_responses(t.responses.where(F.col("endpoint").isin(*endpoints) & (F.col("status") == OK)
-                                             & F.col("payload").isNotNull()),
-                           "endpoint", "params", "fetched_at", "payload")
-    r = r.withColumn("season", param(F.col("params"), "season")) \
-        .withColumn("season_type", param(F.col("params"), "season_type"))
-    slice_key = ["endpoint", "season", "season_type"]
-    current = r.where(F.col("season") == current_season)
-    latest = latest_per_key(current.select(*slice_key, "fetched_at", "response_id"), slice_key,
-                            ["fetched_at", "response_id"], ["response_id"]).select("response_id")
-    kept = r.where(~F.col("season").eqNullSafe(F.lit(current_season))) \
-        .unionByName(current.join(latest, "response_id", "left_semi"))
-    sets = kept.select(*slice_key, "response_id", parsed_result_sets("payload").alias("_rs"))
-    first = sets.select(*slice_key, "response_id",
-                        F.get("_rs", F.array_position(F.transform("_rs", lambda s: F.coalesce(F.size(s["rows"]),
-                                                                                             F.lit(0)) > 0),
-                                                      F.lit(True)).cast("int") - 1).alias("_set"))
-    rows = explode_positions(first, F.col("_set.rows"), *slice_key, "response_id",
-                             F.col("_set.headers").alias("headers"), pos="row_pos", value="values")
-    out = rows.select(*slice_key, "response_id", F.col("row_pos").cast("int").alias("row_pos"),
-                      value_bigint(F.get("values", (F.array_position("headers", F.lit("TeamID")) - 1).cast("int")))
-                      .alias("team_id"))
-    if write:
-        target = f"{storage.warehouse_for(spark, root)}/season_slices"
-        stored, whole = storage.read_current(spark, target), out
-        if stored is not None:
-            touched = kept.select(*[F.col(k).alias(f"_{k}") for k in slice_key]).distinct()
-            same = [stored[k].eqNullSafe(touched[f"_{k}"]) for k in slice_key]
-            whole = stored.join(touched, same, "left_anti").unionByName(out)
-        storage.write_version(whole, target)
-    return out
+    target = f"{storage.warehouse_for(spark, root)}/{store}"
+    slice_key, when = ["endpoint", "season", "season_type"], ["fetched_at", "response_id"]
+    r = distinct_responses(t.responses.where(F.col("endpoint").isin(*endpoints) & (F.col("status") == OK) & F.col("payload").isNotNull()),
+                           "endpoint", "params", "fetched_at", "payload") \
+        .withColumn("season", param(F.col("params"), "season")).withColumn("season_type", param(F.col("params"), "season_type"))
+    schema = ("response_id long, row_pos int, team_id long, fetched_at timestamp_ntz, endpoint string, season string, season_type string")
+    read = spark.read.schema(schema)
+    stored = read.parquet(target) if storage.exists(spark, target) else spark.createDataFrame([], schema)
+    is_current = F.col("season").eqNullSafe(F.lit(current_season))
+    newest = latest_per_key(r.where(is_current).select(*slice_key, *when), slice_key, when, when)
+    held = latest_per_key(stored.where(is_current), slice_key, when, when).select(*slice_key, F.struct(*when).alias("held"))
+    newer = newest.join(held, [newest[k].eqNullSafe(held[k]) for k in slice_key], "left") \
+        .where(F.col("held").isNull() | (F.struct(*[newest[c] for c in when]) > F.col("held"))).select("response_id")
+    past = r.where(~is_current).join(stored.select("response_id").distinct(), "response_id", "left_anti")
+
+    def rows(kept: DataFrame) -> DataFrame:
+        """One row per payload row; a response without any keeps a row with no position, which marks its slice as empty."""
+        sets = kept.select(*slice_key, *when, parsed_result_sets("payload").alias("sets"))
+        first = sets.withColumn("set", F.get("sets", first_nonempty_position(F.col("sets"))))
+        found = first.select(*slice_key, *when, F.col("set.headers").alias("headers"), F.posexplode_outer("set.rows").alias("row_pos", "values"))
+        return found.select("response_id", "row_pos", value_bigint(F.get("values", (F.array_position("headers", F.lit("TeamID")) - 1).cast("int")))
+                            .alias("team_id"), "fetched_at", *slice_key)
+    storage.shared_root(spark)
+    rows(past).write.mode("append").partitionBy(*slice_key).parquet(target)
+    rows(r.join(newer, "response_id", "left_semi")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*slice_key).parquet(target)
+    return read.parquet(target).where(F.col("row_pos").isNotNull() & F.col("endpoint").isin(*endpoints)) \
+        .select(*slice_key, "response_id", "row_pos", "team_id")
 
 
 REPLACE_SLICE_SQL = """
@@ -371,119 +345,6 @@ FROM master_teams WHERE teamid IS NOT NULL AND league_id IS NOT NULL GROUP BY le
 """
 
 
-STORED_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string"}
-
-
-def typed_value(v: Column, kind: str) -> Column:
-    """A JSON value (variant) as the stored column type; NULL when it does not fit."""
-    if kind == "bigint":
-        return value_bigint(v)
-    if kind == "double":
-        return F.when(is_number_value(v), F.try_variant_get(v, "$", "double"))
-    if kind == "boolean":
-        return F.when(F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-    return v.cast("string")
-
-
-def _column_types(sets: DataFrame) -> dict[int, dict[str, str]]:
-    """Storage type per result-set position and canonical column, inferred over this batch.
-
-    One aggregate for all positions; only one row per (position, column) reaches the
-    driver.
-    """
-    evidence = sets.select("response_id", "pos", F.col("names").alias("headers"), "rows")
-    per_pos = column_type_evidence(evidence.withColumn("response_id", F.struct("pos", "response_id")))
-    kinds = infer_types(per_pos.withColumn("column_name", F.to_json(F.struct(
-        F.col("response_id.pos").alias("p"), F.col("column_name").alias("c")))), string_columns=())
-    out: dict[int, dict[str, str]] = {}
-    for r in kinds.select("column_name", "spark_type").collect():
-        key = json.loads(r["column_name"])
-        out.setdefault(key["p"], {})[key["c"]] = "string" if key["c"] == "game_id" else r["spark_type"]
-    return out
-
-
-def _store_result_sets(spark: SparkSession, outcomes: DataFrame, table_prefix: str, run_ts: dt.datetime,
-                       single_table: str | None = None, inject: tuple[str, ...] = (), add_game_id: bool = True) -> None:
-    """Append every non-empty result set of ``outcomes`` to ``{table_prefix}_{suffix}``.
-
-    Column names are canonical; for per-game endpoints (``add_game_id``) ``game_id`` is
-    added from the request when a set lacks it; ``data_collected_date`` is stamped
-    unless present. Columns are typed: a stored table keeps its types and gains new
-    columns as nullable; a new table takes the types inferred over this batch. A value
-    that does not fit its column's type stays with its row, as text in ``unfit_values``. Only distinct header lists and one row per
-    column reach the driver. Responses already stored are skipped.
-
-    With ``single_table`` only the first non-empty result set of each response is
-    stored, in that table (how master endpoints are loaded). ``inject`` names request
-    parameters to add, under their canonical names, to sets that lack them.
-    """
-    if "params" not in outcomes.columns:
-        outcomes = outcomes.withColumn("params", F.create_map().cast("map<string,string>"))
-    parsed = outcomes.select("response_id", "league_id", "request_key", "params",
-                             parsed_result_sets("payload").alias("_rs"))
-    if single_table is not None:
-        parsed = parsed.withColumn("_first", first_nonempty_position(F.col("_rs")))
-    sets = explode_positions(parsed, F.col("_rs"), *parsed.columns, pos="pos", value="_set") \
-        .where(F.coalesce(F.size("_set.rows"), F.lit(0)) > 0)
-    if single_table is not None:
-        sets = sets.where(F.col("pos") == F.col("_first")).withColumn("pos", F.lit(0))
-    sets = sets.select("response_id", "league_id", "request_key", "params", "pos",
-                       normalize_columns(F.col("_set.headers")).alias("names"), F.col("_set.rows").alias("rows")) \
-        .checkpoint(eager=True)
-    shapes = sets.select("pos", "names").distinct().collect()
-    columns_by_pos: dict[int, list[str]] = {}
-    for row in shapes:
-        cols = columns_by_pos.setdefault(row["pos"], [])
-        for name in row["names"] or []:
-            if name not in cols:
-                cols.append(name)
-    injected = {canonical_param(p): p for p in inject}
-    inferred = _column_types(sets)
-    for pos, cols in sorted(columns_by_pos.items()):
-        table = single_table or f"{table_prefix}_{suffix_letters(pos).lower()}"
-        part_sets = sets.where(F.col("pos") == pos)
-        kinds = dict(inferred.get(pos, {}))
-        stored_types = {}
-        if storage.exists(spark, table):
-            stored_types = {f.name: f.dataType.simpleString() for f in storage.read_partitioned(spark, table).schema}
-        # A stored table keeps its types; new columns take the inferred ones.
-        kinds.update({c: t for c, t in stored_types.items() if c in kinds})
-        part = explode_positions(part_sets, F.col("rows"), "response_id", "league_id", "request_key", "params",
-                                 "names", pos="row_pos", value="values")
-
-        def value(c):
-            idx = F.array_position("names", F.lit(c))
-            return F.when(idx > 0, F.get("values", (idx - 1).cast("int")))
-        data = [c for c in cols
-                if c not in ("league_id", "data_collected_date") and (c != "game_id" or not add_game_id)]
-
-        def stored(c):
-            """The column's typed value; for an injected parameter the request's value when the set lacks it."""
-            typed = typed_value(value(c), kinds.get(c, "string"))
-            if c not in injected:
-                return typed
-            from_request = F.try_element_at("params", F.lit(injected[c])).try_cast(kinds.get(c, "string"))
-            return F.when(F.array_contains("names", F.lit(c)), typed).otherwise(from_request)
-        typed = [stored(c).alias(c) for c in data]
-        unfit = F.map_filter(F.map_from_arrays(F.array(*map(F.lit, data)), F.array(*[
-            F.when(~is_null_value(value(c)) & typed_value(value(c), kinds.get(c, "string")).isNull(), value(c).cast("string"))
-            for c in data])), lambda _, v: v.isNotNull()) if data else F.create_map().cast("map<string,string>")
-        game_id = F.when(F.array_contains("names", F.lit("game_id")), value("game_id").cast("string")) \
-            .otherwise(F.col("request_key"))
-        stamped = F.when(F.array_contains("names", F.lit("data_collected_date")),
-                         value("data_collected_date").cast("string").try_cast("timestamp_ntz")) \
-            .otherwise(ntz_literal(run_ts))
-        extra = [F.try_element_at("params", F.lit(p)).try_cast(stored_types.get(c, "string")).alias(c)
-                 for c, p in injected.items()
-                 if c not in cols and c not in ("league_id", "data_collected_date")
-                 and (c != "game_id" or not add_game_id)]
-        game_cols = [game_id.alias("game_id")] if add_game_id else []
-        rows = part.select("response_id", F.col("row_pos").cast("int").alias("row_pos"), *game_cols,
-                           *typed, *extra, stamped.alias("data_collected_date"), "league_id",
-                           F.when(F.size(unfit) > 0, unfit).alias("unfit_values"))
-        storage.append_new(rows, table, ["response_id"], partition_by=["league_id"])
-
-
 def sync_per_game_endpoint(spark: SparkSession, root: str, endpoint: str = "boxbasicv3",
                            run_ts: dt.datetime = RUN_TS, write: bool = True) -> DataFrame:
     """Bring one per-game endpoint up to date from landed outcomes and report each pending game.
@@ -499,9 +360,11 @@ def sync_per_game_endpoint(spark: SparkSession, root: str, endpoint: str = "boxb
     pending = distinct_keys(t.master_games, "gameid", names=["game_id"]).join(stored.distinct(), "game_id",
                                                                                 "left_anti")
     responses = t.responses.where(F.col("endpoint") == endpoint)
-    latest = latest_per_key(responses, ["request_key"], ["fetched_at", "response_id"],
-                            ["response_id", "status", "payload", "league_id", "error", "fetched_at"])
-    outcomes = pending.join(latest.withColumnRenamed("request_key", "game_id"), "game_id", "left")
+    # Which response is a pending game's latest is found without the payloads; only its own is fetched then.
+    asked = responses.select(F.col("request_key").alias("game_id"), "response_id", "status", "league_id", "error", "fetched_at").join(pending, "game_id", "left_semi")
+    latest = latest_per_key(asked, ["game_id"], ["fetched_at", "response_id"], ["response_id", "status", "league_id", "error", "fetched_at"])
+    payloads = responses.where("payload IS NOT NULL").select("response_id", "payload").join(latest.select("response_id"), "response_id", "left_semi")
+    outcomes = pending.join(latest, "game_id", "left").join(payloads.dropDuplicates(["response_id"]), "response_id", "left")
     if write:
         # The store, the ledger and the report all read the pending games' outcomes:
         # computed once (one row per pending game) instead of three times.
@@ -515,9 +378,10 @@ def sync_per_game_endpoint(spark: SparkSession, root: str, endpoint: str = "boxb
     report = report.withColumn("stored", F.col("rows_a") > 0)
     if write:
         wh = storage.warehouse_for(spark, root)
-        landed = outcomes.where((F.col("status") == OK) & F.col("payload").isNotNull()) \
-            .withColumnRenamed("game_id", "request_key")
-        _store_result_sets(spark, landed, f"{wh}/{endpoint}", run_ts)
+        landed = outcomes.where((F.col("status") == OK) & F.col("payload").isNotNull()).select(
+            "response_id", F.lit(endpoint).alias("endpoint"), "league_id", F.col("game_id").alias("request_key"),
+            F.create_map(F.lit("game_id"), "game_id").alias("params"), "payload", ntz_literal(run_ts).alias("fetched_at"))
+        append_responses(landed, f"{wh}/endpoint_tables", endpoints=[endpoint])
         failed = outcomes.where(F.col("status").isNotNull() & (F.col("status") != OK)) \
             .select(F.lit(endpoint).alias("endpoint"), "league_id", F.col("game_id").alias("request_key"), "error",
                     "fetched_at", "response_id")

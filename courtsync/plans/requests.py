@@ -3,31 +3,27 @@
 ``request_backlog`` builds, for each endpoint of the catalog, the requests its shape
 calls for (per game, per player and season, per team, per season slice, ...), minus
 the requests already collected, as one DataFrame with API-spelled parameter maps.
-``sync_endpoint`` runs the whole loop for one endpoint: backlog, parameter completion,
-validation, fetch, landing, storing, the failure ledger and a run summary.
+:func:`refresh_masters_with` asks a live API for the masters that all of them start from.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtsync.functions.checks import request_rejection
-from courtsync.functions.keys import has_param, request_key, request_season
+from courtsync.functions.keys import request_key, request_season
 from courtsync.functions.seasons import WINDOW_FIRST_YEAR, WINDOW_LAST_YEAR, season_label, season_years
-from courtsync.operators.filters import after_watermark, in_season_range, watermarks
+from courtsync.operators.filters import in_season_range
 from courtsync.operators.gaps import distinct_keys
-from courtsync.plans.audit_jobs import request_outcomes, summarize_requests
-from courtsync.plans.load_jobs import _store_result_sets, ledger_rows, upsert_masters, write_ledger
+from courtsync.plans.audit_jobs import request_outcomes
+from courtsync.plans.collect_jobs import collect, landed_replies, store_path
+from courtsync.plans.master_jobs import fetched_master_rows, latest_master_rows, merge_masters, stored_master_keys
 from courtsync.sources import storage
-from courtsync.sources.fetch import RetryPolicy, fetch_requests, land_outcomes
 from courtsync.sources.payloads import OK
 from courtsync.sources.tables import Tables
 
-CURRENT_SEASON = "2024-25"
 REQUEST_COLUMNS = ["endpoint", "league_id", "shape", "request_key", "params"]
 
 
@@ -115,7 +111,7 @@ def wanted_requests(t: Tables, endpoints: list[str], required: list[str], master
 
 
 def _shape_of(required: list[str], master: str | None, combination_type: str | None) -> str:
-    """The request shape of one catalog row, by the rules of ``gap_jobs.request_shape``."""
+    """The request shape of one catalog row, by the rules of ``functions.keys.request_shape``."""
     r = set(required or [])
     if master is not None:
         return "master"
@@ -218,130 +214,23 @@ def request_backlog(spark: SparkSession, root: str, endpoints: list[str] | None
     return gaps.select(*REQUEST_COLUMNS)
 
 
-def complete_request_params(requests: DataFrame, current_season: str = CURRENT_SEASON) -> DataFrame:
-    """Set the league on every request (keeping the endpoint's spelling) before it is called."""
-    p = F.col("params")
-    key = F.when(has_param(p, "league_id_nullable"), F.lit("league_id_nullable")).otherwise(F.lit("league_id"))
-    completed = F.map_concat(F.map_filter(p, lambda k, v: k != key), F.create_map(key, F.col("league_id")))
-    return requests.withColumn("params", completed)
+def refresh_masters_with(spark: SparkSession, root: str, answer: Callable[[DataFrame], DataFrame], run_id: str,
+                         store: str = "live-masters") -> DataFrame:
+    """Refresh the masters from a live API: ask every master endpoint for its whole grid, then merge the answers.
 
-
-def _spec(t: Tables, endpoint: str):
-    rows = t.endpoint_specs.where(F.col("endpoint") == endpoint).collect()
-    if not rows:
-        raise ValueError(f"endpoint {endpoint!r} is not in the catalog")
-    return rows[0]
-
-
-def _grid_types(t: Tables) -> list[tuple[str, int | None]]:
-    return [(r["season_type"], r["first_year"]) for r in
-            t.season_types.where("in_game_grid").select("season_type", "first_year").collect()]
-
-
-def sync_endpoint(spark: SparkSession, root: str, endpoint: str, transport: Callable[[str, dict], str],
-                  run_id: str, partitions: int = 8, policy: RetryPolicy = RetryPolicy(),
-                  sleep: Callable[[float], None] | None = None, run_ts: dt.datetime | None = None,
-                  only: Column | None = None) -> DataFrame:
-    """Bring one endpoint up to date end to end; returns the run summary of this run.
-
-    Gaps -> requests -> completed parameters -> validation (rejects to the ledger) ->
-    fetch -> landed outcomes -> stored result sets -> failures to the ledger. Landed
-    outcomes of earlier runs count as collected, so a second run fetches nothing.
-
-    Every landed ok response that is not stored yet is stored, so a run that stopped after
-    landing is made good by the next. ``only`` restricts the run to requests for which that
-    condition holds, for a trial; the others stay in the backlog.
-
-    A master endpoint is refreshed instead: every request of its grid is fetched, and
-    the first non-empty result set of each response is appended to
-    ``master_{name}_fetched`` with the request's league and season parameters added
-    where the set lacks them, ready for :func:`refresh_masters_from_api`.
-    """
-    import time as _time
-    wh = storage.warehouse_for(spark, root)
-    landed_path = f"{wh}/landed_responses"
-    landed = spark.read.parquet(landed_path) if storage.exists(spark, landed_path) else None
-    t = Tables(spark, root)
-    spec = _spec(t, endpoint)
-    if spec["master"] is not None:
-        wanted = wanted_requests(t, [endpoint], list(spec["required_params"] or []), spec["master"], None,
-                                 _grid_types(t))
-        backlog = complete_request_params(wanted)
-    else:
-        backlog = complete_request_params(request_backlog(spark, root, [endpoint], landed))
-    if only is not None:
-        backlog = backlog.where(only)
-    judged = backlog.withColumn("reason", request_rejection(F.col("params")))
-    rejected = judged.where(F.col("reason").isNotNull())
-    valid = judged.where(F.col("reason").isNull()).drop("reason")
-    outcomes = fetch_requests(valid, transport, partitions, policy, sleep or _time.sleep)
-    this_run = land_outcomes(outcomes, landed_path, run_id).where(F.col("endpoint") == endpoint)
-    stamp_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ok = spark.read.parquet(landed_path).where((F.col("endpoint") == endpoint) & (F.col("status") == OK))
-    tables = [f"{wh}/master_{spec['master']}_fetched"] if spec["master"] is not None else storage.family_tables(spark, wh, endpoint)
-    for table in filter(lambda path: storage.exists(spark, path), tables):
-        ok = ok.join(spark.read.parquet(table).select("response_id").distinct(), "response_id", "left_anti")
-    if spec["master"] is not None:
-        _store_result_sets(spark, ok, f"{wh}/{endpoint}", stamp_ts,
-                           single_table=f"{wh}/master_{spec['master']}_fetched",
-                           inject=tuple(spec["required_params"] or []), add_game_id=False)
-    else:
-        _store_result_sets(spark, ok, f"{wh}/{endpoint}", stamp_ts)
-    failures = this_run.where(F.col("status") != OK).select("endpoint", "league_id", "request_key", "error",
-                                                            "fetched_at", "response_id", "params")
-    stamp = F.lit(run_ts).cast("timestamp_ntz") if run_ts else F.localtimestamp()
-    rejects = rejected.select("endpoint", "league_id", "request_key",
-                              F.concat(F.lit("invalid request: "), "reason").alias("error"),
-                              stamp.cast("timestamp_ntz").alias("fetched_at"),
-                              F.lit(None).cast("long").alias("response_id"), "params")
-    write_ledger(spark, root, ledger_rows(failures.unionByName(rejects), t))
-    return summarize_requests(request_outcomes(this_run))
-
-
-# Key columns of fetched master rows, by canonical name, in order of preference.
-FETCHED_MASTER_KEYS = {
-    "games": (("game_id", "gameid"),),
-    "players": (("person_id", "player_id", "personid", "playerid"), ("season",)),
-    "teams": (("team_id", "teamid"),),
-}
-
-
-def refresh_masters_from_api(spark: SparkSession, root: str, transport: Callable[[str, dict], str], run_id: str,
-                             partitions: int = 8, policy: RetryPolicy = RetryPolicy(),
-                             sleep: Callable[[float], None] | None = None, run_ts: dt.datetime | None = None,
-                             lookback_days: int = 0) -> DataFrame:
-    """Refresh the keyed masters from the API: fetch every master endpoint, then upsert.
-
-    Each master endpoint of the catalog is synced (its whole request grid fetched, the
-    first non-empty set of each response appended to the fetched master table). Game
-    rows dated on or before the league's latest known game date (less ``lookback_days``)
-    are skipped, the rest are upserted on their key and league, and the report gives
-    keys and latest update per master and league. The keyed masters are written under
-    ``api/`` in the warehouse, apart from masters upserted from stored tables.
+    Returns the merged masters, one row per master, league, id and, for players, season.
+    ``answer`` calls the API (:func:`courtsync.sources.fetch.api_answers`).
     """
     t = Tables(spark, root)
-    wh = storage.warehouse_for(spark, root)
-    masters = t.endpoint_specs.where(F.col("master").isNotNull()).select("endpoint", "master").collect()
-    for spec in masters:
-        sync_endpoint(spark, root, spec["endpoint"], transport, run_id, partitions, policy, sleep, run_ts)
-    batches = {}
-    for spec in masters:
-        fetched_path = f"{wh}/master_{spec['master']}_fetched"
-        if not storage.exists(spark, fetched_path):
-            continue
-        fetched = storage.read_partitioned(spark, fetched_path)
-        keys = []
-        for candidates in FETCHED_MASTER_KEYS.get(spec["master"], ()):
-            present = [c for c in candidates if c in fetched.columns]
-            if not present:
-                raise ValueError(f"fetched {spec['master']} rows have none of {candidates}")
-            keys.append(present[0])
-        if spec["master"] == "games" and "gamedate" in fetched.columns:
-            current = storage.read_current(spark, f"{wh}/api/master_games")
-            if current is not None:
-                fetched = after_watermark(fetched, watermarks(current, "league_id", "gamedate"), "league_id",
-                                          "gamedate", lookback_days)
-        batches[spec["master"]] = (fetched.drop("response_id", "row_pos", "unfit_values"), [*keys, "league_id"])
-    if not batches:
-        return spark.createDataFrame([], "master string, league_id string, keys bigint, latest_update timestamp_ntz")
-    return upsert_masters(spark, batches, f"{wh}/api")
+    types = [(r["season_type"], r["first_year"]) for r in t.season_types.where("in_game_grid").collect()]
+    wanted = None
+    for spec in t.endpoint_specs.where(F.col("master").isNotNull()).collect():
+        part = wanted_requests(t, [spec["endpoint"]], list(spec["required_params"] or []), spec["master"], None, types)
+        wanted = part if wanted is None else wanted.unionByName(part)
+    own_key = F.concat_ws("_", *[F.try_element_at("params", F.lit(name)) for name in ("season", "season_type")])
+    requests = wanted.select("endpoint", "league_id", own_key.alias("request_key"), "params", F.lit(True).alias("refresh"), F.lit(True).alias("replacing"))
+    collect(spark, root, requests, store, run_id, answer)
+    path = store_path(spark, root, store)
+    landed = landed_replies(spark, path).select("response_id", "endpoint", "league_id", F.try_element_at("params", F.lit("season")).alias("season"),
+                                                "status", "payload", "fetched_at")
+    return merge_masters(spark, stored_master_keys(t), latest_master_rows(fetched_master_rows(landed)), f"{path}/masters")

@@ -16,7 +16,6 @@ import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
 
@@ -98,32 +97,6 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     return spark.read.schema(df.schema).parquet(target) if not partition_by else spark.read.parquet(target)
 
 
-def read_partitioned(spark: SparkSession, path: str, string_columns: tuple[str, ...] = ("league_id",)) -> DataFrame:
-    """A table written with ``partitionBy``, its partition id columns kept as strings.
-
-    Partition discovery would read ``league_id=01`` as the integer 1; the schema is
-    taken from the files and the partition columns are declared as strings instead.
-    """
-    from pyspark.sql import types as T
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    fields = [T.StructField(f.name, T.StringType(), True) if f.name in string_columns else f for f in found.fields]
-    return spark.read.schema(T.StructType(fields)).option("mergeSchema", "true").parquet(path)
-
-
-def family_tables(spark: SparkSession, warehouse: str, endpoint: str) -> list[str]:
-    """Paths of an endpoint's result-set tables ``{endpoint}_a``, ``{endpoint}_b``, ... in a warehouse.
-
-    The name must be the endpoint followed by ``_`` and letters only, so endpoints with a
-    longer name that shares the prefix are not part of the family.
-    """
-    fs, hpath = _fs(spark, warehouse)
-    if not fs.exists(hpath):
-        return []
-    pattern = re.compile("^" + re.escape(endpoint) + "_[a-z]+$")
-    return sorted(str(st.getPath()) for st in fs.listStatus(hpath)
-                  if st.isDirectory() and pattern.match(st.getPath().getName()))
-
-
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet.
 
