@@ -188,8 +188,9 @@ def validate_landed_payloads(spark: SparkSession, root: str, write: bool = True)
     # One pass over the payloads: the reason and the header-level sets, kept compact
     # (no payload text) so the quarantine, the index and the answer all read it.
     storage.shared_root(spark)
-    checked = ok.select("response_id", "endpoint", reason.alias("reason"),
-                        parsed_result_sets("payload", "headers").alias("_rs")) \
+    judged = ok.select("response_id", "endpoint", "payload", reason.alias("reason"))
+    checked = judged.select("response_id", "endpoint", "reason",
+                            F.when(F.col("reason").isNull(), parsed_result_sets("payload", "headers")).alias("_rs")) \
         .dropDuplicates(["response_id"]).checkpoint(eager=True)
     wh = storage.warehouse_for(spark, root)
     storage.append_new(checked.where(F.col("reason").isNotNull()).select("response_id", "endpoint", "reason"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,14 +82,15 @@ def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | No
     return reader.parquet(f"{table}/version={versions[-1]}")
 
 
-def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the next version of ``table`` and return that version read back.
+def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None, version: int | None = None) -> DataFrame:
+    """Write ``df`` as the next (or the given) version of ``table`` and return that version read back.
 
     Reading back cuts the lineage, so a later step never recomputes the inputs.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, table)
-    target = f"{table}/version={(versions[-1] + 1) if versions else 1}"
+    if version is None:
+        version = max(committed_versions(spark, table), default=0) + 1
+    target = f"{table}/version={version}"
     # A dynamic overwrite would leave no success marker, and the version would never count as committed.
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
@@ -116,23 +118,26 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     writer.parquet(path)
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Keep what one micro-batch adds to a state table, in a folder of its own.
+def merge_batches(table: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps ``table`` current: each batch writes the version that its number names.
 
-    A replayed batch writes the same rows to the same folder again, and a folder that a
-    stop left half-written is replaced by that replay. No other batch's rows are touched.
+    ``merge`` gets the version before the batch, or None, and the batch. A batch that is run
+    again after a stop starts from that same version, so nothing is counted twice. Of the
+    versions written by one run, only the last two are kept.
     """
-    shared_root(rows.sparkSession)
-    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-
-def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
-    """The rows of all finished batches of a state table, or None before the first."""
-    fs, hpath = _fs(spark, table)
-    if not fs.exists(hpath):
-        return None
-    done = [str(st.getPath()) for st in fs.listStatus(hpath) if st.isDirectory() and exists(spark, f"{st.getPath()}/_SUCCESS")]
-    return spark.read.parquet(*sorted(done)) if done else None
+    made: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = [v for v in committed_versions(spark, table) if v <= batch_id]
+        base = spark.read.parquet(f"{table}/version={before[-1]}") if before else None
+        write_version(merge(base, batch), table, version=batch_id + 1)
+        if batch_id + 1 not in made:
+            made.append(batch_id + 1)
+        if len(made) > 2:
+            fs, old = _fs(spark, f"{table}/version={made.pop(0)}")
+            fs.delete(old, True)
+    return write
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -11,18 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtsync.plans import collect_jobs as C
-from courtsync.plans import load_jobs, master_jobs
+from courtsync.plans import load_jobs, master_jobs, table_jobs
 from courtsync.plans.requests import refresh_masters_with
 from courtsync.sources import storage
 from courtsync.sources.endpoint_tables import append_responses, read_endpoint_table, read_rows, replace_responses
 from courtsync.sources.fetch import FetchError, api_answers
+from courtsync.streaming.jobs import COLLECT_FINISHED_GAMES_SQL, collect_finished_games
 
 from .conftest import assert_same, data_dir, duck, rows_of_spark
 
 
 @pytest.mark.parametrize("job, sql", [
     (C.sync_endpoint, C.SYNC_ENDPOINT_SQL), (C.refresh_season_endpoints, C.REFRESH_SEASON_ENDPOINTS_SQL),
-    (C.audit_stored_tables, C.AUDIT_STORED_TABLES_SQL), (master_jobs.refresh_masters_from_api, master_jobs.REFRESH_MASTERS_FROM_API_SQL)])
+    (C.audit_stored_tables, C.AUDIT_STORED_TABLES_SQL), (master_jobs.refresh_masters_from_api, master_jobs.REFRESH_MASTERS_FROM_API_SQL),
+    (C.retry_failed_requests, C.RETRY_FAILED_REQUESTS_SQL), (collect_finished_games, COLLECT_FINISHED_GAMES_SQL),
+    (table_jobs.build_game_table, table_jobs.BUILD_GAME_TABLE_SQL), (table_jobs.standings_from_games, table_jobs.STANDINGS_FROM_GAMES_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_collections_equal_sql_and_run_again(spark, folder, job, sql):
     root = os.path.join(data_dir(), folder)
@@ -150,6 +153,29 @@ def test_types_widen_and_no_value_is_lost(spark, tmp_path):
     assert sorted(r["pts"] for r in read_endpoint_table(spark, store, "e").collect()) == ["7", "7.5", "DNP"]
 
 
+def test_column_changes_are_reported_once(spark, tmp_path):
+    # Made-up drift for the test: points turn from whole numbers to others, back, and to text.
+    points = [None, 7, 8, 7.5, 9, "DNP", 1]
+    rows = [(k, "e", "2024-25", None, [[1, p]]) for k, p in enumerate(points, 1)]
+    responses(spark, *rows, rows[2]).write.parquet(f"{tmp_path}/responses.parquet")
+    for _ in range(2):
+        got = table_jobs.evolve_stored_tables(spark, str(tmp_path)).orderBy("column_name", "version").collect()
+        assert [(r["column_name"], r["version"], r["column_type"], r["response_id"]) for r in got] == [
+            ("pts", 1, "bigint", 2), ("pts", 2, "double", 4), ("pts", 3, "string", 6), ("team_id", 1, "bigint", 1)]
+    stored = read_endpoint_table(spark, f"{storage.warehouse_for(spark, str(tmp_path))}/evolved", "e").orderBy("response_id")
+    assert [r["pts"] for r in stored.collect()] == [None if p is None else str(p) for p in points]
+
+
+def test_games_are_collected_once_as_they_arrive(spark, own_root, tmp_path):
+    games = spark.read.parquet(f"{own_root}/master_games.parquet").orderBy(F.rand(3))
+    first, rest = games.randomSplit([0.5, 0.5], 5)
+    landing = str(tmp_path / "landing")
+    for part in (first, rest.unionByName(first.limit(50))):  # some rows arrive again
+        part.repartition(2).write.mode("append").parquet(landing)
+        got = collect_finished_games(spark, own_root, files_per_batch=1, source=landing)
+    assert_same(got, duck(own_root), COLLECT_FINISHED_GAMES_SQL)
+
+
 def test_a_replaced_request_leaves_other_partitions_alone(spark, tmp_path):
     store = str(tmp_path / "tables")
     replace_responses(responses(spark, (1, "e", "2023-24", "A", [[1, 1]]), (2, "e", "2023-24", "B", [[1, 2]]), (3, "e", "2024-25", "A", [[1, 3], [2, 3]])), store)

@@ -74,12 +74,20 @@ def test_streams_read_tables_stored_as_folders(spark):
     assert rows_of_spark(S.stream_failures_to_ledger(spark, folder)) == rows_of_spark(record_failures(spark, root, write=False))
 
 
-def test_a_batch_that_stopped_halfway_is_written_again(spark):
+def test_a_batch_that_is_run_again_counts_once(spark):
     from courtsync.sources import storage
-    table = os.path.join(tempfile.mkdtemp(prefix="batches-"), "state")
-    storage.write_batch(spark.range(3), table, 0)
-    os.makedirs(f"{table}/batch=1")  # begun, without Spark's success marker
-    assert storage.read_batches(spark, table).count() == 3
-    storage.write_batch(spark.range(3, 5), table, 1)
-    storage.write_batch(spark.range(3, 5), table, 1)
-    assert sorted(r.id for r in storage.read_batches(spark, table).collect()) == [0, 1, 2, 3, 4]
+    table = os.path.join(tempfile.mkdtemp(prefix="batches-"), "totals")
+    add = lambda base, batch: (batch if base is None else base.unionByName(batch)).agg(F.sum("id").alias("id"))
+    total = lambda: storage.read_current(spark, table).first()["id"]
+    write = storage.merge_batches(table, add)
+    write(spark.range(3), 0)
+    os.makedirs(f"{table}/version=2")  # a batch that a stop left half-written
+    assert total() == 3
+    for _ in range(2):
+        write(spark.range(5), 1)
+        assert total() == 13
+    # After a restart the last batch may run again, too; later ones go on from it.
+    write = storage.merge_batches(table, add)
+    for batch in (1, 2, 3, 4):
+        write(spark.range(5), batch)
+    assert total() == 43 and 2 <= len(storage.committed_versions(spark, table)) <= 4
