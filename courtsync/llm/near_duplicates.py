@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
 #: Members of a bucket that the others are compared with in each turn after the first.
 LEADERS = 16
+#: Turns go on while at least this share of the compared pairs is alike; what is left is compared in blocks.
+WORTH_A_TURN = 0.05
 #: Texts on either side of a block in which all are compared with all.
 BLOCK_TEXTS = 128
 
@@ -213,13 +215,18 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     links, tried, turn = None, None, 0
     while True:
         # Each bucket compares its members with a leader, which ties most groups together at once. Buckets
-        # that still hold several groups take new leaders in each turn, until a turn finds nothing new.
+        # that still hold several groups take new leaders in each turn, until a turn finds little new.
         ranked = F.struct(F.xxhash64("first", F.lit(turn)).alias("h"), F.col("first").alias("leader"), F.col("group").alias("leader_group"))
         deal = F.pmod(F.xxhash64("first", F.lit(-1 - turn)), F.lit(LEADERS if turn else 1))
         leaders = (grouped.groupBy("key", deal.alias("deal")).agg(F.min(ranked).alias("l"))
                    .select("key", "l.leader", "l.leader_group"))
+        # A text first meets the one leader that it shares the most buckets with, which is the likeliest to be alike.
+        # From then on two groups meet in one pair a turn, however many members and buckets they share.
+        meeting = ["group", "leader_group"] if turn else ["first"]
         pairs = (grouped.join(leaders, "key").filter("group != leader_group")
-                 .select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct())
+                 .groupBy("first", "leader", "group", "leader_group").agg(F.count("*").alias("shared"))
+                 .groupBy(*meeting).agg(F.max(F.struct("shared", F.xxhash64("leader", F.lit(turn)), F.xxhash64("first", F.lit(turn)), "first", "leader")).alias("p"))
+                 .select(F.greatest("p.first", "p.leader").alias("a"), F.least("p.first", "p.leader").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = (pairs.join(bodies.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -229,7 +236,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         found = pairs.filter("alike").select("a", "b")
         tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
         links = found if links is None else links.unionByName(found)
-        if turn and found.isEmpty():
+        if turn and found.count() <= WORTH_A_TURN * pairs.count():
             break
         groups = components(links)  # of all links so far
         grouped = (buckets.join(groups.withColumnRenamed("id", "first"), "first", "left")
