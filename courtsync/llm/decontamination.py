@@ -25,7 +25,9 @@ _BLANKS = str.maketrans("\n\r\t ", "    ")
 def _plain(text: str) -> str:
     """Lower case and plain blanks, with every character in its old place."""
     lower = text.lower()
-    return (lower if len(lower) == len(text) else text).translate(_BLANKS)
+    if len(lower) != len(text):  # a letter such as a dotted capital I grows: that one stays as it is
+        lower = "".join(low if len(low := c.lower()) == 1 else c for c in text)
+    return lower.translate(_BLANKS)
 
 
 def split_item(text: str, piece_chars: int = PIECE_CHARS) -> list[tuple[int, str]]:

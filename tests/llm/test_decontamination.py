@@ -53,3 +53,10 @@ def test_matches_in_tables_with_odd_rows(spark):
         assert sorted((r.id or 0, r.start, r.distance) for r in got) == [(0, 0, 0), (1, 2, 0), (1, 66, 0), (5, 0, 0), (5, 0, 0)]
     assert sorted(r.doc_id for r in without_leaks(documents, items).collect()) == [2, 3, 4]
     assert benchmark_matches(documents, items.limit(0)).count() == 0
+
+
+def test_a_letter_that_grows_in_lower_case_hides_no_item(spark):
+    item = "the quick brown fox jumps over the lazy dog near the river bank"
+    docs = spark.createDataFrame([(1, "İstanbul " + item.title() + " end"), (2, "İstanbul only")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.doc_id for r in without_leaks(docs, items).collect()] == [2]
