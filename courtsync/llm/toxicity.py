@@ -156,8 +156,8 @@ class Network:
                 dx[t] += d_gates @ self.p["input"][d].T
         return g, dx
 
-    def window_odds(self, words: Words, chunk: int = 4096) -> np.ndarray:
-        """Log odds of every window; input vectors are made for a few thousand windows at a time."""
+    def window_odds(self, words: Words, chunk: int = 1024) -> np.ndarray:
+        """Log odds of every window; input vectors are made for about a thousand windows at a time."""
         out = np.empty(len(words.text), np.float32)
         for at in range(0, len(out), chunk):
             own = np.arange(at, min(at + chunk, len(out)))
