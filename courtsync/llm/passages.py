@@ -13,6 +13,7 @@ length are therefore looked up too, which lead to the first document that has th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsync.llm.common import keep, read, texts
-from courtsync.llm.learning import PRIME, Bytes, groups_of
+from courtsync.llm.learning import PRIME, PRIME_INVERSE, Bytes, groups_of
 from courtsync.llm.near_duplicates import _NOT_BLANK, _mix
 
 PASSAGE_WORDS = 50
@@ -54,6 +55,22 @@ def seeds(batch: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner[chosen], hashes[chosen].view(np.int64), chosen - first_word[owner[chosen]]
 
 
+def string_hashes(words: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each ``start`` on, from running sums: the same wherever the string stands."""
+    powers = np.full(len(words) + 1, PRIME)
+    powers[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(powers)[:-1])])
+    powers[1:] = PRIME_INVERSE
+    return (sums[start + length] - sums[start]) * np.cumprod(powers)[start]
+
+
+@lru_cache(maxsize=16)
+def split_words(text: str) -> tuple[Bytes, np.ndarray]:
+    """The words of a text and their hashes; a text that many others repeat is split once."""
+    data = Bytes([text], _NOT_BLANK)
+    return data, data.word_hashes()
+
+
 def longer_keys(text: str, repeated: np.ndarray, settled: list[tuple[int, int]], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, word number) of the strings of ``length`` words and the pairs of successive seeds that earlier documents may have.
 
@@ -77,9 +94,7 @@ def longer_keys(text: str, repeated: np.ndarray, settled: list[tuple[int, int]],
     new = np.cumsum(new)
     start = np.arange(max(n - length + 1, 0))
     start = start[(new[np.maximum(start + length - SEED_WORDS + 1, start)] == new[start]) & (reach[start] < start + length)]
-    strings = np.zeros(len(start), np.uint64)
-    for k in range(length if len(start) else 0):
-        strings = strings * PRIME + words[start + k]
+    strings = string_hashes(words, start, length)
     return np.concatenate([_mix(strings), pairs]).view(np.int64), np.concatenate([start, at[2][pair]])
 
 
@@ -236,8 +251,7 @@ def aligned_links(docs: DataFrame, links: DataFrame, min_words: int, threshold:
         for text, other, found in batches:
             out = []
             for mine, theirs, rows in zip(text, other, found):
-                one, two = Bytes([mine], _NOT_BLANK), Bytes([theirs], _NOT_BLANK)
-                a, b = one.word_hashes(), two.word_hashes()
+                (one, a), (two, b) = split_words(mine), split_words(theirs)
                 spans = []
                 for row in rows:
                     s, e, x, _, share = align(a, b, np.asarray(row["at"]), np.asarray(row["there"]))
@@ -265,8 +279,9 @@ def without_shared_passages(documents: DataFrame) -> DataFrame:
 
     ``n_chars`` follows the text. Documents of which nothing but blanks is left are dropped.
     """
+    found = max(documents.columns, key=len) + "_passages"  # longer than any column, so that no name clashes
     spans = (shared_passages(documents).groupBy(F.col("id").alias("doc_id"))
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+             .agg(F.collect_list(F.struct("start", "end")).alias(found)))
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
@@ -282,8 +297,8 @@ def without_shared_passages(documents: DataFrame) -> DataFrame:
             out.append(whole)
         return pd.Series(out, dtype=object)
 
-    joined = documents.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans")))
-    joined = joined.filter("spans is null or trim(text) != ''")
+    joined = documents.join(spans, "doc_id", "left").withColumn("text", F.when(F.col(found).isNull(), F.col("text")).otherwise(cut("text", found)))
+    joined = joined.filter(F.col(found).isNull() | (F.trim("text") != ""))
     if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+        joined = joined.withColumn("n_chars", F.when(F.col(found).isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return joined.select(*documents.columns)
