@@ -14,7 +14,7 @@ Layout:
 
 Start with ``plans.audit_jobs.completeness_report`` (how complete is each endpoint),
 ``plans.requests.request_backlog`` (what is still to fetch) and
-``plans.requests.sync_endpoint`` (fetch, land, store and record one endpoint).
+``plans.collect_jobs.sync_endpoint`` (fetch, land, store and record one endpoint).
 """
 
 __version__ = "0.1.0"
