@@ -35,7 +35,11 @@ MAX_GAP = 40
 def seeds(batch: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, hash, word number) of the sampled seeds of each text."""
     data = Bytes(batch, _NOT_BLANK)
-    words, owner = _mix(data.word_hashes()), data.word_text
+    return sampled_seeds(_mix(data.word_hashes()), data.word_text, len(batch))
+
+
+def sampled_seeds(words: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same from the hashes of all words and the text that each is in."""
     n = len(words) - SEED_WORDS + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
@@ -51,7 +55,7 @@ def seeds(batch: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.where(padded[k:k + n] < hashes[least], ahead, least)
     chosen = np.unique(least)
     chosen = chosen[hashes[chosen] != np.uint64(0xFFFFFFFFFFFFFFFF)]
-    first_word = np.searchsorted(owner, np.arange(len(batch)))
+    first_word = np.searchsorted(owner, np.arange(texts))
     return owner[chosen], hashes[chosen].view(np.int64), chosen - first_word[owner[chosen]]
 
 
@@ -65,21 +69,42 @@ def string_hashes(words: np.ndarray, start: np.ndarray, length: int) -> np.ndarr
 
 
 @lru_cache(maxsize=16)
-def split_words(text: str) -> tuple[Bytes, np.ndarray]:
-    """The words of a text and their hashes; a text that many others repeat is split once."""
+def split_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of each word, in code points; a text that many others repeat is split once."""
     data = Bytes([text], _NOT_BLANK)
-    return data, data.word_hashes()
+    points = np.cumsum((data.data & 0xC0) != 0x80) - 1  # the line feed in front doesn't count
+    return data.word_hashes(), points[data.starts - 1], points[data.ends - 1]
+
+
+def covering(strings: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """Indexes of strings that cover all words that the given ones do.
+
+    Where a text says the same over and over, equal strings overlap; only every so many of them are needed.
+    """
+    order = np.lexsort((start, strings))
+    again = np.zeros(len(order), bool)
+    again[1:] = (strings[order][1:] == strings[order][:-1]) & (np.diff(start[order]) <= length)
+    if not again.any():
+        return order
+    kept, places = [], start[order].tolist()
+    for k, (place, more) in enumerate(zip(places, again.tolist())):
+        if more and len(kept) > 1 and place <= places[kept[-2]] + length and again[kept[-1]]:
+            kept[-1] = k  # reaches as far back as the one it stands for, and further ahead
+        else:
+            kept.append(k)
+    return order[kept]
 
 
 def longer_keys(text: str, repeated: np.ndarray, settled: list[tuple[int, int]], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, word number) of the strings of ``length`` words and the pairs of successive seeds that earlier documents may have.
 
-    ``repeated`` has the places of the seeds that an earlier document has; a string with any
-    other seed needs no key, as that seed leads to this document. Neither does what lies in
-    ``settled``, the (first word, end) of passages known to be equal to earlier ones.
+    ``repeated`` has the places of the seeds that an earlier document has; a string with two
+    other seeds needs no key, as those lead to this document. Neither does what lies whole in
+    one of ``settled``, the (first word, end) of passages known to be equal to earlier ones.
     """
-    words, at = _mix(Bytes([text], _NOT_BLANK).word_hashes()), seeds([text])
+    words = _mix(Bytes([text], _NOT_BLANK).word_hashes())
     n = len(words)
+    at = sampled_seeds(words, np.zeros(n, np.int64), 1)
     known = np.isin(at[2], repeated)
     reach = np.zeros(n + 1, np.int64)  # for each word, the furthest end of a settled passage that has begun
     for start, end in settled:
@@ -93,49 +118,75 @@ def longer_keys(text: str, repeated: np.ndarray, settled: list[tuple[int, int]],
     new[at[2][~known] + 1] = 1
     new = np.cumsum(new)
     start = np.arange(max(n - length + 1, 0))
-    start = start[(new[np.maximum(start + length - SEED_WORDS + 1, start)] == new[start]) & (reach[start] < start + length)]
+    start = start[(new[np.maximum(start + length - SEED_WORDS + 1, start)] <= new[start] + 1) & (reach[start] < start + length)]
     strings = string_hashes(words, start, length)
+    needed = covering(strings, start, length)
+    strings, start = strings[needed], start[needed]
     return np.concatenate([_mix(strings), pairs]).view(np.int64), np.concatenate([start, at[2][pair]])
 
 
+def diagonals(at: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, last, seeds) of each run of seeds that keep their distance between the texts, without wide gaps."""
+    order = np.lexsort((at, there - at))
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff((there - at)[order]) != 0) | (np.diff(at[order]) > MAX_GAP)
+    first = np.flatnonzero(new)
+    end = np.append(first[1:], len(at))
+    return order[first], order[end - 1], end - first
+
+
 def chains(at: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
     """Chains of seeds that rise on both sides; each is an array of indexes into ``at`` and ``there``.
 
-    The best chain up to a seed is found in a Fenwick tree over the places in the other
-    text, whose entries hold scores freed of the gap cost, which is linear in both places.
+    What is chained are runs of seeds at one distance, of which a chain holds the first and
+    the last. The best chain up to a run is found in a Fenwick tree over the places in the
+    other text, whose entries hold scores freed of the gap cost, which is linear in both places.
     """
-    order = np.lexsort((-there, at))
-    rank = np.searchsorted(np.unique(there), there) + 1
-    size = int(rank.max(initial=0))
+    first, last, seeds_in = diagonals(at, there)
+    if len(first) == 1:
+        return [np.array([first[0], last[0]])]
+    places = np.unique(there[last])
+    size = len(places)
     tree = [(-1e18, -1)] * (size + 1)
-    cost, before = 1 / (4 * MAX_GAP), np.full(len(at), -1)
-    for i, r, place in zip(order.tolist(), rank[order].tolist(), (at + there)[order].tolist()):
-        best, k = (-1e18, -1), r - 1
+    cost, before, value = 1 / (4 * MAX_GAP), [-1] * len(first), [0.0] * len(first)
+    below = np.searchsorted(places, there[first]).tolist()  # runs that end before this one begins
+    rank = (np.searchsorted(places, there[last]) + 1).tolist()
+    begin, finish = at[first], at[last]
+    start_cost, end_cost = (cost * (begin + there[first])).tolist(), (cost * (finish + there[last])).tolist()
+    ended, done = np.argsort(finish, kind="stable").tolist(), 0
+    begins, finishes, weight = begin.tolist(), finish.tolist(), seeds_in.tolist()
+    for i in np.lexsort((-there[first], begin)).tolist():
+        while finishes[ended[done]] < begins[i]:
+            j = ended[done]
+            entry, k = (value[j] + end_cost[j], j), rank[j]
+            while k <= size:
+                if entry > tree[k]:
+                    tree[k] = entry
+                k += k & -k
+            done += 1
+        best, k = (-1e18, -1), below[i]
         while k:
             if tree[k] > best:
                 best = tree[k]
             k &= k - 1
-        score = best[0] - cost * place
+        score = best[0] - start_cost[i]
         if score > 0:
             before[i] = best[1]
-        entry, k = (max(score, 0.0) + 1 + cost * place, i), r
-        while k <= size:
-            if entry > tree[k]:
-                tree[k] = entry
-            k += k & -k
-    # Follow links from the last seeds on; a seed belongs to the first chain that reaches it.
-    out, used = [], np.zeros(len(at), bool)
-    for i in order[::-1].tolist():
-        chain = []
+        value[i] = max(score, 0.0) + weight[i]
+    # Follow links from the last runs on; a run belongs to the first chain that reaches it.
+    out, used = [], [False] * len(first)
+    for i in reversed(ended):
+        chain: list[int] = []
         while i >= 0 and not used[i]:
             used[i] = True
+            if chain and (begins[chain[-1]] - finishes[i] > MAX_GAP or there[first[chain[-1]]] - there[last[i]] > MAX_GAP):
+                out.append(chain)
+                chain = []
             chain.append(i)
             i = before[i]
         if chain:
-            chain = np.array(chain[::-1])
-            breaks = np.flatnonzero((np.diff(at[chain]) > MAX_GAP) | (np.diff(there[chain]) > MAX_GAP)) + 1
-            out += np.split(chain, breaks)
-    return out
+            out.append(chain)
+    return [np.stack([first[c[::-1]], last[c[::-1]]], 1).reshape(-1) for c in out]
 
 
 def _run(a: np.ndarray, b: np.ndarray) -> int:
@@ -206,10 +257,10 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
     posting = f"id {id_type}, hash long, at int"
 
     def links(postings: DataFrame) -> DataFrame:
-        """The postings whose hash another document has first, with that document and the place there."""
+        """The postings whose hash stands earlier, with the document and place of the first, for hashes of several documents."""
         firsts = (postings.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
                   .filter("first.id < last").select("hash", F.col("first.id").alias("source"), F.col("first.at").alias("there")))
-        return postings.join(firsts, "hash").filter("id != source").select("id", "at", "source", "there")
+        return postings.join(firsts, "hash").filter("id != source or at != there").select("id", "at", "source", "there")
 
     def unsettled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -218,25 +269,36 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
                 yield pd.DataFrame({"id": [key] * len(at), "hash": hashes, "at": at}).astype({"id": batch["id"].dtype})
 
     shared = keep(links(keep(docs.mapInPandas(sampled, posting), "seeds")), "seed-links")
-    found = keep(aligned_links(docs, shared, min_words, threshold, min_words - 2 * (SEED_WORDS + SEED_WINDOW)), "passages")
+    found = keep(aligned_links(docs, shared, min_words, threshold, SEED_WORDS + 1), "passages")
     settled = (found.filter("similarity = 1").groupBy("id")
                .agg(F.collect_set(F.struct("at", (F.col("at") + F.col("words")).alias("end"))).alias("settled")))
-    repeated = shared.groupBy("id").agg(F.collect_set("at").alias("repeated")).filter("size(repeated) > 1")
+    # A text that repeats itself leads others to its first seeds only, which make no chain: it needs longer keys too.
+    known = shared.select("id", "at").unionByName(shared.filter("id = source").select("id", F.col("there").alias("at")))
+    repeated = known.groupBy("id").agg(F.collect_set("at").alias("repeated")).filter("size(repeated) > 1")
+    repeated = repeated.join(found.filter("whole and similarity = 1"), "id", "left_anti")  # nothing of these is left to find
     longer = (docs.join(repeated.join(settled, "id", "left"), "id").select("id", "text", "repeated", "settled")
               .mapInPandas(unsettled, posting))
     more = aligned_links(docs, links(keep(longer, "longer-keys")), min_words, threshold, 0)
-    return found.unionByName(more).drop("at").distinct()
+    return found.unionByName(more).drop("at", "whole").distinct()
 
 
 def aligned_links(docs: DataFrame, links: DataFrame, min_words: int, threshold: float, least: int) -> DataFrame:
-    """The passages around ``links`` (``id, at, source, there``), from chains of ``least`` words on; ``at`` is the first word."""
-    grouped = links.groupBy("id", "source").agg(F.collect_list("at").alias("at"), F.collect_list("there").alias("there"))
+    """The passages around ``links`` (``id, at, source, there``), from chains of ``least`` words on; ``at`` is the first word.
+
+    Of a text that repeats itself, passages within a longer one from the same source aren't listed again.
+    """
+    grouped = links.filter("id != source").groupBy("id", "source").agg(F.collect_list("at").alias("at"), F.collect_list("there").alias("there"))
+    if least > SEED_WORDS:  # a single seed is too short
+        grouped = grouped.filter("size(at) > 1")
 
     @F.pandas_udf("array<struct<at:array<int>,there:array<int>>>")
     def chained(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for ats, theres in batches:
             found = []
             for at, there in zip(ats, theres):
+                if len(at) == 1:
+                    found.append([{"at": at, "there": there}] if SEED_WORDS >= least else [])
+                    continue
                 at, there = np.asarray(at, np.int64), np.asarray(there, np.int64)
                 found.append([{"at": at[c].tolist(), "there": there[c].tolist()} for c in chains(at, there)
                               if at[c[-1]] + SEED_WORDS - at[c[0]] >= least])
@@ -246,27 +308,30 @@ def aligned_links(docs: DataFrame, links: DataFrame, min_words: int, threshold:
     wanted = candidates.select("id").unionByName(candidates.select(F.col("source").alias("id"))).distinct()
     bodies = keep(docs.join(wanted, "id").groupBy("id").agg(F.min("text").alias("text")), "passage-texts")
 
-    @F.pandas_udf("array<struct<at:int,start:int,end:int,source_start:int,words:int,similarity:double>>")
+    @F.pandas_udf("array<struct<at:int,start:int,end:int,source_start:int,words:int,similarity:double,whole:boolean>>")
     def aligned(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for text, other, found in batches:
             out = []
             for mine, theirs, rows in zip(text, other, found):
-                (one, a), (two, b) = split_words(mine), split_words(theirs)
+                (a, starts, ends), (b, starts_there, _) = split_words(mine), split_words(theirs)
                 spans = []
-                for row in rows:
+                # Long chains first: where a text repeats itself, their passages hold the others whole.
+                for row in sorted(rows, key=lambda r: r["at"][0] - r["at"][-1]):
+                    if any(p["at"] <= row["at"][0] and row["at"][-1] + min_words <= p["at"] + p["words"] for p in spans):
+                        continue
                     s, e, x, _, share = align(a, b, np.asarray(row["at"]), np.asarray(row["there"]))
                     if e - s >= min_words and share >= threshold:
-                        # Byte offsets, less the line feed in front, as code points.
-                        point = lambda data, at: len(bytes(data.data[1:at]).decode("utf-8", "replace"))
-                        spans.append({"at": int(s), "start": point(one, one.starts[s]), "end": point(one, one.ends[e - 1]),
-                                      "source_start": point(two, two.starts[x]), "words": int(e - s), "similarity": float(share)})
+                        spans.append({"at": int(s), "start": int(starts[s]), "end": int(ends[e - 1]),
+                                      "source_start": int(starts_there[x]), "words": int(e - s), "similarity": float(share),
+                                      "whole": e - s == len(a)})
                 out.append(spans)
             yield pd.Series(out)
 
     return (candidates.join(bodies, "id")
             .join(bodies.select(F.col("id").alias("source"), F.col("text").alias("other")), "source")
             .select("id", "source", F.explode(aligned("text", "other", "chains")).alias("p"))
-            .select("id", "p.at", "p.start", "p.end", F.col("source").alias("source_id"), "p.source_start", "p.words", "p.similarity"))
+            .select("id", "p.at", "p.start", "p.end", F.col("source").alias("source_id"), "p.source_start", "p.words", "p.similarity",
+                    "p.whole"))
 
 
 def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
