@@ -42,8 +42,13 @@ footer foot sidebar side aside widget rail related recommended share social comm
 consent notice alert popup modal subscribe newsletter signup login search form tags tag pagination pager copyright legal toolbar""".split())
 OTHER_TAGS = set("nav footer aside form header menu dialog button fieldset".split())
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: The value of an attribute. A quote without a partner is no value; quotes inside or after a value are ordinary characters.
+_VALUE = r"""(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+))"""
+_ATTRIBUTE = rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+{_VALUE})?+"
+#: Comments, tags and declarations; a tag that the page breaks off ends with it.
+_MARKUP = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|" + _ATTRIBUTE
+                     + r")*+)(?:>|\Z)|<(?:[!?]|/(?=[^a-zA-Z]))[^>]*>", re.S)
+_NAMES = re.compile(_ATTRIBUTE)
 _PARTS = re.compile(r"[a-z]+")
 
 
@@ -102,7 +107,8 @@ class Page:
                     break
             if name in VOID or found[3].endswith("/") and name in HIDDEN:
                 continue
-            names = {w for m in _NAMES.finditer(found[3]) for w in _PARTS.findall((m[1] or m[2] or m[3] or "").lower())} if found[3] else set()
+            names = {w for m in _NAMES.finditer(found[3]) if m[1].lower() in ("class", "id", "role")
+                     for w in _PARTS.findall((m[2] or m[3] or m[4] or "").lower())} if found[3] else set()
             if name == "body":  # ends a head that was left open
                 open_tags, skip = [t for t in open_tags if t[0] not in HIDDEN], 0
             open_tags.append((name, self._add(open_tags[-1][1], name, names, "", 0)))
@@ -224,7 +230,7 @@ class _Layouts:
         some, text, parts = self.rng.random, self.text, [f"<h1>{self.text(3, 14)}</h1>"] if self.rng.random() < 0.8 else []
         for _ in range(self.rng.choice([0, 1, 1, 2, 3, 4, 6, 9, 15])):
             body = text(*self.rng.choice([(2, 8), (8, 60), (30, 120), (60, 300)]))
-            parts.append(self.rng.choice([f"<p>{body}</p>"] * 8 + [f"<p><b>{body}<br><p>{text(5, 50)}</p>", f"<h2>{text(2, 8)}</h2><p>{body}</p>", f"<ul><li>{text(3, 20)}</li><li>{text(3, 20)}</li></ul>",
+            parts.append(self.rng.choice([f"<p>{body}</p>"] * 8 + [f'<p><a href="/x">{text(2, 12)}</a></p><p>{body}</p>', f'<p>{text(3, 20)} <a href="/x">{text(1, 6)}</a> {body}</p>', f"<p><b>{body}<br><p>{text(5, 50)}</p>", f"<h2>{text(2, 8)}</h2><p>{body}</p>", f"<ul><li>{text(3, 20)}</li><li>{text(3, 20)}</li></ul>",
                                          f"<blockquote>{body}</blockquote>", f"<table><tr><td>{text(1, 5)}</td><td>{text(1, 5)}</td></tr></table>", f"<div>{body}</div>", f"<pre>{body}</pre>"]))
             if some() < 0.06:
                 parts.append(f"<!--x-->{self.other()}<!--/x-->")
