@@ -1,8 +1,9 @@
 """Remove byte strings that an earlier document has too, exactly, with suffix arrays.
 
-Every 50-byte string holds a sampled 12-byte seed that depends on the string alone, so
-equal strings share a seed. Only the surroundings of seeds that occur in several documents
-are gathered, by seed. Each task puts the different ones into one suffix array and reads
+Every 50-byte string holds a sampled 20-byte seed that depends on the string alone, so
+equal strings share a seed. Seeds travel with a hash of their surroundings: those that an
+earlier document has in full are settled by it. Only where surroundings differ are their
+bytes gathered, by seed. Each task puts the different ones into one suffix array and reads
 off which 50-byte strings are equal and the least document that has them. A seed with more
 surroundings than an array should hold has its strings compared one by one over all tasks.
 
@@ -18,14 +19,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from courtsync.llm.common import keep, read, texts
-from courtsync.llm.learning import groups_of
+from courtsync.llm.learning import PRIME, PRIME_INVERSE, groups_of
 from courtsync.llm.near_duplicates import _mix
 
 LENGTH = 50
-SEED_BYTES = 12
+SEED_BYTES = 20
 #: Bytes of surroundings put into one suffix array at a time, and most that a seed may have there.
 ARRAY_BYTES = 4 << 20
 
@@ -84,17 +86,20 @@ def same_as_before(data: np.ndarray, sorted_starts: np.ndarray, length: int = LE
 
 
 def seeds(batch: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """(text, hash, first string, end of strings) of each sampled seed: it stands for the strings that start there."""
-    data = np.frombuffer(b"".join(batch) + bytes(SEED_BYTES + 8), np.uint8)
+    """(text, hash, name, first string, end of strings) of each sampled seed: it stands for the strings that start there.
+
+    ``name`` is a hash of all bytes of these strings, its surroundings.
+    """
+    data = np.frombuffer(b"".join(batch) + bytes(SEED_BYTES), np.uint8)
     sizes = np.array([len(t) for t in batch])
     ends = np.cumsum(sizes)
     n = int(ends[-1]) if len(ends) else 0
-    low, high = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
+    eight = np.zeros(n + SEED_BYTES - 8, np.uint64)
     for k in range(8):
-        low |= data[k:k + n].astype(np.uint64) << np.uint64(8 * k)
-    for k in range(8, SEED_BYTES):
-        high |= data[k:k + n].astype(np.uint64) << np.uint64(8 * k - 64)
-    hashes = _mix(low ^ _mix(high))
+        eight |= data[k:k + len(eight)].astype(np.uint64) << np.uint64(8 * k)
+    hashes = np.zeros(n, np.uint64)
+    for k in (*range(0, SEED_BYTES - 8, 8), SEED_BYTES - 8):
+        hashes = _mix(hashes ^ eight[k:k + n])
     owner = np.repeat(np.arange(len(batch)), sizes)
     window = length - SEED_BYTES + 1
     count = np.maximum(sizes - length + 1, 0)
@@ -109,9 +114,14 @@ def seeds(batch: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
     new[1:] = (least[1:] != least[:-1]) | (np.diff(strings) != 1)
     first = np.flatnonzero(new)
     run = np.diff(np.append(first, len(strings)))
-    text = owner[strings[first]]
-    start = strings[first] - (ends - sizes)[text]
-    return text, least[first].view(np.int64), start, start + run
+    text, start = owner[strings[first]], strings[first]
+    # A polynomial over every eight bytes in a row, from running sums; dividing by the power of its start makes it independent of the place.
+    power = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, PRIME, np.uint64)]))
+    inverse = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, PRIME_INVERSE, np.uint64)]))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(eight[:n]) * power[:n])])
+    names = _mix((total[start + run + length - 8] - total[start]) * inverse[start] + run.astype(np.uint64))
+    start = start - (ends - sizes)[text]
+    return text, least[first].view(np.int64), names.view(np.int64), start, start + run
 
 
 def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -126,25 +136,34 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             rows = batch["text"].tolist()
             for part in groups_of(rows, 1 << 19):
-                text, hashes, start, end = seeds([t.encode() for t in rows[part]], length)
+                text, hashes, names, start, end = seeds([t.encode() for t in rows[part]], length)
                 yield pd.DataFrame({"id": batch["id"].to_numpy()[part][text], "body": batch["body"].to_numpy()[part][text],
-                                    "hash": hashes, "start": start, "end": end})
-
-    found = documents.mapInPandas(sampled, f"id {id_type}, body long, hash long, start int, end int")
-    found = keep(found, "byte-seeds")
-    several = found.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("hash")
-    per_text = (found.join(several, "hash").groupBy("id", "body")
+                                    "hash": hashes, "name": names, "place": start << 32 | end - start})
+
+    found = documents.mapInPandas(sampled, f"id {id_type}, body int, hash long, name long, place long").repartition("hash")
+    same, seed = W.partitionBy("hash", "name"), W.partitionBy("hash")
+    found = found.withColumn("first", F.min("id").over(same)).select(
+        "*", F.min("id").over(seed).alias("a"), F.max("id").over(seed).alias("b"), (F.min("name").over(seed) != F.max("name").over(seed)).alias("differ"))
+    found = keep(found.filter("a < b and (differ or first < id)").select(
+        "id", "body", "hash", F.expr("int(place >> 32)").alias("start"), F.expr("int((place >> 32) + (place & 4294967295))").alias("end"),
+        (F.col("first") < F.col("id")).alias("settled")), "repeated-seeds")
+    settled = found.filter("settled").select("id", "body", "start", (F.col("end") + length - 1).alias("end"))
+    per_text = (found.filter("not settled").groupBy("id", "body")
                 .agg(F.collect_list("hash").alias("hashes"), F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, body, text, hashes, starts, ends in batch.itertuples(index=False):
-                data = text.encode()
-                yield pd.DataFrame({"id": key, "body": body, "hash": hashes, "start": starts,
-                                    "piece": [data[s:e + length - 1] for s, e in zip(starts, ends)]})
+            for part in groups_of(batch["text"].tolist(), 1 << 19):
+                rows, pieces = batch.iloc[part], []
+                for text, starts, ends in zip(rows["text"], rows["starts"], rows["ends"]):
+                    data = text.encode()
+                    pieces += [data[s:e + length - 1] for s, e in zip(starts.tolist(), ends.tolist())]
+                count = rows["starts"].str.len().to_numpy()
+                yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), count), "body": np.repeat(rows["body"].to_numpy(), count),
+                                    "hash": np.concatenate(rows["hashes"].tolist()), "start": np.concatenate(rows["starts"].tolist()), "piece": pieces})
 
     pieces = (documents.join(per_text, ["id", "body"]).select("id", "body", "text", "hashes", "starts", "ends")
-              .mapInPandas(surroundings, f"id {id_type}, body long, hash long, start int, piece binary"))
+              .mapInPandas(surroundings, f"id {id_type}, body int, hash long, start int, piece binary"))
     pieces = keep(pieces.withColumn("name", F.xxhash64("piece")), "byte-pieces")
     frequent = keep(pieces.groupBy("hash").agg(F.sum(F.length("piece")).alias("n")).filter(F.col("n") > ARRAY_BYTES).select("hash"), "frequent-seeds")
 
@@ -172,8 +191,9 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                .select("hash", "name", "first", "from", F.substring("piece", F.col("from") + 1, F.lit(length)).alias("string")))
     least = strings.groupBy("string").agg(F.min("first").alias("least"))
     owners = owners.unionByName(strings.join(least, "string").select("hash", "name", "from", (F.col("from") + 1).alias("to"), "least"))
-    return (pieces.select("id", "body", "hash", "name", "start").join(owners, ["hash", "name"]).filter("least < id")
-            .select("id", "body", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + length - 1).alias("end")))
+    compared_spans = (pieces.select("id", "body", "hash", "name", "start").join(owners, ["hash", "name"]).filter("least < id")
+                      .select("id", "body", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + length - 1).alias("end")))
+    return settled.unionByName(compared_spans)
 
 
 def least_owner(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -207,7 +227,7 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
     id. Rows that share an id don't count as earlier than each other; a row with a null id
     is neither cut nor a reason to cut. Null and empty texts have no bytes.
     """
-    docs = texts(documents, id_column, text_column).withColumn("body", F.xxhash64("text"))
+    docs = texts(documents, id_column, text_column).withColumn("body", F.hash("text"))
     spans = (repeated_strings(docs.filter("id is not null"), length)
              .groupBy("id", "body").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 

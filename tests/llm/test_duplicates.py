@@ -58,6 +58,22 @@ def test_strings_of_a_frequent_seed_are_not_gathered_in_one_array(spark, monkeyp
     assert {r.id: r.n_removed for r in remove_repeated_strings(docs).collect() if r.n_removed} == {400: 70}
 
 
+def test_periodic_texts_are_cut_whole(spark):
+    rows = [(1, "ab" * 300), (2, "start " + "ab" * 200 + " end"), (3, "xyz" * 100), (4, "xyz" * 80 + "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.id: r.n_removed for r in remove_repeated_strings(docs).collect()} == {1: 0, 2: 400, 3: 0, 4: 240}
+
+
+def test_bytes_of_equal_surroundings_are_not_gathered(spark, monkeypatch):
+    def none(pieces, length):
+        raise AssertionError("a copy was compared byte by byte")
+
+    monkeypatch.setattr(suffixes, "least_owner", none)
+    text = " ".join(words(random.Random(9), 300))
+    docs = spark.createDataFrame([(k, text) for k in range(3)], "doc_id long, text string")
+    assert {r.id: r.n_removed for r in remove_repeated_strings(docs).collect()} == {0: 0, 1: len(text), 2: len(text)}
+
+
 def test_near_copies_are_found_whoever_leads(spark, monkeypatch):
     monkeypatch.setattr(near_module, "LEADERS", 1)
     rng = random.Random(8)
