@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from courtsync.plans import audit_jobs, calendar_jobs, gap_jobs, load_jobs, payload_jobs, queue_jobs
+from courtsync.sources import payloads
 
 from .conftest import data_dir
 
@@ -58,3 +60,11 @@ def test_latest_per_key_is_partially_aggregated(spark, root):
     plan = physical(audit_jobs.latest_outcome_per_request(spark, root))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_payloads_to_sort_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(payloads, "TASK_BYTES", 1000, raising=False)
+    responses = spark.range(400).selectExpr("id AS response_id", "repeat('x', 100) AS payload")
+    landed = payload_jobs._landed(SimpleNamespace(responses=responses))
+    sizes = landed.selectExpr("spark_partition_id() AS task", "length(payload) AS n").groupBy("task").sum("n").collect()
+    assert sum(r[1] for r in sizes) == 40000 and max(r[1] for r in sizes) < 2000
