@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from courtsync.plans import collect_jobs as C
 from courtsync.plans import load_jobs, master_jobs, table_jobs
 from courtsync.plans.requests import refresh_masters_with
-from courtsync.sources import storage
-from courtsync.sources.endpoint_tables import append_responses, read_endpoint_table, read_rows, replace_responses
+from courtsync.sources import payloads, storage
+from courtsync.sources.endpoint_tables import append_responses, deal_by_partition, read_endpoint_table, read_rows, replace_responses
 from courtsync.sources.fetch import FetchError, api_answers
 from courtsync.streaming.jobs import COLLECT_FINISHED_GAMES_SQL, collect_finished_games
 
@@ -38,6 +38,7 @@ def test_collections_equal_sql_and_run_again(spark, folder, job, sql):
 def own_root(tmp_path):
     """The small tables in a folder of their own, so that no other test has collected from them."""
     shutil.copytree(os.path.join(data_dir(), "sf0.001"), tmp_path / "tables")
+    os.chmod(tmp_path / "tables", 0o755)  # the tables may lie in a folder that can't be written to
     return str(tmp_path / "tables")
 
 
@@ -153,6 +154,21 @@ def test_types_widen_and_no_value_is_lost(spark, tmp_path):
     assert sorted(r["pts"] for r in read_endpoint_table(spark, store, "e").collect()) == ["7", "7.5", "DNP"]
 
 
+def test_a_store_gets_few_files_for_each_partition(spark, tmp_path):
+    landed = responses(spark, *[(k, "e", f"{2000 + k % 20}-{k % 20 + 1:02d}", None, [[1, k]]) for k in range(400)]).repartition(8)
+    append_responses(landed.unionByName(landed), str(tmp_path / "tables"))
+    stored = spark.read.parquet(str(tmp_path / "tables"))
+    assert sorted(r[0] for r in stored.select("response_id").collect()) == list(range(400))
+    assert len(stored.inputFiles()) <= 20 + spark.sparkContext.defaultParallelism
+
+
+def test_responses_of_one_partition_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(payloads, "TASK_BYTES", 4000)
+    landed = responses(spark, *[(k, "e", "2024-25", None, [[1, 7]]) for k in range(400)]).coalesce(1)
+    sizes = deal_by_partition(landed).selectExpr("spark_partition_id() AS task", "length(payload) AS n").groupBy("task").sum("n").collect()
+    assert sum(r[1] for r in sizes) == landed.selectExpr("sum(length(payload))").first()[0] and max(r[1] for r in sizes) < 8000
+
+
 def test_column_changes_are_reported_once(spark, tmp_path):
     # Made-up drift for the test: points turn from whole numbers to others, back, and to text.
     points = [None, 7, 8, 7.5, 9, "DNP", 1]
