@@ -11,7 +11,7 @@ from courtsync.functions.seasons import season_id_start_year, season_label
 from courtsync.operators.merge import latest_per_key
 from courtsync.sources import storage
 from courtsync.sources.endpoint_tables import append_responses, column_kind
-from courtsync.sources.payloads import OK, distinct_responses, explode_positions, parsed_result_sets, payload_problem, table_suffix
+from courtsync.sources.payloads import OK, explode_positions, parsed_result_sets, payload_problem, table_suffix
 from courtsync.sources.tables import Tables
 
 # ---------------------------------------------------------------- column changes
@@ -30,23 +30,26 @@ def evolve_stored_tables(spark: SparkSession, root: str, store: str = "evolved")
     comes from at most four rows, however many responses there are.
     """
     t = Tables(spark, root)
-    ok = distinct_responses(t.responses.where((F.col("status") == OK) & payload_problem("payload").isNull()),
-                            "endpoint", "league_id", "request_key", "params", "payload", "fetched_at")
-    append_responses(ok, f"{storage.warehouse_for(spark, root)}/{store}")
+    ok = t.responses.where(F.col("status") == OK)
+    append_responses(ok, f"{storage.warehouse_for(spark, root)}/{store}", well_formed=True)
     carried = ["endpoint", "response_id", "fetched_at"]
-    sets = explode_positions(ok.select(*carried, parsed_result_sets("payload").alias("sets")), F.col("sets"), *carried, value="set")
-    kept = F.transform("set.headers", lambda name: clean_name(name).isNotNull())
+    parsed = ok.where(payload_problem("payload").isNull()).select(*carried, parsed_result_sets("payload").alias("sets"))
+    sets = explode_positions(parsed, F.col("sets"), *carried, value="set").where("size(set.headers) > 0")
 
     def kinds(at: Column) -> Column:
         """The kinds of value in one column of a result set."""
-        schemas = F.transform("set.rows", lambda row: F.schema_of_variant(F.get(row, at)))
-        return F.array_distinct(F.transform(F.filter(schemas, lambda s: s.isNotNull() & (s != "VOID")), column_kind))
-    places = F.filter(F.sequence(F.lit(0), F.size("set.headers") - 1), lambda at: F.get(kept, at))
-    columns = F.arrays_zip(normalize_columns("set.headers").alias("name"), F.transform(places, kinds).alias("kinds"))
-    seen = sets.where("size(set.headers) > 0").select(*carried, table_suffix("pos").alias("suffix"), F.explode(columns).alias("c")) \
-        .select(*carried, "suffix", F.col("c.name").alias("column_name"), F.explode("c.kinds").alias("kind"))
+        schemas = F.array_distinct(F.transform("set.rows", lambda row: F.schema_of_variant(F.get(row, at))))
+        return F.array_sort(F.array_distinct(F.transform(F.filter(schemas, lambda s: s.isNotNull() & (s != "VOID")), column_kind)))
+    # Result sets of one shape count once from here on: there are few shapes, and naming columns takes long.
+    shape = ["endpoint", "pos", "headers", "kinds"]
+    shapes = sets.select(*carried, "pos", "set.headers", F.transform(F.sequence(F.lit(0), F.size("set.headers") - 1), kinds).alias("kinds")) \
+        .groupBy(*shape).agg(F.min(F.struct("fetched_at", "response_id")).alias("at"))
+    kept = F.filter("kinds", lambda _, at: clean_name(F.get("headers", at)).isNotNull())
+    columns = F.arrays_zip(normalize_columns("headers").alias("name"), kept.alias("kinds"))
+    seen = shapes.select("endpoint", table_suffix("pos").alias("suffix"), "at", F.explode(columns).alias("c")) \
+        .select("endpoint", "suffix", "at", F.col("c.name").alias("column_name"), F.explode("c.kinds").alias("kind"))
     column = ["endpoint", "suffix", "column_name"]
-    firsts = seen.groupBy(*column, "kind").agg(F.min(F.struct("fetched_at", "response_id")).alias("at"))
+    firsts = seen.groupBy(*column, "kind").agg(F.min("at").alias("at"))
     by_response = firsts.groupBy(*column, "at").agg(F.collect_set("kind").alias("new"))
     history = by_response.groupBy(*column).agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("steps"))
     typed = F.transform("steps", lambda step, i: F.struct(
