@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from courtsync.functions.columns import once
+
 # Dashboard set names and the GROUP_VALUE texts that identify them, in matching order.
 CONTENT_HINTS = (
     ("OverallPlayerDashboard", ("Overall",)),
@@ -35,9 +37,11 @@ def _fold(n: Column, init: Column, step) -> Column:
 
 def _assign(acc: Column, i: Column, name: Column) -> Column:
     """Give set ``i`` the name ``name`` (no-op for NULL), recording it as used."""
-    names = F.transform(acc["names"], lambda x, j: F.when((j == i) & name.isNotNull(), name).otherwise(x))
-    used = F.when(name.isNotNull(), F.concat(acc["used"], F.array(name))).otherwise(acc["used"])
-    return F.struct(names.alias("names"), used.alias("used"))
+    def given(name: Column) -> Column:
+        names = F.transform(acc["names"], lambda x, j: F.when((j == i) & name.isNotNull(), name).otherwise(x))
+        used = F.when(name.isNotNull(), F.concat(acc["used"], F.array(name))).otherwise(acc["used"])
+        return F.struct(names.alias("names"), used.alias("used"))
+    return once(name, given)
 
 
 def name_result_sets(sets: Column, declared: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 
 from courtsync.plans import audit_jobs, calendar_jobs, gap_jobs, load_jobs, payload_jobs, queue_jobs
 from courtsync.sources import payloads
+from courtsync.sources.tables import SCHEMAS
 
 from .conftest import data_dir
 
@@ -68,3 +69,9 @@ def test_payloads_to_sort_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch)
     landed = payload_jobs._landed(SimpleNamespace(responses=responses))
     sizes = landed.selectExpr("spark_partition_id() AS task", "length(payload) AS n").groupBy("task").sum("n").collect()
     assert sum(r[1] for r in sizes) == 40000 and max(r[1] for r in sizes) < 2000
+
+
+def test_result_sets_are_named_where_they_are_read(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["responses"]).write.parquet(f"{tmp_path}/responses.parquet")
+    plan = payload_jobs.name_result_sets(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
