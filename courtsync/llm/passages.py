@@ -13,7 +13,6 @@ length are therefore looked up too, which lead to the first document that has th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsync.llm.common import keep, read, texts
-from courtsync.llm.learning import PRIME, PRIME_INVERSE, Bytes, groups_of
+from courtsync.llm.learning import PRIME, PRIME_INVERSE, Bytes, groups_of, slices
 from courtsync.llm.near_duplicates import _NOT_BLANK, _mix
 
 PASSAGE_WORDS = 50
@@ -30,6 +29,8 @@ SIMILARITY = 0.8
 SEED_WORDS, SEED_WINDOW = 6, 12
 #: A chain ends where more words than this lie between two seeds, on either side.
 MAX_GAP = 40
+#: Words that are compared at a time where a passage is followed beyond its seeds.
+STEP = 256
 
 
 def seeds(batch: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,14 +69,6 @@ def string_hashes(words: np.ndarray, start: np.ndarray, length: int) -> np.ndarr
     return (sums[start + length] - sums[start]) * np.cumprod(powers)[start]
 
 
-@lru_cache(maxsize=16)
-def split_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end) of each word, in code points; a text that many others repeat is split once."""
-    data = Bytes([text], _NOT_BLANK)
-    points = np.cumsum((data.data & 0xC0) != 0x80) - 1  # the line feed in front doesn't count
-    return data.word_hashes(), points[data.starts - 1], points[data.ends - 1]
-
-
 def covering(strings: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
     """Indexes of strings that cover all words that the given ones do.
 
@@ -186,53 +179,138 @@ def chains(at: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
             i = before[i]
         if chain:
             out.append(chain)
-    return [np.stack([first[c[::-1]], last[c[::-1]]], 1).reshape(-1) for c in out]
-
-
-def _run(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words from the start of both go on matching, single changed words included."""
-    n = min(len(a), len(b))
-    total = 0
-    while total < n:  # in steps, so that long equal stretches cost little more than their length
-        same = a[total:total + 256][:n - total] == b[total:total + 256][:n - total]
-        score = np.cumsum(np.where(same, 1, -3))
-        best = int(np.argmax(score)) + 1 if score.max() > 0 else 0
-        total += best
-        if best < 256:
-            break
-    return total
-
-
-def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """(words of a, words of b, equal words) that match from the start of both, a few added or missing words included."""
-    n = _run(a, b)
-    i, j, equal = n, n, int((a[:n] == b[:n]).sum())
-    while True:
-        for skip in ((0, 1), (1, 0), (0, 2), (2, 0), (0, 3), (3, 0)):
-            x, y = i + skip[0], j + skip[1]
-            n = _run(a[x:], b[y:])
-            if n >= SEED_WORDS:
-                equal += int((a[x:x + n] == b[y:y + n]).sum())
-                i, j = x + n, y + n
-                break
-        else:
-            return i, j, equal
+    ends = np.stack([first, last], 1)
+    return [ends[c[::-1]].reshape(-1) for c in out]
+
 
+def _matching(words: np.ndarray, a: np.ndarray, b: np.ndarray, room: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """(words, equal words) that go on matching from each place in ``a`` and ``b`` on, single changed words included.
 
-def align(a: np.ndarray, b: np.ndarray, at: np.ndarray, there: np.ndarray) -> tuple[int, int, int, int, float]:
-    """(start, end, start there, end there, share of equal words) of the passage around a chain of seeds."""
-    right, right_there, equal = _extend(a[at[-1]:], b[there[-1]:])
-    left, left_there, more = _extend(a[:at[0]][::-1], b[:there[0]][::-1])
-    equal += more
+    ``room`` has how many words there are at most; less than ``least`` words may count as none.
+    ``words`` ends with ``STEP`` words or more that are in no text.
+    """
+    ahead = np.lib.stride_tricks.sliding_window_view(words, STEP)
+    total, equal = np.zeros((2, len(a)), np.int64)
+    todo = np.flatnonzero(room > 0)
+    while len(todo):  # in steps, so that long equal stretches cost little more than their length
+        on = []
+        for k in range(0, len(todo), 1024):
+            own = todo[k:k + 1024]
+            same = ahead[(a + total)[own]] == ahead[(b + total)[own]]
+            same &= np.arange(STEP) < (room - total)[own, None]
+            some = 4 * np.bitwise_count(same.view(np.uint64)).sum(1, dtype=np.int64) > 3 * least  # over three in four must be equal
+            own, same = own[some], same[some]
+            score = np.cumsum(np.where(same, np.int16(1), np.int16(-3)), axis=1, dtype=np.int16)
+            best = score.argmax(1)
+            top = score[np.arange(len(own)), best].astype(np.int64)
+            best = np.where(top > 0, best + 1, 0)
+            total[own] += best
+            equal[own] += np.where(top > 0, (3 * best + top) // 4, 0)  # the score is that of the equal words less thrice the others
+            on.append(own[(best == STEP) & (total[own] < room[own])])
+        todo, least = np.concatenate(on), 1
+    return total, equal
+
+
+def _extend(words: np.ndarray, a: np.ndarray, b: np.ndarray, room_a: np.ndarray, room_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(words from a on, words from b on, equal words) that match, a few added or missing words included."""
+    i, equal = _matching(words, a, b, np.minimum(room_a, room_b))
+    j, todo = i.copy(), np.arange(len(a))
+    while len(todo):
+        moved = []
+        for x, y in ((0, 1), (1, 0), (0, 2), (2, 0), (0, 3), (3, 0)):
+            n, same = _matching(words, (a + i)[todo] + x, (b + j)[todo] + y, np.minimum((room_a - i)[todo] - x, (room_b - j)[todo] - y), SEED_WORDS)
+            goes_on = n >= SEED_WORDS
+            own = todo[goes_on]
+            i[own] += x + n[goes_on]
+            j[own] += y + n[goes_on]
+            equal[own] += same[goes_on]
+            moved.append(own)
+            todo = todo[~goes_on]
+        todo = np.concatenate(moved)
+    return i, j, equal
+
+
+def _between(a: np.ndarray, b: np.ndarray, at: np.ndarray, there: np.ndarray) -> int:
+    """How many words are equal from the first seed of a chain up to the last."""
+    equal = 0
     for i, j, x, y in zip(at, at[1:], there, there[1:]):
         if j - i == y - x:
-            equal += int((a[i:j] == b[x:y]).sum())
+            equal += np.count_nonzero(a[i:j] == b[x:y])
         else:  # words were added or taken out between the seeds: match what follows one and precedes the other
             n = min(j - i, y - x)
-            ahead = np.cumprod(a[i:i + n] == b[x:x + n]).sum()
-            equal += int(ahead + min(np.cumprod((a[j - n:j] == b[y - n:y])[::-1]).sum(), n - ahead))
-    start, end, start_there, end_there = at[0] - left, at[-1] + right, there[0] - left_there, there[-1] + right_there
-    return start, end, start_there, end_there, equal / max(end - start, end_there - start_there, 1)
+            first = np.cumprod(a[i:i + n] == b[x:x + n]).sum()
+            equal += first + min(np.cumprod((a[j - n:j] == b[y - n:y])[::-1]).sum(), n - first)
+    return int(equal)
+
+
+class Alignment:
+    """The words of some texts, to find the passages around chains of seeds; many chains are aligned at once."""
+
+    def __init__(self, batch: list[str]):
+        data = Bytes(batch, _NOT_BLANK)
+        gap = np.zeros(STEP, np.uint64)
+        self.words = np.concatenate([gap, data.word_hashes(), gap])
+        self.backwards = self.words[::-1].copy()
+        self.bounds = STEP + np.searchsorted(data.word_text, np.arange(len(batch) + 1))
+        points = np.cumsum((data.data & 0xC0) != 0x80)
+        before = points[data.text_starts[data.word_text] - 1]  # code points up to the line feed in front of the text
+        self.starts, self.ends = points[data.starts - 1] - before, points[data.ends - 1] - before
+
+    def align(self, text: np.ndarray, other: np.ndarray, chains: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(start, end, start there, share of equal words) of the passage around each chain, in words of ``text`` and ``other``."""
+        first, first_there, last, last_there = np.array([(at[0], there[0], at[-1], there[-1]) for at, there in chains], np.int64).T
+        a, b = self.bounds[text], self.bounds[other]
+        right, right_there, equal = _extend(self.words, a + last, b + last_there, self.bounds[text + 1] - a - last, self.bounds[other + 1] - b - last_there)
+        size = len(self.words)
+        left, left_there, more = _extend(self.backwards, size - a - first, size - b - first_there, first, first_there)
+        equal += more + [_between(self.words[x:], self.words[y:], at.tolist(), there.tolist()) for x, y, (at, there) in zip(a.tolist(), b.tolist(), chains)]
+        start, end, start_there, end_there = first - left, last + right, first_there - left_there, last_there + right_there
+        return start, end, start_there, equal / np.maximum(np.maximum(end - start, end_there - start_there), 1)
+
+
+def passages_around(texts: list[str], others: list[str], chains: list[list[tuple[np.ndarray, np.ndarray]]], min_words: int, threshold: float) -> list[list[dict]]:
+    """The passages that each text shares with the other one, from the chains of seeds (places here and there) between them.
+
+    Long chains come first: where a text repeats itself, their passages hold the others whole.
+    """
+    number = {text: k for k, text in enumerate(dict.fromkeys([*texts, *others]))}
+    known = Alignment(list(number))
+    text_number, other_number = (np.array([number[text] for text in side]) for side in (texts, others))
+    found: list[list[dict]] = [[] for _ in texts]
+    spans: list[list[tuple[int, int]]] = [[] for _ in texts]
+    waiting = [sorted(((int(at[0]), int(at[-1]) + min_words, (at, there)) for at, there in rows), key=lambda r: r[0] - r[1])[::-1] for rows in chains]
+
+    def held(k: int, first: int, end: int) -> bool:
+        for a, b in spans[k]:
+            if a <= first and end <= b:
+                return True
+        return False
+
+    todo, most = [k for k, rows in enumerate(waiting) if rows], 1
+    while todo:  # one chain of each pair, then up to 4, 16, ... of those that no passage holds
+        taken = []
+        for k in todo:
+            full = len(taken) + most
+            while waiting[k] and len(taken) < full:
+                first, end, chain = waiting[k].pop()
+                if not held(k, first, end):
+                    taken.append((k, first, end, chain))
+        if taken:
+            pair = np.array([k for k, *_ in taken])
+            text, other = text_number[pair], other_number[pair]
+            start, end, there, share = known.align(text, other, [chain for *_, chain in taken])
+            good = np.flatnonzero((end - start >= min_words) & (share >= threshold))
+            text, other, start, end, there, share = (column[good] for column in (text, other, start, end, there, share))
+            mine, theirs = known.bounds[text] - STEP, known.bounds[other] - STEP
+            rows = (start, known.starts[mine + start], known.ends[mine + end - 1], known.starts[theirs + there], end - start, share,
+                    end - start == known.bounds[text + 1] - known.bounds[text])
+            for n, *row in zip(good.tolist(), *(column.tolist() for column in rows)):
+                k, first, last, _ = taken[n]
+                if not held(k, first, last):
+                    found[k].append(dict(zip(("at", "start", "end", "source_start", "words", "similarity", "whole"), row)))
+                    spans[k].append((row[0], row[0] + row[4]))
+        todo, most = [k for k in todo if waiting[k]], most * 4
+    return found
 
 
 def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -264,9 +342,12 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
 
     def unsettled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, repeated, settled in batch.itertuples(index=False):
-                hashes, at = longer_keys(text, repeated, [(r["at"], r["end"]) for r in settled] if settled is not None else [], min_words)
-                yield pd.DataFrame({"id": [key] * len(at), "hash": hashes, "at": at}).astype({"id": batch["id"].dtype})
+            for part in groups_of(batch["text"].tolist(), 1 << 19):
+                rows = batch.iloc[part]
+                found = [longer_keys(text, repeated, [(r["at"], r["end"]) for r in settled] if settled is not None else [], min_words)
+                         for text, repeated, settled in zip(rows["text"], rows["repeated"], rows["settled"])]
+                hashes, at = (np.concatenate(column) for column in zip(*found))
+                yield pd.DataFrame({"id": rows["id"].to_numpy().repeat([len(places) for _, places in found]), "hash": hashes, "at": at})
 
     shared = keep(links(keep(docs.mapInPandas(sampled, posting), "seeds")), "seed-links")
     found = keep(aligned_links(docs, shared, min_words, threshold, SEED_WORDS + 1), "passages")
@@ -291,45 +372,42 @@ def aligned_links(docs: DataFrame, links: DataFrame, min_words: int, threshold:
     if least > SEED_WORDS:  # a single seed is too short
         grouped = grouped.filter("size(at) > 1")
 
-    @F.pandas_udf("array<struct<at:array<int>,there:array<int>>>")
-    def chained(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    # The chains of a pair stand one after another; ``sizes`` tells how many seeds each has.
+    @F.pandas_udf("at array<int>, there array<int>, sizes array<int>")
+    def chained(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        none = np.zeros(0, np.int32)
         for ats, theres in batches:
             found = []
             for at, there in zip(ats, theres):
                 if len(at) == 1:
-                    found.append([{"at": at, "there": there}] if SEED_WORDS >= least else [])
+                    found.append((at, there, np.ones(1, np.int32)) if SEED_WORDS >= least else (none, none, none))
                     continue
-                at, there = np.asarray(at, np.int64), np.asarray(there, np.int64)
-                found.append([{"at": at[c].tolist(), "there": there[c].tolist()} for c in chains(at, there)
-                              if at[c[-1]] + SEED_WORDS - at[c[0]] >= least])
-            yield pd.Series(found)
-
-    candidates = keep(grouped.select("id", "source", chained("at", "there").alias("chains")).filter("size(chains) > 0"), "chains")
+                at, there = np.asarray(at, np.int32), np.asarray(there, np.int32)
+                long = [c for c in chains(at, there) if at[c[-1]] + SEED_WORDS - at[c[0]] >= least]
+                every = np.concatenate(long) if long else np.zeros(0, np.int64)
+                found.append((at[every], there[every], np.array([len(c) for c in long], np.int32)))
+            yield pd.DataFrame(found, columns=["at", "there", "sizes"])
+
+    candidates = keep(grouped.select("id", "source", chained("at", "there").alias("chains")).select("id", "source", "chains.*")
+                      .filter("size(sizes) > 0"), "chains")
     wanted = candidates.select("id").unionByName(candidates.select(F.col("source").alias("id"))).distinct()
     bodies = keep(docs.join(wanted, "id").groupBy("id").agg(F.min("text").alias("text")), "passage-texts")
 
     @F.pandas_udf("array<struct<at:int,start:int,end:int,source_start:int,words:int,similarity:double,whole:boolean>>")
-    def aligned(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for text, other, found in batches:
+    def aligned(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for text, other, at, there, sizes in batches:
             out = []
-            for mine, theirs, rows in zip(text, other, found):
-                (a, starts, ends), (b, starts_there, _) = split_words(mine), split_words(theirs)
-                spans = []
-                # Long chains first: where a text repeats itself, their passages hold the others whole.
-                for row in sorted(rows, key=lambda r: r["at"][0] - r["at"][-1]):
-                    if any(p["at"] <= row["at"][0] and row["at"][-1] + min_words <= p["at"] + p["words"] for p in spans):
-                        continue
-                    s, e, x, _, share = align(a, b, np.asarray(row["at"]), np.asarray(row["there"]))
-                    if e - s >= min_words and share >= threshold:
-                        spans.append({"at": int(s), "start": int(starts[s]), "end": int(ends[e - 1]),
-                                      "source_start": int(starts_there[x]), "words": int(e - s), "similarity": float(share),
-                                      "whole": e - s == len(a)})
-                out.append(spans)
+            for part in slices(text.str.len() + other.str.len(), 1 << 20):
+                found = []
+                for mine, theirs, n in zip(at[part], there[part], sizes[part]):
+                    ends = np.cumsum(n).tolist()
+                    found.append([(mine[i:j], theirs[i:j]) for i, j in zip([0, *ends], ends)])
+                out += passages_around(text[part].tolist(), other[part].tolist(), found, min_words, threshold)
             yield pd.Series(out)
 
     return (candidates.join(bodies, "id")
             .join(bodies.select(F.col("id").alias("source"), F.col("text").alias("other")), "source")
-            .select("id", "source", F.explode(aligned("text", "other", "chains")).alias("p"))
+            .select("id", "source", F.explode(aligned("text", "other", "at", "there", "sizes")).alias("p"))
             .select("id", "p.at", "p.start", "p.end", F.col("source").alias("source_id"), "p.source_start", "p.words", "p.similarity",
                     "p.whole"))
 

@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from courtsync.llm.passages import chains, covering, shared_passages
+from courtsync.llm import passages
+from courtsync.llm.passages import chains, covering, passages_around, shared_passages
 
 
 def test_needed_strings_cover_the_same_words():
@@ -23,6 +24,28 @@ def test_chains_rise_on_both_sides_and_hold_the_longest_run():
     assert any(at[c[0]] == 0 and at[c[-1]] == 26 for c in found)
 
 
+def test_many_pairs_are_aligned_at_once(monkeypatch):
+    calls = []
+    monkeypatch.setattr(passages, "_matching", lambda *args, inner=passages._matching: calls.append(1) or inner(*args))
+    rng = np.random.default_rng(3)
+    word = lambda n: [f"w{k}" for k in rng.integers(0, 5000, n)]
+    texts, others, rows = [], [], []
+    for n in range(40):
+        shared, before, ahead = word(60 + 9 * n), n % 7, n % 5
+        changed = shared[:30] + ["other"] + shared[31:45] + ["é", "new"] + shared[45:]
+        texts.append(" ".join(word(before) + changed + word(9)))
+        others.append(" ".join(word(ahead) + shared + word(12)))
+        rows.append([(np.array([before + 2, before + 8]), np.array([ahead + 2, ahead + 8])), (np.array([before + 50]), np.array([ahead + 48]))])
+    found = passages_around(texts, others, rows, 50, 0.8)
+    at_once, calls[:] = len(calls), []
+    assert found == [passages_around([a], [b], [r], 50, 0.8)[0] for a, b, r in zip(texts, others, rows)]
+    assert at_once * 10 < len(calls)
+    for n, (text, other, (p, *again)) in enumerate(zip(texts, others, found)):
+        assert all(q == p for q in again)
+        assert (p["at"], p["words"], p["whole"]) == (n % 7, 62 + 9 * n, False) and p["similarity"] == (59 + 9 * n) / (62 + 9 * n)
+        assert text[p["start"]:p["end"]].split()[0] == other[p["source_start"]:].split()[0] and len(text[p["start"]:p["end"]].split()) == p["words"]
+
+
 def test_every_string_of_an_earlier_document_is_covered(spark):
     rng, length = np.random.default_rng(7), 50
     word = lambda n: [f"w{k}" for k in rng.integers(0, 5000, n)]
