@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtsync.llm.common import keep, read, texts
+from courtsync.llm.common import keep, likely_among, read, texts
 from courtsync.llm.components import components
 from courtsync.llm.learning import PRIME, Bytes, groups_of, slices
 
@@ -202,7 +202,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     buckets = keep(buckets.join(shared, "key"), "buckets")
     wanted = buckets.select(F.col("first").alias("id")).distinct()
-    bodies = keep(docs.join(wanted, "id"), "bucket-texts")
+    bodies = keep(likely_among(docs, wanted).join(wanted, "id"), "bucket-texts")
 
     @F.pandas_udf("boolean")
     def alike(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -229,8 +229,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                  .select(F.greatest("p.first", "p.leader").alias("a"), F.least("p.first", "p.leader").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = (pairs.join(bodies.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(bodies.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs = keep(pairs, "new-pairs")
+        text_a, text_b = (likely_among(bodies, pairs.select(F.col(side).alias("id"))).select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
+                          for side in ("a", "b"))
+        pairs = (pairs.join(text_a, "a").join(text_b, "b")
                  .select("a", "b", alike("text_a", "text_b").alias("alike")))
         pairs = keep(pairs, "pairs")
         found = pairs.filter("alike").select("a", "b")

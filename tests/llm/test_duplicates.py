@@ -7,6 +7,7 @@ import numpy as np
 
 from courtsync.llm import near_duplicates as near_module
 from courtsync.llm import suffixes
+from courtsync.llm.common import likely_among
 from courtsync.llm.embeddings import near_embeddings
 from courtsync.llm.near_duplicates import near_duplicates, one_of_each
 from courtsync.llm.passages import shared_passages, without_shared_passages
@@ -86,6 +87,16 @@ def test_near_copies_are_found_whoever_leads(spark, monkeypatch):
     assert groups == {k: k - k % 2 if k < 8 else k for k in range(200)}
 
 
+def test_texts_without_a_partner_are_left_out_before_a_join(spark):
+    docs = spark.range(-5000, 5000).selectExpr("id", "'text' AS text").unionByName(spark.sql("SELECT CAST(NULL AS LONG) AS id, 'x' AS text"))
+    wanted = spark.range(-300, 3000, 3)
+    left = [r.id for r in likely_among(docs, wanted).collect()]
+    assert set(range(-300, 3000, 3)) <= set(left) and len(left) == len(set(left)) < 1110
+    assert likely_among(docs, wanted.limit(0)).count() == 0
+    named = docs.selectExpr("CAST(id AS STRING) AS id", "text")
+    assert {"-300", "2997"} <= {r.id for r in likely_among(named, wanted.selectExpr("CAST(id AS STRING) AS id")).collect()}
+
+
 def test_near_copies_share_a_group(spark):
     rng = random.Random(3)
     base = words(rng, 200)
