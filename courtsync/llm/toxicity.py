@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtsync.llm.common import read
+from courtsync.llm.common import keep, read
 from courtsync.llm.learning import Bytes, buckets, fold, groups_of, labelled_sample
 
 WINDOW, STRIDE = 64, 32
@@ -281,11 +281,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labelled rows outside the held-out quarter."""
     documents = read(spark, folder, "documents")
     score = toxicity_of(spark, trained_on(documents, read(spark, folder, "labels")))
-    return (documents.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), score("text").alias("score"))
-            .withColumn("predicted", (F.col("score") >= CUT).cast("int")))
+    scored = keep(documents.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), score("text").alias("score")), "toxicity")
+    return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
 
 
 def without_toxic(documents: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that score below the cut, after learning from labelled ``examples``."""
     score = toxicity_of(documents.sparkSession, trained_on(examples, labels))
-    return documents.filter(score("text") < CUT)
+    return keep(documents.filter(score("text") < CUT), "not-toxic")

@@ -4,9 +4,11 @@ import random
 import tempfile
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from courtsync.llm import quality, toxicity
+from courtsync.llm.common import BATCH_SETTING
 from courtsync.llm.html import extract_text
 from courtsync.llm.learning import labelled_sample
 from courtsync.llm.warc import archive_pages, merge_runs
@@ -96,3 +98,15 @@ def test_half_a_window_of_words_lies_whole_in_some_window():
     found = toxicity.Words([" ".join(f"w{k}" for k in range(300))])
     half = toxicity.WINDOW // 2
     assert all(((found.start <= k) & (k + half <= found.start + found.length)).any() for k in range(300 - half + 1))
+
+
+def test_long_texts_are_scored_in_small_batches(spark, monkeypatch):
+    @F.pandas_udf("double")
+    def wary(texts: pd.Series) -> pd.Series:  # takes every text for toxic that comes with over 8 MB of others
+        return pd.Series(float(texts.str.len().sum() > 8 << 20), texts.index)
+
+    monkeypatch.setattr(toxicity, "trained_on", lambda documents, labels: None)
+    monkeypatch.setattr(toxicity, "toxicity_of", lambda spark, net: wary)
+    documents = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("long "), 2000).alias("text"))
+    assert toxicity.without_toxic(documents, documents, documents).count() == 3000
+    assert spark.conf.get(BATCH_SETTING, None) is None
